@@ -63,3 +63,10 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     if fresh:
         path = os.path.join(path, uuid.uuid4().hex)
     return path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
