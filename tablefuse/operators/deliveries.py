@@ -25,22 +25,24 @@ def latest_deliveries(rows: DataFrame, file_col: str = "source_file",
 
 
 def current_rows(rows: DataFrame, fields: list[str], file_col: str = "source_file",
-                 time_col: str = "loaded_at") -> DataFrame:
+                 time_col: str = "loaded_at", line_col: str = "line_no") -> DataFrame:
     """The current copy of each line.
 
     Keeps only rows of each file's latest delivery (a later delivery replaces
     the earlier one even when it has fewer lines), drops lines whose ``fields``
     are all NULL, and collapses repeated rows so that one row per
     (file, line) remains.  Rows equal in file, time and line are copies, so
-    de-duplicating whole rows gives the same result as keying on those three
-    columns, and keeps the aggregation a hash aggregation (no sort).
+    keying the de-duplication on those three columns keeps any one copy; it
+    also lets the optimizer prune every column a caller does not use before
+    the shuffle, instead of moving whole rows.
 
     Plan: the latest-delivery table is joined back with a left semi join on
     (file, time); whether it is broadcast is left to the optimizer and AQE,
     which measure it (it has one row per file and grows with the data).  The
-    de-duplication groups by every column, including (file, time), which the sort-merge join's
+    de-duplication groups by (file, time, line), which the sort-merge join's
     hash partitioning on (file, time) already satisfies, so it adds no shuffle,
-    and partial aggregation removes copies before any exchange.
+    and partial aggregation removes copies before any exchange, so even a
+    group of copies holding a large share of the rows costs one row per task.
     """
     latest = latest_deliveries(rows, file_col, time_col)
     kept = rows.join(
@@ -48,4 +50,4 @@ def current_rows(rows: DataFrame, fields: list[str], file_col: str = "source_fil
         (rows[file_col] == latest[file_col]) & (rows[time_col] == latest["latest_" + time_col]),
         "left_semi",
     )
-    return kept.filter(~all_null(*fields)).dropDuplicates()
+    return kept.filter(~all_null(*fields)).dropDuplicates([file_col, time_col, line_col])

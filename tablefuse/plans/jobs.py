@@ -308,3 +308,22 @@ def brand_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pattern_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.pattern_lookup_check(_t(spark, data_dir).model_patterns)
+
+
+# Forecasts, anomalies and suggestions
+
+
+def theft_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tablefuse.plans import insights
+    return insights.theft_count_forecast(reports.monthly_origin_totals(_corrected(_t(spark, data_dir))))
+
+
+def count_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tablefuse.plans import insights
+    return insights.count_anomaly_flags(_current(_t(spark, data_dir)))
+
+
+def origin_guess_for_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tablefuse.plans import insights
+    t = _t(spark, data_dir)
+    return insights.origin_guess(_enriched(t), facts.unmatched_facts(t.theft_reports, t.brand_origins))
