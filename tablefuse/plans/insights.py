@@ -128,54 +128,103 @@ def count_anomaly_flags(current: DataFrame, min_history: int = 6,
         F.when(F.col("robust_z") > 0, "high").otherwise("low").alias("direction"))
 
 
-def _tokens(text: str):
-    """Lower-case word tokens plus character 3-grams of the first word, marked apart."""
-    norm = F.lower(F.trim(F.col(text)))
-    words = F.filter(F.split(norm, "[^\\p{L}\\p{N}]+"), lambda w: F.length(w) > 0)
-    first = F.concat(F.lit("^"), F.element_at(F.split(norm, " "), 1), F.lit("$"))
-    grams = F.transform(F.sequence(F.lit(1), F.greatest(F.length(first) - 2, F.lit(1))),
-                        lambda i: F.concat(F.lit("#"), F.substring(first, i, 3)))
-    return F.array_distinct(F.concat(words, grams))
-
-
-def origin_guess(matched: DataFrame, unmatched_rows: DataFrame) -> DataFrame:
-    """Suggest a country of origin for rows no brand matched (multinomial naive Bayes).
-
-    Trained on distinct (vehicle text, origin) pairs of the matched rows, so
-    a text repeated on millions of rows counts once.  Features are the
-    text's words and the character 3-grams of its first word (where the
-    missing brand usually is).  Each unmatched text is scored only against
-    origins that share at least one feature with it; texts sharing none get
-    no suggestion.  ``confidence`` is the posterior normalised over those
-    candidate origins.  Predictions are made per distinct text and joined
-    back to the rows.
-    """
-    docs = (matched.select(F.col("make_model").alias("text"), F.col("country_of_origin").alias("origin"))
-            .filter(F.col("text").isNotNull() & F.col("origin").isNotNull()).distinct())
-    feats = docs.select("origin", F.explode(_tokens("text")).alias("tok"))
+def _words(text: str):
+    """Distinct lower-case word tokens of a text."""
+    norm = F.lower(F.col(text))
+    return F.array_distinct(F.filter(F.split(norm, "[^\\p{L}\\p{N}]+"), lambda w: F.length(w) > 0))
+
+
+def _word_votes(docs: DataFrame, texts: DataFrame, min_docs: int) -> DataFrame:
+    """Naive Bayes over informative words: best origin and posterior per text."""
+    distinct_docs = docs.distinct()
+    feats = distinct_docs.select("origin", F.explode(_words("text")).alias("tok"))
     counts = feats.groupBy("tok", "origin").agg(F.count(F.lit(1)).alias("c"))
+    wt = Window.partitionBy("tok")
+    informative = (counts.withColumn("_docs", F.sum("c").over(wt))
+                   .withColumn("_top", F.max("c").over(wt))
+                   .filter((F.col("_docs") >= min_docs) & (F.col("_top") >= 0.9 * F.col("_docs"))
+                           & ~F.col("tok").rlike("\\A[0-9]+\\z"))
+                   .select("tok").distinct())
     vocab = counts.select("tok").distinct().count()
     per_origin = feats.groupBy("origin").agg(F.count(F.lit(1)).alias("n_feat")).join(
-        docs.groupBy("origin").agg(F.count(F.lit(1)).alias("n_docs")), "origin")
-    total_docs = F.sum("n_docs").over(Window.partitionBy())
+        distinct_docs.groupBy("origin").agg(F.count(F.lit(1)).alias("n_docs")), "origin")
     priors = per_origin.select(
-        "origin", (F.log(F.col("n_docs")) - F.log(total_docs)).alias("log_prior"),
+        "origin",
+        (F.log(F.col("n_docs")) - F.log(F.sum("n_docs").over(Window.partitionBy()))).alias("log_prior"),
         F.log(F.col("n_feat") + F.lit(vocab)).alias("log_norm"))
-
-    texts = (unmatched_rows.select(F.col("make_model").alias("text"))
-             .filter(F.col("text").isNotNull()).distinct()
-             .withColumn("toks", _tokens("text")).withColumn("n_tok", F.size("toks")))
-    hits = (texts.select("text", "n_tok", F.explode("toks").alias("tok"))
+    toks = texts.withColumn("toks", _words("text")).withColumn("n_tok", F.size("toks"))
+    hits = (toks.select("text", "n_tok", F.explode("toks").alias("tok"))
+            .join(informative, "tok", "left_semi")
             .join(counts, "tok")
             .groupBy("text", "n_tok", "origin").agg(F.sum(F.log(F.col("c") + 1)).alias("s")))
     scored = hits.join(priors, "origin").withColumn(
         "score", F.col("log_prior") + F.col("s") - F.col("n_tok") * F.col("log_norm"))
     w = Window.partitionBy("text")
-    best = (scored.withColumn("p", F.exp(F.col("score") - F.max("score").over(w)))
-            .withColumn("confidence", F.col("p") / F.sum("p").over(w))
-            .withColumn("_r", F.row_number().over(w.orderBy(F.col("score").desc(), F.col("origin"))))
-            .filter(F.col("_r") == 1)
-            .select("text", F.col("origin").alias("guessed_origin"), "confidence"))
+    nb_best = (scored.withColumn("p", F.exp(F.col("score") - F.max("score").over(w)))
+               .withColumn("confidence", F.col("p") / F.sum("p").over(w))
+               .withColumn("_r", F.row_number().over(w.orderBy(F.col("score").desc(), F.col("origin"))))
+               .filter(F.col("_r") == 1)
+               .select("text", F.col("origin").alias("w_origin"), F.col("confidence").alias("w_conf")))
+
+    return nb_best
+
+
+def origin_guess(matched: DataFrame, unmatched_rows: DataFrame,
+                 min_confidence: float = 0.8, min_docs: int = 3,
+                 use_words: bool = False) -> DataFrame:
+    """Suggest a country of origin for rows no brand matched, learned from matched rows.
+
+    Two steps, per distinct unmatched text (then joined back to the rows):
+
+    1. ``same_model``: the text's normal form (trimmed, spaces collapsed,
+       lower-cased) equals that of matched texts, as with case or spacing
+       variants of a known brand; the suggestion is their most frequent
+       origin, ``confidence`` its share of those matched rows.
+    2. ``words`` (when ``use_words``): multinomial naive Bayes over lower-case words, trained on
+       distinct (text, origin) pairs so that a text repeated on millions of
+       rows counts once.  Only informative words vote: seen in at least
+       ``min_docs`` texts, at least 90% of them of one origin, and not a
+       bare number; generic words such as body styles or engine sizes
+       carry no origin.  A text is scored against the origins that share
+       such a word with it; ``confidence`` is the posterior normalised over
+       them.
+
+    Suggestions below ``min_confidence`` are withheld (NULL): when a brand is
+    genuinely missing, its model words are usually unseen too, and no
+    suggestion is better than a confident-looking guess.  The word step is
+    off by default because model families rarely span brands; turn it on
+    for catalogues where they do.
+    """
+    docs = (matched.select(F.col("make_model").alias("text"), F.col("country_of_origin").alias("origin"))
+            .filter(F.col("text").isNotNull() & F.col("origin").isNotNull()))
+    texts = (unmatched_rows.select(F.col("make_model").alias("text"))
+             .filter(F.col("text").isNotNull()).distinct()
+             .withColumn("_key", model_key("text")))
+
+    # Step 1: same normal form as matched rows.
+    by_key = (docs.withColumn("_key", model_key("text")).filter(F.col("_key").isNotNull())
+              .groupBy("_key", "origin").agg(F.count(F.lit(1)).alias("n")))
+    wk = Window.partitionBy("_key")
+    key_best = (by_key.withColumn("confidence", F.col("n") / F.sum("n").over(wk))
+                .withColumn("_r", F.row_number().over(wk.orderBy(F.col("n").desc(), F.col("origin"))))
+                .filter(F.col("_r") == 1).select("_key", F.col("origin").alias("k_origin"),
+                                                  F.col("confidence").alias("k_conf")))
+
+    # Step 2: naive Bayes over words.
+    if use_words:
+        nb_best = _word_votes(docs, texts, min_docs)
+    else:
+        nb_best = texts.sparkSession.createDataFrame(
+            [], "text string, w_origin string, w_conf double")
+    guesses = (texts.join(key_best, "_key", "left").join(nb_best, "text", "left")
+               .select("text",
+                       F.when(F.col("k_origin").isNotNull(), "same_model")
+                       .when(F.col("w_origin").isNotNull(), "words").alias("method"),
+                       F.coalesce("k_origin", "w_origin").alias("origin"),
+                       F.coalesce("k_conf", "w_conf").alias("confidence")))
+    confident = F.col("confidence") >= min_confidence
+    best = guesses.select(
+        "text", F.when(confident, F.col("origin")).alias("guessed_origin"),
+        F.round("confidence", 4).alias("confidence"), F.when(confident, F.col("method")).alias("method"))
     return (unmatched_rows.join(best, unmatched_rows["make_model"] == best["text"], "left")
-            .select("source_file", "line_no", "make_model", "guessed_origin",
-                    F.round("confidence", 4).alias("confidence")))
+            .select("source_file", "line_no", "make_model", "guessed_origin", "confidence", "method"))

@@ -84,9 +84,22 @@ def test_origin_guess_held_out_brand_accuracy(spark):
                                        "car_brand string, country_of_origin string")
     u = spark.createDataFrame([r[:3] for r in held], "source_file string, line_no int, make_model string")
     truth = {r[1]: r[4] for r in held}
-    got = insights.origin_guess(m, u).collect()
+    got = insights.origin_guess(m, u, use_words=True).collect()
     assert len(got) == len(held)
     accuracy = sum(r.guessed_origin == truth[r.line_no] for r in got) / len(got)
     majority = max(sum(1 for v in truth.values() if v == o) for o in brands) / len(truth)
     assert accuracy >= 0.9 > majority
     assert all(0.0 < r.confidence <= 1.0 for r in got)
+
+
+def test_origin_guess_by_normal_form_is_on_by_default(spark):
+    # Invented rows: a lower-case spelling of a known model matches no brand case-sensitively.
+    m = spark.createDataFrame([("a", 1, "Kumo Swift", "Kumo", "Eastland"),
+                               ("a", 2, "Kumo Swift", "Kumo", "Eastland"),
+                               ("a", 3, "Arden Mono", "Arden", "Westland")],
+                              "source_file string, line_no int, make_model string, car_brand string, "
+                              "country_of_origin string")
+    u = spark.createDataFrame([("b", 1, " kumo  SWIFT"), ("b", 2, "Zed Mono"), ("b", 3, None)],
+                              "source_file string, line_no int, make_model string")
+    got = {r.line_no: (r.guessed_origin, r.method) for r in insights.origin_guess(m, u).collect()}
+    assert got == {1: ("Eastland", "same_model"), 2: (None, None), 3: (None, None)}
