@@ -14,7 +14,8 @@ There is no equality key, so the join strategy decides the cost:
   and joined back to the rows, so a text repeated on millions of rows is
   matched once.
 * ``auto``: ``broadcast`` when the lookup has at most ``max_broadcast_rows``
-  rows (counted with a bounded ``limit``), ``ngram`` otherwise.
+  rows and about a megabyte of text (measured on a bounded ``limit``),
+  ``ngram`` otherwise.
 """
 
 from __future__ import annotations
@@ -23,15 +24,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 10_000
+# About 1 MB of lookup text: copied to every task and tested against every row.
+DEFAULT_MAX_BROADCAST_CHARS = 1_000_000
 DEFAULT_GRAM = 4
 
 
-def lookup_fits_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``lookup`` has at most ``max_rows`` rows.
+def lookup_fits_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                          max_chars: int = DEFAULT_MAX_BROADCAST_CHARS) -> bool:
+    """True when ``lookup`` has at most ``max_rows`` rows and ``max_chars`` characters of text.
 
-    The count stops after ``max_rows + 1`` rows, so checking a huge table is cheap.
+    Both are measured on at most ``max_rows + 1`` rows, so checking a huge
+    table reads only that many.
     """
-    return lookup.limit(max_rows + 1).count() <= max_rows
+    texts = [F.coalesce(F.length(F.col(f.name)), F.lit(0))
+             for f in lookup.schema.fields if f.dataType.simpleString() == "string"]
+    chars = sum(texts[1:], texts[0]) if texts else F.lit(0)
+    rows, total = lookup.limit(max_rows + 1).agg(
+        F.count(F.lit(1)), F.coalesce(F.sum(chars), F.lit(0))).first()
+    return rows <= max_rows and total <= max_chars
 
 
 def _resolve(strategy: str, lookup: DataFrame, max_rows: int) -> str:

@@ -198,18 +198,32 @@ def agency_reporting_coverage(current: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"))
 
 
+def _count_over(df: DataFrame, keys: list[str], out: str, distinct: str | None = None) -> DataFrame:
+    """Per NULL-safe group of ``keys``: row count, or distinct non-NULL ``distinct`` values."""
+    agg = F.countDistinct(distinct) if distinct else F.count(F.lit(1))
+    counts = df.groupBy(*keys).agg(agg.alias(out)).select(
+        *[F.col(k).alias("_g_" + k) for k in keys], out)
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col("_g_" + k))
+        cond = c if cond is None else cond & c
+    return df.join(counts, cond, "left").select(*df.columns, out)
+
+
 def brand_lookup_check(brands: DataFrame, strategy: str = "auto") -> DataFrame:
-    """Problems in the brand lookup that change join results, one row per row and problem."""
+    """Problems in the brand lookup that change join results, one row per row and problem.
+
+    Repeats and conflicts are counted with grouped aggregations joined back
+    on NULL-safe keys, so a brand listed many times never gathers its rows
+    into one set.
+    """
     ws_trim = F.regexp_replace(F.col("car_brand"), f"\\A{_WS}+|{_WS}+\\z", "")
-    same_row = Window.partitionBy("car_brand", "country_of_origin")
-    same_brand = Window.partitionBy("car_brand")
-    countries = F.size(F.collect_set("country_of_origin").over(same_brand))
-    flagged = brands.select(
-        "car_brand", "country_of_origin",
-        F.count(F.lit(1)).over(same_row).alias("_copies"),
-        F.when(F.col("car_brand").isNotNull(), countries).alias("_countries"))
-    conflict = ((F.col("country_of_origin").isNull() & (F.col("_countries") >= 1))
-                | (F.col("country_of_origin").isNotNull() & (F.col("_countries") >= 2)))
+    rows = brands.select("car_brand", "country_of_origin")
+    flagged = _count_over(_count_over(rows, ["car_brand", "country_of_origin"], "_copies"),
+                          ["car_brand"], "_countries", distinct="country_of_origin")
+    conflict = F.col("car_brand").isNotNull() & (
+        (F.col("country_of_origin").isNull() & (F.col("_countries") >= 1))
+        | (F.col("country_of_origin").isNotNull() & (F.col("_countries") >= 2)))
     checks = [
         ("null_brand", F.col("car_brand").isNull()),
         ("blank_brand", ws_trim == F.lit("")),
@@ -224,8 +238,7 @@ def brand_lookup_check(brands: DataFrame, strategy: str = "auto") -> DataFrame:
                             F.lit(None).cast("string").alias("other"))
     names = (brands.filter(F.col("car_brand").isNotNull() & (F.length("car_brand") > 0))
              .select(F.col("car_brand").alias("other")).distinct())
-    inside = contains_join(brands.select("car_brand", "country_of_origin"), names,
-                           "car_brand", "other", strategy=strategy)
+    inside = contains_join(rows, names, "car_brand", "other", strategy=strategy)
     contains_other = inside.filter(F.col("other") != F.col("car_brand")).select(
         "car_brand", "country_of_origin", F.lit("contains_other").alias("problem"), "other")
     return simple.unionByName(contains_other)
@@ -235,10 +248,9 @@ def pattern_lookup_check(patterns: DataFrame) -> DataFrame:
     """Null, blank, padded, short, repeated, conflicting and origin-less model patterns."""
     p = F.col("pattern")
     ws_trim = F.regexp_replace(p, f"\\A{_WS}+|{_WS}+\\z", "")
-    ids_same = F.size(F.collect_set("pattern_id").over(Window.partitionBy("pattern", "car_brand")))
-    brands_same = F.size(F.collect_set("car_brand").over(Window.partitionBy("pattern")))
-    flagged = patterns.select("pattern_id", "pattern", "country_of_origin",
-                              ids_same.alias("_ids"), brands_same.alias("_brands"))
+    rows = patterns.select("pattern_id", "pattern", "car_brand", "country_of_origin")
+    flagged = _count_over(_count_over(rows, ["pattern", "car_brand"], "_ids", distinct="pattern_id"),
+                          ["pattern"], "_brands", distinct="car_brand")
     checks = [
         ("null_pattern", p.isNull()),
         ("blank_pattern", ws_trim == F.lit("")),

@@ -377,3 +377,52 @@ SELECT * FROM (
    WHERE NOT coalesce(regexp_full_match(trim(rank, ' ' || chr(160)), '[0-9]+')
                       AND TRY_CAST(trim(rank, ' ' || chr(160)) AS HUGEINT) > 0, false)
 )""")
+
+_WS_CLASS = "'[\\s' || chr(160) || ']'"
+
+
+def _ws_trim(c: str) -> str:
+    return (f"regexp_replace({c}, '^' || {_WS_CLASS} || '+|' || {_WS_CLASS} || '+$', '', 'g')")
+
+
+BRAND_LOOKUP_CHECK_SQL = f"""
+WITH b AS (SELECT car_brand, country_of_origin FROM brand_origins),
+copies AS (SELECT car_brand, country_of_origin, count(*) AS n FROM b GROUP BY ALL),
+ctry AS (SELECT car_brand, count(DISTINCT country_of_origin) AS k FROM b GROUP BY car_brand),
+f AS (
+  SELECT b.car_brand, b.country_of_origin, c.n, t.k, {_ws_trim('b.car_brand')} AS tr
+  FROM b
+  JOIN copies c ON b.car_brand IS NOT DISTINCT FROM c.car_brand
+               AND b.country_of_origin IS NOT DISTINCT FROM c.country_of_origin
+  JOIN ctry t ON b.car_brand IS NOT DISTINCT FROM t.car_brand
+)
+SELECT car_brand, country_of_origin, 'null_brand' AS problem, NULL AS other FROM f WHERE car_brand IS NULL
+UNION ALL SELECT car_brand, country_of_origin, 'blank_brand', NULL FROM f WHERE tr = ''
+UNION ALL SELECT car_brand, country_of_origin, 'padded', NULL FROM f WHERE tr <> car_brand
+UNION ALL SELECT car_brand, country_of_origin, 'null_origin', NULL FROM f WHERE country_of_origin IS NULL
+UNION ALL SELECT car_brand, country_of_origin, 'repeated', NULL FROM f WHERE n > 1
+UNION ALL SELECT car_brand, country_of_origin, 'conflict', NULL FROM f
+  WHERE car_brand IS NOT NULL AND ((country_of_origin IS NULL AND k >= 1)
+                                   OR (country_of_origin IS NOT NULL AND k >= 2))
+UNION ALL SELECT b.car_brand, b.country_of_origin, 'contains_other', o.other
+  FROM b JOIN (SELECT DISTINCT car_brand AS other FROM brand_origins
+               WHERE car_brand IS NOT NULL AND length(car_brand) > 0) o
+    ON contains(b.car_brand, o.other) AND o.other <> b.car_brand"""
+
+PATTERN_LOOKUP_CHECK_SQL = f"""
+WITH p AS (SELECT pattern_id, pattern, car_brand, country_of_origin FROM model_patterns),
+ids AS (SELECT pattern, car_brand, count(DISTINCT pattern_id) AS n FROM p GROUP BY ALL),
+brs AS (SELECT pattern, count(DISTINCT car_brand) AS k FROM p GROUP BY pattern),
+f AS (
+  SELECT p.*, ids.n, brs.k, {_ws_trim('p.pattern')} AS tr
+  FROM p
+  JOIN ids ON p.pattern IS NOT DISTINCT FROM ids.pattern AND p.car_brand IS NOT DISTINCT FROM ids.car_brand
+  JOIN brs ON p.pattern IS NOT DISTINCT FROM brs.pattern
+)
+SELECT pattern_id, pattern, 'null_pattern' AS problem FROM f WHERE pattern IS NULL
+UNION ALL SELECT pattern_id, pattern, 'blank_pattern' FROM f WHERE tr = ''
+UNION ALL SELECT pattern_id, pattern, 'padded' FROM f WHERE tr <> pattern
+UNION ALL SELECT pattern_id, pattern, 'short_pattern' FROM f WHERE tr <> '' AND length(pattern) < 4
+UNION ALL SELECT pattern_id, pattern, 'repeated' FROM f WHERE pattern IS NOT NULL AND n > 1
+UNION ALL SELECT pattern_id, pattern, 'conflict' FROM f WHERE pattern IS NOT NULL AND k > 1
+UNION ALL SELECT pattern_id, pattern, 'null_origin' FROM f WHERE country_of_origin IS NULL"""
