@@ -426,3 +426,132 @@ UNION ALL SELECT pattern_id, pattern, 'short_pattern' FROM f WHERE tr <> '' AND
 UNION ALL SELECT pattern_id, pattern, 'repeated' FROM f WHERE pattern IS NOT NULL AND n > 1
 UNION ALL SELECT pattern_id, pattern, 'conflict' FROM f WHERE pattern IS NOT NULL AND k > 1
 UNION ALL SELECT pattern_id, pattern, 'null_origin' FROM f WHERE country_of_origin IS NULL"""
+
+LENIENT_NUMERIC_CAST_SQL = """
+SELECT source_file, line_no, loaded_at, thefts,
+       CASE WHEN regexp_full_match(regexp_replace(thefts, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'),
+                                   '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+            THEN TRY_CAST(regexp_replace(thefts, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS DOUBLE)
+       END AS thefts_double
+FROM theft_reports"""
+
+PREVIEW_ROWS_SQL = _with("""
+SELECT source_file, line_no, make_model, model_year, thefts, state, car_brand, country_of_origin
+FROM ef ORDER BY source_file, line_no, car_brand NULLS LAST, country_of_origin NULLS LAST LIMIT 50""")
+
+REPARTITION_BY_MODEL_YEAR_SQL = _with("""
+SELECT source_file, line_no, make_model, model_year, thefts, state, car_brand, country_of_origin FROM ef""")
+
+CORRECTION_BACKLOG_SQL = UPDATE_AUDIT_SQL.replace("\nSELECT u.update_id,", "\n, audit AS (SELECT u.update_id,", 1) + """)
+, info AS (SELECT DISTINCT update_id, agency, submitted_at FROM theft_updates)
+SELECT i.agency, a.status, count(*) AS corrections, min(i.submitted_at) AS first_submitted,
+       max(i.submitted_at) AS last_submitted
+FROM audit a JOIN info i ON a.update_id = i.update_id
+WHERE a.status IN ('no_target', 'null_value')
+GROUP BY 1, 2"""
+
+COMPAT_VS_DEFAULT_REPORT_SQL = _with(f"""
+, compat AS (
+  SELECT b.country_of_origin AS origin,
+         sum(CASE WHEN regexp_full_match(regexp_replace(r.thefts, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'),
+                                         '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+                  THEN TRY_CAST(regexp_replace(r.thefts, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS DOUBLE)
+             END) AS compat_total
+  FROM theft_reports r JOIN brand_origins b ON contains(r.make_model, b.car_brand) GROUP BY 1
+), dflt AS (
+  SELECT country_of_origin AS origin, CAST(sum(thefts) AS BIGINT) AS default_total FROM cf GROUP BY 1
+), c AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY compat_total DESC NULLS LAST, origin ASC NULLS LAST) AS INTEGER)
+              AS compat_position FROM compat
+), d AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY default_total DESC NULLS LAST, origin ASC NULLS LAST) AS INTEGER)
+              AS default_position FROM dflt
+)
+SELECT CASE WHEN c.compat_position IS NOT NULL THEN c.origin ELSE d.origin END AS origin,
+       c.compat_total, d.default_total, c.compat_position, d.default_position
+FROM c FULL OUTER JOIN d ON c.origin IS NOT DISTINCT FROM d.origin""")
+
+REDELIVERY_CHANGES_SQL = """
+WITH deliv AS (
+  SELECT source_file, loaded_at, row_number() OVER (PARTITION BY source_file ORDER BY loaded_at DESC) AS r
+  FROM (SELECT DISTINCT source_file, loaded_at FROM theft_reports)
+), pairs AS (
+  SELECT source_file, max(loaded_at) FILTER (WHERE r = 2) AS old_loaded_at,
+         max(loaded_at) FILTER (WHERE r = 1) AS new_loaded_at
+  FROM deliv WHERE r <= 2 GROUP BY source_file HAVING count(*) = 2
+), rows AS (SELECT DISTINCT source_file, loaded_at, line_no, state, rank, make_model, model_year, thefts
+            FROM theft_reports),
+o AS (SELECT r.* FROM rows r JOIN pairs p ON r.source_file = p.source_file AND r.loaded_at = p.old_loaded_at),
+n AS (SELECT r.* FROM rows r JOIN pairs p ON r.source_file = p.source_file AND r.loaded_at = p.new_loaded_at)
+SELECT coalesce(o.source_file, n.source_file) AS source_file, coalesce(o.line_no, n.line_no) AS line_no,
+       p.old_loaded_at, p.new_loaded_at, o.thefts AS old_thefts, n.thefts AS new_thefts
+FROM o FULL OUTER JOIN n ON o.source_file = n.source_file AND o.line_no = n.line_no
+JOIN pairs p ON p.source_file = coalesce(o.source_file, n.source_file)
+WHERE o.line_no IS NULL OR n.line_no IS NULL
+   OR o.state IS DISTINCT FROM n.state OR o.rank IS DISTINCT FROM n.rank
+   OR o.make_model IS DISTINCT FROM n.make_model OR o.model_year IS DISTINCT FROM n.model_year
+   OR o.thefts IS DISTINCT FROM n.thefts"""
+
+BRAND_PATTERN_DISAGREEMENT_SQL = _with("""
+, b AS (
+  SELECT c.source_file, c.line_no, list_sort(list_distinct(list(bl.car_brand))) AS lookup_brands
+  FROM cur c JOIN bl ON contains(c.make_model, bl.car_brand) GROUP BY 1, 2
+), p AS (
+  SELECT c.source_file, c.line_no, any_value(c.make_model) AS make_model,
+         list_sort(list_distinct(list(m.car_brand))) AS pattern_brands
+  FROM cur c JOIN model_patterns m
+    ON m.pattern IS NOT NULL AND length(m.pattern) > 0 AND contains(c.make_model, m.pattern)
+  GROUP BY 1, 2
+)
+SELECT p.source_file, p.line_no, p.make_model, coalesce(b.lookup_brands, []::VARCHAR[]) AS lookup_brands,
+       p.pattern_brands,
+       CASE WHEN b.lookup_brands IS NULL THEN 'brand_only_missing' ELSE 'differ' END AS kind
+FROM p LEFT JOIN b ON p.source_file = b.source_file AND p.line_no = b.line_no
+WHERE b.lookup_brands IS NULL OR b.lookup_brands <> p.pattern_brands""")
+
+_LINE_FIELD = '("(?:[^"]|"")*"|[^,"]*)'
+_LINE_PATTERN = "^" + ",".join([_LINE_FIELD] * 5) + "$"
+
+
+def _unquoted(i: int) -> str:
+    f = f"regexp_extract(t, '{_LINE_PATTERN}', {i})"
+    return (f"nullif(CASE WHEN starts_with({f}, '\"') "
+            f"THEN replace(substr({f}, 2, length({f}) - 2), '\"\"', '\"') ELSE {f} END, '')")
+
+
+INGEST_REPORT_LINES_SQL = f"""
+WITH l AS (
+  SELECT source_file, line_no, received_at, regexp_replace(line, chr(13) || '$', '') AS t
+  FROM report_lines WHERE line_no > 1
+), ok AS (
+  SELECT source_file, line_no, received_at, {_unquoted(1)} AS state, {_unquoted(2)} AS rank,
+         {_unquoted(3)} AS make_model, {_unquoted(4)} AS model_year, {_unquoted(5)} AS thefts
+  FROM l WHERE NOT regexp_full_match(t, ',*') AND regexp_full_match(t, '{_LINE_PATTERN[1:-1]}')
+)
+SELECT * FROM ok WHERE coalesce(state, rank, make_model, model_year, thefts) IS NOT NULL"""
+
+INCREMENTAL_REPORT_LOAD_SQL = INGEST_REPORT_LINES_SQL
+STREAM_REPORT_INGEST_SQL = INGEST_REPORT_LINES_SQL
+REPORT_CSV_EXPORT_SQL = ORIGIN_REPORT_SQL
+PARTITIONED_FACT_WRITE_SQL = CORRECTED_FACTS_SQL
+THEFT_REPORT_ETL_SQL = CORRECTED_FACTS_SQL
+
+DOCUMENT_TABLE_LOAD_SQL = "SELECT * FROM document_records"
+DOCUMENT_PARTITION_READ_SQL = "SELECT * FROM document_records WHERE load_batch = 1"
+
+STREAM_DEDUP_ROWS_SQL = """
+SELECT DISTINCT source_file, line_no, agency, report_month, loaded_at, state, rank, make_model,
+       model_year, thefts FROM theft_reports"""
+
+STREAM_LATE_FILE_ALERTS_SQL = """
+SELECT source_file, loaded_at, agency, report_month, lag_days FROM (
+  SELECT source_file, loaded_at, min(agency) AS agency, min(report_month) AS report_month,
+         CAST(floor((epoch_us(loaded_at) - epoch_us(CAST(min(report_month) + INTERVAL 1 MONTH AS TIMESTAMP)))
+                    / 86400000000.0) AS INTEGER) AS lag_days
+  FROM theft_reports GROUP BY source_file, loaded_at)
+WHERE lag_days > 60"""
+
+STREAM_CORRECTIONS_UPSERT_SQL = LATEST_CORRECTION_PER_KEY_SQL
+
+STREAM_ORIGIN_TOTALS_SQL = _with("""
+SELECT country_of_origin AS origin, CAST(sum(thefts) AS BIGINT) AS total_thefts FROM ef GROUP BY 1""")
