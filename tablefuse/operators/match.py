@@ -13,6 +13,9 @@ There is no equality key, so the join strategy decides the cost:
   is exact for every non-empty pattern.  Matches are found per distinct text
   and joined back to the rows, so a text repeated on millions of rows is
   matched once.
+* ``distinct``: broadcast the lookup, but test only the distinct texts and
+  join the matches back to the rows; pays a shuffle to save comparisons
+  when texts repeat heavily and the lookup is long.
 * ``auto``: ``broadcast`` when the lookup has at most ``max_broadcast_rows``
   rows and about a megabyte of text (measured on a bounded ``limit``),
   ``ngram`` otherwise.
@@ -47,7 +50,7 @@ def lookup_fits_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_MAX_BROADCA
 def _resolve(strategy: str, lookup: DataFrame, max_rows: int) -> str:
     if strategy == "auto":
         return "broadcast" if lookup_fits_broadcast(lookup, max_rows) else "ngram"
-    if strategy not in ("broadcast", "ngram"):
+    if strategy not in ("broadcast", "ngram", "distinct"):
         raise ValueError(f"unknown substring join strategy: {strategy}")
     return strategy
 
@@ -103,7 +106,10 @@ def contains_join(facts: DataFrame, lookup: DataFrame, text: str, pattern: str,
         return facts.join(F.broadcast(lookup), F.col(text).contains(F.col(pattern)), how)
 
     texts = facts.select(F.col(text).alias("_text")).filter(F.col("_text").isNotNull()).distinct()
-    pairs = text_pattern_pairs(texts, "_text", lookup, pattern, n)
+    if chosen == "distinct":
+        pairs = texts.join(F.broadcast(lookup), F.col("_text").contains(F.col(pattern)))
+    else:
+        pairs = text_pattern_pairs(texts, "_text", lookup, pattern, n)
     if how == "inner":
         return facts.join(pairs, facts[text] == pairs["_text"]).drop("_text")
     matched = pairs.select("_text").distinct()

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -68,3 +69,25 @@ def register_external_table(spark: SparkSession, name: str, schema: T.StructType
               f"PARTITIONED BY ({parts}) LOCATION '{location}'")
     spark.catalog.recoverPartitions(name)
     return spark.table(name)
+
+
+# Header of an export file and the report field each column holds, in file order.
+EXPORT_COLUMNS = {"State": "state", "Rank": "rank", "Make/Model": "make_model",
+                  "Model Year": "model_year", "Thefts": "thefts"}
+
+
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of headed CSV export files as raw report rows.
+
+    Every field is a nullable string exactly as Spark's CSV reader returns it
+    (padding and quoted commas kept; an empty field is NULL).  Each file's
+    own first line is its header.  Files are expected under
+    ``source_file=<name>/`` folders, so the export name comes back as a
+    partition value without a per-row file-name lookup.
+    """
+    schema = T.StructType([T.StructField(h, T.StringType()) for h in EXPORT_COLUMNS])
+    raw = (spark.read.option("header", True).option("sep", ",")
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("recursiveFileLookup", False)
+           .schema(schema.add("source_file", T.StringType())).csv(path))
+    return raw.select("source_file", *[F.col(f"`{h}`").alias(c) for h, c in EXPORT_COLUMNS.items()])

@@ -31,10 +31,11 @@ def _random_rows(seed, n_texts=300, n_patterns=80):
     return texts, pats
 
 
-@pytest.mark.parametrize("strategy", ["broadcast", "ngram"])
+@pytest.mark.parametrize("strategy", ["broadcast", "ngram", "distinct"])
 @pytest.mark.parametrize("n", [2, 4])
 def test_strategies_equal_brute_force(spark, strategy, n):
     texts, pats = _random_rows(7 + n)
+    texts += texts[:50]  # repeated texts, as in report rows
     facts = spark.createDataFrame(texts, "id int, text string")
     lookup = spark.createDataFrame(pats, "pid int, pattern string")
     got = contains_join(facts, lookup, "text", "pattern", strategy=strategy, n=n)
@@ -46,7 +47,7 @@ def test_join_and_anti_join_cover_every_fact(spark):
     texts, pats = _random_rows(3)
     facts = spark.createDataFrame(texts, "id int, text string")
     lookup = spark.createDataFrame(pats, "pid int, pattern string")
-    for strategy in ["broadcast", "ngram"]:
+    for strategy in ["broadcast", "ngram", "distinct"]:
         matched = {r.id for r in contains_join(facts, lookup, "text", "pattern",
                                                strategy=strategy).select("id").collect()}
         missed = {r.id for r in unmatched(facts, lookup, "text", "pattern", strategy=strategy)
