@@ -8,7 +8,6 @@ its schema, which is what a downstream reader will see.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import uuid
 
@@ -42,12 +41,6 @@ LINE_ROW_COLUMNS = ["source_file", "line_no", "received_at", "state", "rank", "m
                     "model_year", "thefts"]
 
 
-def _stable_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """A folder for ``job`` over ``data_dir`` that reruns find again."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
-    return work_dir(spark, job, key)
-
-
 # CSV export
 
 
@@ -190,9 +183,13 @@ def read_line_store(spark: SparkSession, store: str) -> DataFrame:
 
 
 def incremental_report_load(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Load every export file not yet in the report store and return the store's rows."""
+    """Load every export file not yet in the report store and return the store's rows.
+
+    Pass the same ``store`` on every run to load incrementally; without one,
+    a fresh store is used, so the call loads everything that has arrived.
+    """
     lines = Tables(spark, data_dir).report_lines
-    return load_new_files(lines, store or _stable_dir(spark, "incremental_report_load", data_dir))
+    return load_new_files(lines, store or work_dir(spark, "incremental_report_load", fresh=True))
 
 
 # The nightly job
@@ -233,5 +230,5 @@ def run_theft_report_etl(reports_df: DataFrame, brands: DataFrame, updates: Data
 def theft_report_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
     return run_theft_report_etl(t.theft_reports, t.brand_origins, t.theft_updates,
-                                out_dir or _stable_dir(spark, "theft_report_etl", data_dir))
+                                out_dir or work_dir(spark, "theft_report_etl", fresh=True))
 

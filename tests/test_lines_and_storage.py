@@ -173,3 +173,18 @@ def test_incremental_load_survives_a_stop(spark, data_root, tmp, monkeypatch):
     assert sorted(map(tuple, got.collect()), key=repr) == expected
     again = storage.load_new_files(lines, store)
     assert sorted(map(tuple, again.collect()), key=repr) == expected
+
+
+def test_nightly_job_rerun_gives_the_same_outputs(spark, data_root, tmp):
+    data = os.path.join(data_root, "sf0.001")
+    out = os.path.join(tmp, "nightly")
+    first = sorted(map(tuple, storage.theft_report_etl(spark, data, out).collect()), key=repr)
+    names = sorted(os.listdir(out))
+    again = sorted(map(tuple, storage.theft_report_etl(spark, data, out).collect()), key=repr)
+    assert first == again and names == sorted(os.listdir(out))
+    assert {"facts", "quarantine", "unmatched", "update_audit", "origin_report"} <= set(names)
+    assert any(d.startswith("report_month=") for d in os.listdir(os.path.join(out, "facts")))
+    csv = [f for f in os.listdir(os.path.join(out, "origin_report")) if f.startswith("part-")]
+    assert len(csv) == 1
+    problems = {r.problem for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()}
+    assert problems <= {"bad_count", "bad_year"} and problems
