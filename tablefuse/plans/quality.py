@@ -191,11 +191,16 @@ def agency_reporting_coverage(current: DataFrame) -> DataFrame:
     w = Window.partitionBy("agency").orderBy(F.col("_n").desc(), F.col("_sk").asc())
     home = (votes.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
             .select("agency", F.col("_sk").alias("state_key")))
-    placed = current.join(home, "agency", "left")
+    # Two levels instead of several distinct counts over raw rows: lines are
+    # first counted per (agency, month, file), which is a handful of rows per
+    # file, and only those rows meet the distinct counts.
+    per_file = current.groupBy("agency", "report_month", "source_file").agg(
+        F.count(F.lit(1)).alias("_lines"))
+    placed = per_file.join(home, "agency", "left")
     return placed.groupBy("state_key", "report_month").agg(
         F.countDistinct("agency").alias("agencies"),
         F.countDistinct("source_file").alias("files"),
-        F.count(F.lit(1)).alias("lines"))
+        F.sum("_lines").alias("lines"))
 
 
 def _count_over(df: DataFrame, keys: list[str], out: str, distinct: str | None = None) -> DataFrame:
