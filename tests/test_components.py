@@ -34,3 +34,37 @@ def test_components_equal_union_find(spark):
     edf = spark.createDataFrame(edges, "src string, dst string")
     got = {r.node: r.component for r in connected_components(ndf, edf).collect()}
     assert got == brute_components(nodes, edges)
+
+
+def test_model_variant_clusters_equal_brute_force(spark, data_root):
+    import os
+    import re
+
+    from tablefuse.plans import facts, models
+    from tablefuse.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    current = facts.current_reports(t.theft_reports)
+    texts = sorted({r.make_model for r in current.select("make_model").collect()
+                    if r.make_model is not None})
+    patterns = {r.pattern for r in t.model_patterns.select("pattern").collect() if r.pattern}
+
+    def normal(x):
+        return re.sub("[\\s\u00a0]+", " ", x.strip(" \u00a0")).lower()
+
+    edges = []
+    by_form = {}
+    for x in texts:
+        by_form.setdefault(normal(x), []).append(x)
+    for group in by_form.values():
+        edges += [(group[0], y) for y in group[1:]]
+    for p in patterns:
+        hit = [x for x in texts if p in x]
+        edges += [(hit[0], y) for y in hit[1:]]
+    want = brute_components(texts, edges)
+    got = {r.make_model: (r.cluster_id, r.cluster_size)
+           for r in models.model_variant_clusters(current, t.model_patterns).collect()}
+    sizes = {}
+    for root in want.values():
+        sizes[root] = sizes.get(root, 0) + 1
+    assert got == {x: (want[x], sizes[want[x]]) for x in texts}

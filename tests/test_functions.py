@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from tablefuse.functions import (lenient_double, model_key, parse_count, parse_year,
                                  state_key)
 
-NBSP = " "
+NBSP = "\u00a0"
 
 
 def _one(spark, expr, values, schema="v string"):
