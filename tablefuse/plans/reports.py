@@ -183,25 +183,29 @@ def sampled_origin_shares(facts: DataFrame, fraction: float = 0.1, seed: int = 1
     """Estimate each origin's share of thefts from a sample of report lines.
 
     Sampling is a Bernoulli draw on a hash of (source_file, line_no, seed):
-    a line is in or out for every brand it matched, the draw is repeatable
-    whatever the partitioning, and a recomputed task draws the same lines.
-    Totals are scaled by 1/fraction; ``share_se_pct`` is the standard error
-    of the share from the sampled per-line counts (ratio estimator).
+    a line is in or out together with every brand it matched, the draw is
+    repeatable whatever the partitioning, and a recomputed task draws the
+    same lines.  Totals are scaled by 1/fraction.  ``share_se_pct`` is the
+    linearised standard error of the share R = S_o / S under Bernoulli
+    sampling: sqrt((1 - f) * ((1 - R)^2 Q_o + R^2 (Q - Q_o))) / S, where S
+    and Q are the sampled sum and sum of squares of counts (Q_o, S_o within
+    the origin); pairs are treated as independent draws.
     """
     h = F.xxhash64("source_file", "line_no", F.lit(seed))
     bucket = F.pmod(h, F.lit(1_000_000))
     sample = facts.filter(bucket < F.lit(int(round(fraction * 1_000_000))))
     per_origin = _origin(sample.groupBy("country_of_origin").agg(
         F.count(F.lit(1)).alias("sampled_rows"),
-        F.sum("thefts").alias("sampled_thefts"),
-        F.sum(F.col("thefts") * F.col("thefts")).alias("_sq")))
-    total = F.sum("sampled_thefts").over(Window.partitionBy())
-    share = F.col("sampled_thefts").cast("double") / total
-    # Ratio-estimator variance of a share, treating each sampled pair as a draw.
-    se = F.sqrt(F.col("_sq").cast("double")) / total
+        F.sum("thefts").alias("s_o"),
+        F.sum(F.col("thefts") * F.col("thefts")).alias("q_o")))
+    everything = Window.partitionBy()
+    total, squares = F.sum("s_o").over(everything), F.sum("q_o").over(everything)
+    share = F.col("s_o").cast("double") / total
+    var = F.lit(1.0 - fraction) * ((1 - share) * (1 - share) * F.col("q_o")
+                                   + share * share * (squares - F.col("q_o")))
     return per_origin.select(
         "origin", "sampled_rows",
-        (F.col("sampled_thefts") / F.lit(fraction)).alias("estimated_thefts"),
+        (F.col("s_o") / F.lit(fraction)).alias("estimated_thefts"),
         (share * 100.0).alias("share_pct"),
-        (se * 100.0).alias("share_se_pct"),
+        (F.sqrt(var) / total * 100.0).alias("share_se_pct"),
         F.lit(fraction).alias("fraction"))

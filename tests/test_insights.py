@@ -103,3 +103,19 @@ def test_origin_guess_by_normal_form_is_on_by_default(spark):
                               "source_file string, line_no int, make_model string")
     got = {r.line_no: (r.guessed_origin, r.method) for r in insights.origin_guess(m, u).collect()}
     assert got == {1: ("Eastland", "same_model"), 2: (None, None), 3: (None, None)}
+
+
+def test_sampled_shares_full_sample_is_exact_and_sample_is_close(spark, data_root):
+    import os
+
+    from tablefuse.plans import facts, reports
+    from tablefuse.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(data_root, "sf0.01"))
+    enriched = facts.enriched_facts(t.theft_reports, t.brand_origins).cache()
+    exact = {r.origin: r.share_pct for r in reports.share_by_origin(enriched).collect()}
+    full = {r.origin: r for r in reports.sampled_origin_shares(enriched, fraction=1.0).collect()}
+    assert {o: round(r.share_pct, 9) for o, r in full.items()} == {o: round(v, 9) for o, v in exact.items()}
+    assert all(r.share_se_pct == 0 for r in full.values())
+    part = reports.sampled_origin_shares(enriched, fraction=0.2).collect()
+    assert all(abs(r.share_pct - exact[r.origin]) <= 4 * r.share_se_pct + 1e-9 for r in part)
