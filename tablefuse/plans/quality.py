@@ -129,7 +129,8 @@ def redelivery_changes(reports: DataFrame) -> DataFrame:
     Deliveries are ranked per file on the small distinct-delivery table; only
     rows of the two compared deliveries are read into the full outer join on
     (source_file, line_no).  Fields compare NULL-safely; a line on one side
-    only is reported with the other side's fields NULL.
+    only is reported with the other side's values, its delivery time
+    included, NULL.
     """
     deliveries = reports.select("source_file", "loaded_at").distinct()
     w = Window.partitionBy("source_file").orderBy(F.col("loaded_at").desc())
@@ -143,7 +144,7 @@ def redelivery_changes(reports: DataFrame) -> DataFrame:
     def side(time_col: str, prefix: str) -> DataFrame:
         s = rows.join(pairs.select("source_file", F.col(time_col).alias("loaded_at")),
                       ["source_file", "loaded_at"], "left_semi")
-        return s.select("source_file", "line_no", F.lit(True).alias(prefix + "here"),
+        return s.select("source_file", "line_no", F.col("loaded_at").alias(prefix + "loaded_at"),
                         *[F.col(f).alias(prefix + f) for f in REPORT_FIELDS])
 
     old, new = side("old_loaded_at", "o_"), side("new_loaded_at", "n_")
@@ -151,10 +152,10 @@ def redelivery_changes(reports: DataFrame) -> DataFrame:
     same = F.lit(True)
     for f in REPORT_FIELDS:
         same = same & F.col("o_" + f).eqNullSafe(F.col("n_" + f))
-    one_side = F.col("o_here").isNull() | F.col("n_here").isNull()
-    changed = both.filter(one_side | ~same)
-    return changed.join(pairs, "source_file").select(
-        "source_file", "line_no", "old_loaded_at", "new_loaded_at",
+    one_side = F.col("o_loaded_at").isNull() | F.col("n_loaded_at").isNull()
+    return both.filter(one_side | ~same).select(
+        "source_file", "line_no", F.col("o_loaded_at").alias("old_loaded_at"),
+        F.col("n_loaded_at").alias("new_loaded_at"),
         F.col("o_thefts").alias("old_thefts"), F.col("n_thefts").alias("new_thefts"))
 
 

@@ -484,9 +484,9 @@ WITH deliv AS (
 o AS (SELECT r.* FROM rows r JOIN pairs p ON r.source_file = p.source_file AND r.loaded_at = p.old_loaded_at),
 n AS (SELECT r.* FROM rows r JOIN pairs p ON r.source_file = p.source_file AND r.loaded_at = p.new_loaded_at)
 SELECT coalesce(o.source_file, n.source_file) AS source_file, coalesce(o.line_no, n.line_no) AS line_no,
-       p.old_loaded_at, p.new_loaded_at, o.thefts AS old_thefts, n.thefts AS new_thefts
+       o.loaded_at AS old_loaded_at, n.loaded_at AS new_loaded_at, o.thefts AS old_thefts,
+       n.thefts AS new_thefts
 FROM o FULL OUTER JOIN n ON o.source_file = n.source_file AND o.line_no = n.line_no
-JOIN pairs p ON p.source_file = coalesce(o.source_file, n.source_file)
 WHERE o.line_no IS NULL OR n.line_no IS NULL
    OR o.state IS DISTINCT FROM n.state OR o.rank IS DISTINCT FROM n.rank
    OR o.make_model IS DISTINCT FROM n.make_model OR o.model_year IS DISTINCT FROM n.model_year
