@@ -202,27 +202,32 @@ def run_theft_report_etl(reports_df: DataFrame, brands: DataFrame, updates: Data
     Writes ``facts`` (enriched, corrected rows partitioned by report month),
     ``quarantine`` (current rows with an unparsable count or year, with the
     reason), ``unmatched`` (rows no brand matches), ``update_audit`` and
-    ``origin_report`` (top five origins as one headed CSV file).  The report
-    is computed from the stored fact table, so it never re-runs the joins.
-    Returns the stored fact table.
+    ``origin_report`` (top five origins as one headed CSV file).
+
+    The current rows are resolved once and written to ``current`` in the
+    output folder; every other output reads that table.  A written table
+    rather than a cache: it costs one write instead of several recomputations,
+    does not pin the fact table in executor memory, and survives a lost
+    executor.  The report is computed from the stored fact table, so it never
+    re-runs the joins.  Returns the stored fact table.
     """
     spark = reports_df.sparkSession
-    current = facts.current_reports(reports_df).persist()
-    try:
-        problems = quality.validate_report_rows(current).filter(
-            F.col("problem").isin("bad_count", "bad_year"))
-        problems.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-
-        rows = facts.corrected_reports(current, updates)
-        enriched = facts.enrich(rows, brands).select(*FACT_COLUMNS)
-        stored = write_fact_table(enriched, os.path.join(out_dir, "facts"))
-
-        facts_unmatched = facts.enrich(current, brands, how="left_anti")
-        facts_unmatched.write.mode("overwrite").parquet(os.path.join(out_dir, "unmatched"))
-        audit = corrections.update_audit(reports_df, brands, updates)
-        audit.write.mode("overwrite").parquet(os.path.join(out_dir, "update_audit"))
-    finally:
-        current.unpersist()
+    current_dir = os.path.join(out_dir, "current")
+    facts.current_reports(reports_df).write.mode("overwrite").parquet(current_dir)
+    current = spark.read.schema(SCHEMAS["theft_reports"]).parquet(current_dir)
+
+    problems = quality.validate_report_rows(current).filter(
+        F.col("problem").isin("bad_count", "bad_year"))
+    problems.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+
+    rows = facts.corrected_reports(current, updates)
+    enriched = facts.enrich(rows, brands).select(*FACT_COLUMNS)
+    stored = write_fact_table(enriched, os.path.join(out_dir, "facts"))
+
+    facts.enrich(current, brands, how="left_anti").write.mode("overwrite").parquet(
+        os.path.join(out_dir, "unmatched"))
+    corrections.update_audit(reports_df, brands, updates, current=current).write.mode(
+        "overwrite").parquet(os.path.join(out_dir, "update_audit"))
     write_single_csv(reports.origin_report(stored), os.path.join(out_dir, "origin_report"))
     return read_fact_table(spark, os.path.join(out_dir, "facts"))
 
