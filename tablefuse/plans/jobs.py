@@ -10,8 +10,12 @@ tables, incremental loads, streams) live in ``tablefuse.plans.storage`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablefuse.plans import corrections, facts, models, quality, reports
+from tablefuse.functions import parse_int
+from tablefuse.operators.match import contains_join as substring_join
+from tablefuse.operators.rank import rank_within
+from tablefuse.plans import corrections, facts, insights, models, quality, reports
 from tablefuse.sources.tables import Tables
 
 
@@ -63,10 +67,9 @@ def current_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contains_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report row paired with every lookup row (repeats kept) whose brand it contains."""
-    from tablefuse.operators.match import contains_join as join
     t = _t(spark, data_dir)
     rows = t.theft_reports.select("source_file", "line_no", "loaded_at", "make_model")
-    return join(rows, t.brand_origins.select("car_brand", "country_of_origin"),
+    return substring_join(rows, t.brand_origins.select("car_brand", "country_of_origin"),
                 "make_model", "car_brand")
 
 
@@ -114,9 +117,6 @@ def correction_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_within_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-    from tablefuse.functions import parse_int
-    from tablefuse.operators.rank import rank_within
     t = _t(spark, data_dir)
     rows = facts.corrected_reports(_current(t), t.theft_updates)
     ranked = rank_within(rows.withColumn("old_rank", parse_int("rank")), ["source_file"],
@@ -179,7 +179,6 @@ def enriched_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
     """The first ``n`` enriched rows in (source_file, line_no, car_brand, origin) order."""
-    from pyspark.sql import functions as F
     keys = ["source_file", "line_no", "car_brand", "country_of_origin"]
     return (_enriched(_t(spark, data_dir))
             .orderBy(*[F.col(k).asc_nulls_last() for k in keys]).limit(n)
@@ -314,16 +313,13 @@ def pattern_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def theft_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tablefuse.plans import insights
     return insights.theft_count_forecast(reports.monthly_origin_totals(_corrected(_t(spark, data_dir))))
 
 
 def count_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tablefuse.plans import insights
     return insights.count_anomaly_flags(_current(_t(spark, data_dir)))
 
 
 def origin_guess_for_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tablefuse.plans import insights
     t = _t(spark, data_dir)
     return insights.origin_guess(_enriched(t), facts.unmatched_facts(t.theft_reports, t.brand_origins))
