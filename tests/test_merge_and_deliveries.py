@@ -38,3 +38,15 @@ def test_current_rows_keeps_latest_delivery_whole(spark):
     assert got == [("f", 1, "10"), ("f", 2, "20"), ("g", 1, "4")]
     again = current_rows(current_rows(df, ["a", "b"]), ["a", "b"])
     assert sorted((r.source_file, r.line_no, r.b) for r in again.collect()) == got
+
+
+def test_hot_files_are_split_without_changing_rows(spark):
+    # Invented file "big" with many lines and a repeated delivery, plus copies.
+    rows = [("big", n, T1, f"m{n}", str(n)) for n in range(1, 200)]
+    rows += [("big", n, T0, "old", "1") for n in range(1, 250)]
+    rows += [("big", 7, T1, "m7", "7"), ("small", 1, T0, "x", "1")]
+    df = spark.createDataFrame(rows, "source_file string, line_no int, loaded_at timestamp, a string, b string")
+    plain = sorted(map(tuple, current_rows(df, ["a", "b"]).collect()))
+    split = current_rows(df, ["a", "b"], hot_file_rows=10)
+    assert sorted(map(tuple, split.collect())) == plain
+    assert len(plain) == 200 and "_salt" not in split.columns
