@@ -32,13 +32,13 @@ def clean_counts(reports: DataFrame) -> DataFrame:
 
 
 def lenient_numeric_cast(reports: DataFrame) -> DataFrame:
-    """Every report row with the count read as the original job's implicit cast reads it."""
+    """Every report row with the count read the way the legacy job's implicit cast reads it."""
     return reports.select("source_file", "line_no", "loaded_at", "thefts",
                           lenient_double("thefts").alias("thefts_double"))
 
 
 def reference_projection(reports: DataFrame) -> DataFrame:
-    """The original job's projection: model, year, count and state, renamed; rank dropped."""
+    """The legacy job's projection: model, year, count and state, renamed; rank dropped."""
     return reports.select(F.col("make_model").alias("Car_Model"), F.col("model_year").alias("Year"),
                           F.col("thefts").alias("Thefts"), F.col("state").alias("State"))
 

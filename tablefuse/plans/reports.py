@@ -138,7 +138,7 @@ def correction_impact_by_origin(facts_with_original: DataFrame, original: str) -
 
 
 def origin_report_compat(reports: DataFrame, brands: DataFrame) -> DataFrame:
-    """The report exactly as the original job computed it.
+    """The report exactly as the legacy job computes it.
 
     All raw rows (repeats, stale deliveries), every lookup row (repeats kept),
     counts read leniently so comma-grouped ones are lost, no corrections, a
