@@ -153,7 +153,7 @@ def origin_report_compat(reports: DataFrame, brands: DataFrame) -> DataFrame:
 
 
 def compat_vs_default_report(compat: DataFrame, default: DataFrame) -> DataFrame:
-    """Origin totals of the original reading beside the corrected, fully parsed ones.
+    """Origin totals of the legacy reading beside the corrected, fully parsed ones.
 
     ``compat`` is ``origin_report_compat``; ``default`` is ``origin_totals``
     of the corrected facts.  Both have one row per origin, so the full outer
