@@ -97,34 +97,37 @@ def count_anomaly_flags(current: DataFrame, min_history: int = 6,
     """Report lines whose count is far from the history of the same agency and model.
 
     History is every current line of the (agency, normalised model) pair.
-    Median and median absolute deviation come from ``percentile_approx``
-    sketches, so a pair with a very long history is summarised map-side
-    rather than gathered (a sketch is exact up to ``accuracy`` values and
-    within rank error n / ``accuracy`` beyond); a line is flagged when its
-    modified z-score exceeds 3.5 and the pair has at least ``min_history``
-    counted lines.
+    Counts of a top-N list are heavily right-skewed, so the test runs on
+    log(1 + count): the modified z-score 0.6745 * (x - median) / MAD, flagged
+    above 3.5 when the pair has at least ``min_history`` counted lines.  A
+    zero MAD falls back to the scaled mean absolute deviation.  Medians come
+    from ``percentile_approx`` sketches, so a pair with a very long history
+    is summarised map-side rather than gathered (a sketch is exact up to
+    ``accuracy`` values and within rank error n / ``accuracy`` beyond).
     """
     rows = current.select("source_file", "line_no", "agency", "report_month",
                           model_key("make_model").alias("model_key"),
                           parse_count("thefts").alias("count")).filter(
-        F.col("count").isNotNull() & F.col("model_key").isNotNull())
+        F.col("count").isNotNull() & F.col("model_key").isNotNull()).withColumn(
+        "_x", F.log1p(F.col("count").cast("double")))
     keys = ["agency", "model_key"]
     med = rows.groupBy(*keys).agg(
         F.percentile_approx("count", 0.5, accuracy).alias("median_count"),
+        F.percentile_approx("_x", 0.5, accuracy).alias("_med_x"),
         F.count(F.lit(1)).alias("history_lines"))
-    dev = rows.join(med, keys).withColumn("_dev", F.abs(F.col("count") - F.col("median_count")))
-    mad = dev.groupBy(*keys).agg(F.percentile_approx("_dev", 0.5, accuracy).alias("mad"),
+    dev = rows.join(med, keys).withColumn("_dev", F.abs(F.col("_x") - F.col("_med_x")))
+    mad = dev.groupBy(*keys).agg(F.percentile_approx("_dev", 0.5, accuracy).alias("mad_log"),
                                  F.avg("_dev").alias("_mean_dev"))
     scored = dev.join(mad, keys)
-    # With a zero MAD, fall back to the scaled mean absolute deviation.
-    spread = F.when(F.col("mad") > 0, F.col("mad").cast("double")).otherwise(
+    spread = F.when(F.col("mad_log") > 0, F.col("mad_log")).otherwise(
         F.col("_mean_dev") * 1.2533 * MAD_SCALE)
-    z = F.when(spread > 0, MAD_SCALE * (F.col("count") - F.col("median_count")) / spread)
+    z = F.when(spread > 0, MAD_SCALE * (F.col("_x") - F.col("_med_x")) / spread)
     flagged = scored.withColumn("robust_z", z).filter(
         (F.col("history_lines") >= min_history) & (F.abs(F.col("robust_z")) > Z_LIMIT))
     return flagged.select(
         "source_file", "line_no", "agency", "report_month", "model_key", "count",
-        "history_lines", "median_count", "mad", F.round("robust_z", 3).alias("robust_z"),
+        "history_lines", "median_count", F.round("mad_log", 4).alias("mad_log"),
+        F.round("robust_z", 3).alias("robust_z"),
         F.when(F.col("robust_z") > 0, "high").otherwise("low").alias("direction"))
 
 

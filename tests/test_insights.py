@@ -26,14 +26,15 @@ def test_anomaly_flags_equal_brute_force(spark):
     got = {(r.line_no, r.direction) for r in insights.count_anomaly_flags(df).collect()}
     want, n = set(), 0
     for (agency, model), counts in history.items():
-        med = lower_median(counts)
-        mad = lower_median([abs(c - med) for c in counts])
-        mean_dev = sum(abs(c - med) for c in counts) / len(counts)
+        xs = [math.log1p(c) for c in counts]
+        med = lower_median(xs)
+        mad = lower_median([abs(x - med) for x in xs])
+        mean_dev = sum(abs(x - med) for x in xs) / len(xs)
         spread = mad if mad > 0 else mean_dev * 1.2533 * 0.6745
-        for c in counts:
+        for x in xs:
             n += 1
-            if len(counts) >= 6 and spread > 0:
-                z = 0.6745 * (c - med) / spread
+            if len(xs) >= 6 and spread > 0:
+                z = 0.6745 * (x - med) / spread
                 if abs(z) > 3.5:
                     want.add((n, "high" if z > 0 else "low"))
     assert got == want and {d for _, d in got} == {"high", "low"}
