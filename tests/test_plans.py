@@ -57,3 +57,12 @@ def test_join_filters_reach_the_scans(spark, data):
     pushed = [line for line in text.splitlines() if "PushedFilters" in line]
     assert any("IsNotNull(source_file)" in line and "IsNotNull(loaded_at)" in line for line in pushed)
     assert any("IsNotNull(agency)" in line and "IsNotNull(make_model)" in line for line in pushed)
+
+
+def test_each_model_year_sits_in_one_partition(spark, data):
+    from pyspark.sql import functions as F
+
+    placed = jobs.repartition_by_model_year(spark, data).withColumn("_p", F.spark_partition_id())
+    spread = placed.groupBy("model_year").agg(F.countDistinct("_p").alias("n")).collect()
+    assert spread and all(r.n == 1 for r in spread)
+    assert placed.count() == jobs.enriched_facts(spark, data).count()
