@@ -8,7 +8,8 @@ There is no equality key, so the join strategy decides the cost:
 * ``ngram``: for lookups too large to copy.  The distinct texts are exploded
   into their distinct substrings of length 1..n; a pattern shorter than n is
   joined on equality with a substring of its own length, a longer one on its
-  first n characters and then verified with ``contains``.  This is an
+  rarest n-character substring, and every candidate is verified with
+  ``contains``.  This is an
   equi-join, so both sides are hash-partitioned and nothing is broadcast; it
   is exact for every non-empty pattern.  Matches are found per distinct text
   and joined back to the rows, so a text repeated on millions of rows is
@@ -72,17 +73,47 @@ def _substrings(text: Column, n: int) -> Column:
     return F.array_distinct(F.flatten(per_len))
 
 
+def _windows(text: Column, n: int) -> Column:
+    """Distinct substrings of exactly ``n`` characters of ``text`` (length at least n)."""
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(text) - n + 1),
+                                        lambda i: F.substring(text, i, n)))
+
+
 def text_pattern_pairs(texts: DataFrame, text: str, lookup: DataFrame, pattern: str,
-                       n: int = DEFAULT_GRAM) -> DataFrame:
+                       n: int = DEFAULT_GRAM, key: str = "rarest") -> DataFrame:
     """Pairs of a distinct text and a lookup row whose pattern it contains (n-gram join).
 
     ``texts`` has one column, ``text``.  Lookup rows with a NULL or empty
     pattern are ignored.  The result has ``text`` followed by the lookup columns.
+
+    A pattern shorter than n is its own key.  A longer one is keyed by one of
+    its n-character substrings: every occurrence of the pattern contains all
+    of them, so any one gives an exact candidate set once ``contains``
+    verifies.  With ``key="rarest"`` each distinct pattern takes the
+    substring found in the fewest texts (counted in one aggregation over the
+    exploded texts), which keeps patterns with a common prefix from piling
+    onto one join key; ``key="prefix"`` takes the first n characters.
     """
     grams = (texts.filter(F.length(text) > 0)
              .select(F.col(text), F.explode(_substrings(F.col(text), n)).alias("_gram")))
-    keyed = (lookup.filter(F.length(pattern) > 0)
-             .withColumn("_gram", F.substring(F.col(pattern), 1, n)))
+    usable = lookup.filter(F.length(pattern) > 0)
+    if key == "prefix":
+        keyed = usable.withColumn("_gram", F.substring(F.col(pattern), 1, n))
+    elif key == "rarest":
+        freq = grams.filter(F.length("_gram") == n).groupBy("_gram").agg(
+            F.count(F.lit(1)).alias("_texts"))
+        long_patterns = (usable.filter(F.length(pattern) >= n).select(F.col(pattern).alias("_p"))
+                         .distinct())
+        candidates = (long_patterns.select("_p", F.explode(_windows(F.col("_p"), n)).alias("_gram"))
+                      .join(freq, "_gram", "left")
+                      .withColumn("_texts", F.coalesce(F.col("_texts"), F.lit(0))))
+        chosen = candidates.groupBy("_p").agg(
+            F.min_by("_gram", F.struct("_texts", "_gram")).alias("_key"))
+        keyed = (usable.join(chosen, usable[pattern] == chosen["_p"], "left")
+                 .withColumn("_gram", F.coalesce(F.col("_key"), F.col(pattern)))
+                 .drop("_p", "_key"))
+    else:
+        raise ValueError(f"unknown n-gram key: {key}")
     return (grams.join(keyed, "_gram")
             .filter(F.col(text).contains(F.col(pattern)))
             .select(text, *lookup.columns))

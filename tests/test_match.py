@@ -86,3 +86,19 @@ def test_clashing_column_names_are_refused(spark):
     facts = spark.createDataFrame([(1, "a")], "id int, text string")
     with pytest.raises(ValueError):
         contains_join(facts, facts.select(F.col("text")), "text", "text")
+
+
+@pytest.mark.parametrize("key", ["rarest", "prefix"])
+def test_ngram_keys_equal_brute_force_with_shared_prefixes(spark, key):
+    from tablefuse.operators.match import text_pattern_pairs
+
+    rnd = random.Random(11)
+    texts = [(i, "Mia" + "".join(rnd.choice("abcdé ") for _ in range(rnd.randint(0, 12))))
+             for i in range(200)]
+    pats = [(j, "Mia" + "".join(rnd.choice("abcdé") for _ in range(rnd.randint(0, 4))))
+            for j in range(60)] + [(60, "ab"), (61, "a"), (62, "zzzz"), (63, "Mia")]
+    tdf = spark.createDataFrame([(t,) for _, t in texts], "text string").distinct()
+    ldf = spark.createDataFrame(pats, "pid int, pattern string")
+    got = sorted((r.text, r.pid) for r in text_pattern_pairs(tdf, "text", ldf, "pattern", 4, key).collect())
+    want = sorted({(t, j) for _, t in texts for j, p in pats if p in t})
+    assert got == want
