@@ -188,3 +188,20 @@ def test_nightly_job_rerun_gives_the_same_outputs(spark, data_root, tmp):
     assert len(csv) == 1
     problems = {r.problem for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()}
     assert problems <= {"bad_count", "bad_year"} and problems
+
+
+def test_incremental_load_survives_a_stop_while_writing_rows(spark, data_root, tmp, monkeypatch):
+    lines = Tables(spark, os.path.join(data_root, "sf0.001")).report_lines
+    expected = sorted(map(tuple, ingest_lines(lines)[0].collect()), key=repr)
+    store = os.path.join(tmp, "store")
+    real = storage.write_partitioned
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")  # made-up stop before the rows are stored
+
+    monkeypatch.setattr(storage, "write_partitioned", stop)
+    with pytest.raises(RuntimeError):
+        storage.load_new_files(lines, store)
+    monkeypatch.setattr(storage, "write_partitioned", real)
+    got = storage.load_new_files(lines, store)
+    assert sorted(map(tuple, got.collect()), key=repr) == expected
