@@ -45,18 +45,22 @@ def _corrected_rows(t: Tables) -> DataFrame:
 
 
 def clean_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every non-empty report row with its count and model year parsed to integers; raw texts kept."""
     return quality.clean_counts(_t(spark, data_dir).theft_reports)
 
 
 def lenient_numeric_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report row with the count read as an implicit string-to-double cast reads it."""
     return quality.lenient_numeric_cast(_t(spark, data_dir).theft_reports)
 
 
 def reference_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report rows reduced to model, year, count and state under the legacy column names."""
     return quality.reference_projection(_t(spark, data_dir).theft_reports)
 
 
 def current_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current copy of each report line: latest delivery per file, copies and empty lines dropped."""
     return _current(_t(spark, data_dir)).select(
         "source_file", "line_no", "agency", "report_month", "loaded_at", "state", "rank",
         "make_model", "model_year", "thefts")
@@ -74,49 +78,59 @@ def contains_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current, parsed report rows paired with each brand whose name their vehicle text contains."""
     return _enriched(_t(spark, data_dir))
 
 
 def corrected_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched rows with the winning correction per key overlaid on the count."""
     return _corrected(_t(spark, data_dir))
 
 
 def unmatched_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current report rows that no brand matches, which the enriched table loses."""
     t = _t(spark, data_dir)
     return facts.unmatched_facts(t.theft_reports, t.brand_origins)
 
 
 def corrections_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rows left-joined to every correction of their key (repeats multiply)."""
     t = _t(spark, data_dir)
     return corrections.corrections_left_join(t.theft_reports, t.theft_updates)
 
 
 def latest_correction_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correction in force per key: latest submission, ties to the larger id."""
     return corrections.latest_correction_per_key(_t(spark, data_dir).theft_updates)
 
 
 def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rows with corrected counts and a flag telling whether a correction applied."""
     t = _t(spark, data_dir)
     return corrections.apply_updates_to_reports(t.theft_reports, t.theft_updates)
 
 
 def corrected_facts_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections applied as the legacy job applies them: raw-text keys, repeats multiply."""
     t = _t(spark, data_dir)
     return corrections.corrected_facts_compat(t.theft_reports, t.brand_origins, t.theft_updates)
 
 
 def update_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One status per correction: no_target, null_value, superseded, changed or unchanged."""
     t = _t(spark, data_dir)
     return corrections.update_audit(t.theft_reports, t.brand_origins, t.theft_updates)
 
 
 def correction_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections that could not be applied, counted per agency and status."""
     t = _t(spark, data_dir)
     audit = corrections.update_audit(t.theft_reports, t.brand_origins, t.theft_updates)
     return corrections.correction_backlog(audit, t.theft_updates)
 
 
 def rank_within_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current line's dense rank by corrected count within its file, beside the supplied rank."""
     t = _t(spark, data_dir)
     rows = facts.corrected_reports(_current(t), t.theft_updates)
     ranked = rank_within(rows.withColumn("old_rank", parse_int("rank")), ["source_file"],
@@ -131,6 +145,7 @@ def rank_within_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_sum_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected thefts and matched pairs per country of origin."""
     return reports.group_sum_by_origin(_corrected(_t(spark, data_dir)))
 
 
@@ -140,38 +155,46 @@ def origin_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_k_groups(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` origins with the largest uncorrected, fully parsed totals, with positions."""
     return reports.top_k_groups(_enriched(_t(spark, data_dir)), k)
 
 
 def sort_origins_desc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every origin numbered by corrected total, largest first, ties by origin."""
     return reports.sort_origins_desc(_corrected(_t(spark, data_dir)))
 
 
 def share_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each origin's percentage of all matched, corrected thefts."""
     return reports.share_by_origin(_corrected(_t(spark, data_dir)))
 
 
 def share_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's percentage of all matched, corrected thefts."""
     return reports.share_by_brand(_corrected(_t(spark, data_dir)))
 
 
 def origin_report_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every origin's total as the legacy job computed it: raw rows, lenient cast, no corrections."""
     t = _t(spark, data_dir)
     return reports.origin_report_compat(t.theft_reports, t.brand_origins)
 
 
 def compat_vs_default_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy and corrected origin totals side by side with their positions."""
     t = _t(spark, data_dir)
     compat = reports.origin_report_compat(t.theft_reports, t.brand_origins)
     return reports.compat_vs_default_report(compat, reports.origin_totals(_corrected(t)))
 
 
 def correction_impact_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin, totals before and after corrections and the number of changed pairs."""
     return reports.correction_impact_by_origin(
         _corrected(_t(spark, data_dir), keep_original="_original"), "_original")
 
 
 def enriched_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the raw, current, enriched and unmatched tables in one row."""
     t = _t(spark, data_dir)
     return quality.enriched_row_count(t.theft_reports, _current(t), _enriched(t),
                                       facts.unmatched_facts(t.theft_reports, t.brand_origins))
@@ -194,34 +217,42 @@ def repartition_by_model_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def thefts_by_state_and_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected thefts per (state, origin) with the origin's share of the state."""
     return reports.thefts_by_state_and_origin(_corrected(_t(spark, data_dir)))
 
 
 def top_origins_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three origins with the most corrected thefts in each state."""
     return reports.top_origins_per_state(_corrected(_t(spark, data_dir)))
 
 
 def monthly_origin_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected thefts and reporting agencies per report month and origin."""
     return reports.monthly_origin_totals(_corrected(_t(spark, data_dir)))
 
 
 def origin_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each origin's percentage of the month's matched, corrected thefts."""
     return reports.origin_share_by_month(_corrected(_t(spark, data_dir)))
 
 
 def vehicle_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected thefts by vehicle age at report time, per origin."""
     return reports.vehicle_age_profile(_corrected(_t(spark, data_dir)))
 
 
 def origin_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each origin's yearly rank by corrected thefts and its change from the year before."""
     return reports.origin_rank_by_year(_corrected(_t(spark, data_dir)))
 
 
 def approx_distinct_models_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct vehicle texts per origin (HyperLogLog++)."""
     return reports.approx_distinct_models_by_origin(_enriched(_t(spark, data_dir)))
 
 
 def sampled_origin_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origin shares estimated from a repeatable hash sample of report lines, with standard errors."""
     t = _t(spark, data_dir)
     return reports.sampled_origin_shares(_enriched(t))
 
@@ -230,42 +261,51 @@ def sampled_origin_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_models_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most stolen normalised models per state by corrected counts (ties kept)."""
     return models.top_models_per_state(_corrected_rows(_t(spark, data_dir)))
 
 
 def model_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per normalised model, corrected thefts per report year and the change from the year before."""
     return models.model_year_over_year(_corrected_rows(_t(spark, data_dir)))
 
 
 def approx_top_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty normalised models with the largest totals over all current lines."""
     return models.approx_top_models(_current(_t(spark, data_dir)))
 
 
 def approx_count_quantiles_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of per-line counts per state."""
     return models.approx_count_quantiles_by_state(_current(_t(spark, data_dir)))
 
 
 def multi_brand_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rows whose vehicle text matches two or more brand rows."""
     t = _t(spark, data_dir)
     return models.multi_brand_matches(_current(t), t.brand_origins)
 
 
 def unmatched_brand_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched rows grouped by their first word, the likely missing brand."""
     t = _t(spark, data_dir)
     return models.unmatched_brand_candidates(facts.unmatched_facts(t.theft_reports, t.brand_origins))
 
 
 def contains_join_large_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rows paired with every model-family pattern they contain, without broadcasting."""
     t = _t(spark, data_dir)
     return models.contains_join_large_lookup(_current(t), t.model_patterns)
 
 
 def brand_pattern_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows where the brand lookup and the model-family lookup name different brands."""
     t = _t(spark, data_dir)
     return models.brand_pattern_disagreement(_current(t), t.brand_origins, t.model_patterns)
 
 
 def model_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of one model grouped by equal normal forms or shared patterns, to closure."""
     t = _t(spark, data_dir)
     return models.model_variant_clusters(_current(t), t.model_patterns)
 
@@ -274,38 +314,47 @@ def model_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every problem found in current report rows, one row per line and problem."""
     return quality.validate_report_rows(_current(_t(spark, data_dir)))
 
 
 def late_delivery_report(spark: SparkSession, data_dir: str, days: int = 60) -> DataFrame:
+    """Deliveries that arrived more than ``days`` days after the end of their report month."""
     return quality.late_delivery_report(_t(spark, data_dir).theft_reports, days)
 
 
 def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that changed between a file's latest delivery and the one before it."""
     return quality.redelivery_changes(_t(spark, data_dir).theft_reports)
 
 
 def report_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per delivery with its size, empty lines, unparsable counts and total."""
     return quality.report_file_summary(_t(spark, data_dir).theft_reports)
 
 
 def rank_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose supplied rank is not the dense rank of their count in the file."""
     return quality.rank_consistency_check(_current(_t(spark, data_dir)))
 
 
 def state_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw state spelling with its row count and the number of spellings of its key."""
     return quality.state_spelling_variants(_t(spark, data_dir).theft_reports)
 
 
 def agency_reporting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agencies, files and lines per state and report month."""
     return quality.agency_reporting_coverage(_current(_t(spark, data_dir)))
 
 
 def brand_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Problems in the brand lookup: repeats, conflicts, blanks, padding, brands inside brands."""
     return quality.brand_lookup_check(_t(spark, data_dir).brand_origins)
 
 
 def pattern_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Problems in the model-family lookup: repeats, conflicts, blanks, padding, short patterns."""
     return quality.pattern_lookup_check(_t(spark, data_dir).model_patterns)
 
 
@@ -313,13 +362,16 @@ def pattern_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def theft_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's thefts per origin from the monthly corrected series, with a backtest."""
     return insights.theft_count_forecast(reports.monthly_origin_totals(_corrected(_t(spark, data_dir))))
 
 
 def count_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose count is implausible against the same agency and model's history."""
     return insights.count_anomaly_flags(_current(_t(spark, data_dir)))
 
 
 def origin_guess_for_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested origins for unmatched rows, learned from matched rows."""
     t = _t(spark, data_dir)
     return insights.origin_guess(_enriched(t), facts.unmatched_facts(t.theft_reports, t.brand_origins))
