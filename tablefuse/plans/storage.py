@@ -73,6 +73,7 @@ def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def partitioned_fact_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the corrected facts partitioned by report month and return them as read back."""
     t = Tables(spark, data_dir)
     corrected = facts.corrected_facts(t.theft_reports, t.brand_origins, t.theft_updates)
     return write_fact_table(corrected, out_dir or work_dir(spark, "partitioned_fact_write", fresh=True))
@@ -233,6 +234,7 @@ def run_theft_report_etl(reports_df: DataFrame, brands: DataFrame, updates: Data
 
 
 def theft_report_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the nightly job into ``out_dir`` (a fresh folder if not given); returns the stored facts."""
     t = Tables(spark, data_dir)
     return run_theft_report_etl(t.theft_reports, t.brand_origins, t.theft_updates,
                                 out_dir or work_dir(spark, "theft_report_etl", fresh=True))
