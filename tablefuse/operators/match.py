@@ -31,6 +31,8 @@ DEFAULT_MAX_BROADCAST_ROWS = 10_000
 # About 1 MB of lookup text: copied to every task and tested against every row.
 DEFAULT_MAX_BROADCAST_CHARS = 1_000_000
 DEFAULT_GRAM = 4
+# Lookups with more patterns than this key each pattern by its rarest substring.
+RAREST_KEY_FROM = 100_000
 
 
 def lookup_fits_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
@@ -80,7 +82,7 @@ def _windows(text: Column, n: int) -> Column:
 
 
 def text_pattern_pairs(texts: DataFrame, text: str, lookup: DataFrame, pattern: str,
-                       n: int = DEFAULT_GRAM, key: str = "rarest") -> DataFrame:
+                       n: int = DEFAULT_GRAM, key: str = "auto") -> DataFrame:
     """Pairs of a distinct text and a lookup row whose pattern it contains (n-gram join).
 
     ``texts`` has one column, ``text``.  Lookup rows with a NULL or empty
@@ -92,11 +94,16 @@ def text_pattern_pairs(texts: DataFrame, text: str, lookup: DataFrame, pattern:
     verifies.  With ``key="rarest"`` each distinct pattern takes the
     substring found in the fewest texts (counted in one aggregation over the
     exploded texts), which keeps patterns with a common prefix from piling
-    onto one join key; ``key="prefix"`` takes the first n characters.
+    onto one join key; ``key="prefix"`` takes the first n characters, and
+    ``key="auto"`` uses the rarest substring only for lookups of more than
+    RAREST_KEY_FROM patterns (counted on a bounded ``limit``), where the
+    extra aggregation pays for itself.
     """
     grams = (texts.filter(F.length(text) > 0)
              .select(F.col(text), F.explode(_substrings(F.col(text), n)).alias("_gram")))
     usable = lookup.filter(F.length(pattern) > 0)
+    if key == "auto":
+        key = "rarest" if usable.limit(RAREST_KEY_FROM + 1).count() > RAREST_KEY_FROM else "prefix"
     if key == "prefix":
         keyed = usable.withColumn("_gram", F.substring(F.col(pattern), 1, n))
     elif key == "rarest":
