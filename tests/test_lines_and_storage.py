@@ -205,3 +205,14 @@ def test_incremental_load_survives_a_stop_while_writing_rows(spark, data_root, t
     monkeypatch.setattr(storage, "write_partitioned", real)
     got = storage.load_new_files(lines, store)
     assert sorted(map(tuple, got.collect()), key=repr) == expected
+
+
+def test_csv_export_writes_null_origin_as_an_empty_field(spark, tmp):
+    report = spark.createDataFrame([("Eastland", 1605), (None, 795), ("", 5)],
+                                   "origin string, total_thefts long")
+    path = os.path.join(tmp, "report")
+    back = storage.export_report_csv(report, path).collect()
+    part = [f for f in os.listdir(path) if f.startswith("part-")][0]
+    with open(os.path.join(path, part)) as fh:
+        assert fh.read().splitlines()[:3] == ["origin,total_thefts", "Eastland,1605", ",795"]
+    assert [(r.origin, r.total_thefts) for r in back][:2] == [("Eastland", 1605), (None, 795)]
