@@ -5,6 +5,8 @@ from tablefuse.functions import (lenient_double, model_key, parse_count, parse_y
 
 NBSP = "\u00a0"
 
+# The field values below are made up for the tests, in the shapes export files use.
+
 
 def _one(spark, expr, values, schema="v string"):
     df = spark.createDataFrame([(v,) for v in values], schema)
