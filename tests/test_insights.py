@@ -120,3 +120,34 @@ def test_sampled_shares_full_sample_is_exact_and_sample_is_close(spark, data_roo
     assert all(r.share_se_pct == 0 for r in full.values())
     part = reports.sampled_origin_shares(enriched, fraction=0.2).collect()
     assert all(abs(r.share_pct - exact[r.origin]) <= 4 * r.share_se_pct + 1e-9 for r in part)
+
+
+def test_approximate_queries_stay_within_their_error_budgets(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tablefuse.functions import parse_count, state_key
+    from tablefuse.plans import facts, models, reports
+    from tablefuse.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(data_root, "sf0.01"))
+    enriched = facts.enriched_facts(t.theft_reports, t.brand_origins)
+    exact = {r.origin: r.n for r in enriched.groupBy(F.col("country_of_origin").alias("origin"))
+             .agg(F.countDistinct("make_model").alias("n")).collect()}
+    approx = {r.origin: r.approx_models for r in reports.approx_distinct_models_by_origin(enriched).collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[o] - exact[o]) <= 0.05 * exact[o] for o in exact)
+
+    current = facts.current_reports(t.theft_reports)
+    counts = {}
+    for r in current.select(state_key("state", empty_as_null=False).alias("k"),
+                            parse_count("thefts").alias("c")).collect():
+        if r.c is not None:
+            counts.setdefault(r.k, []).append(r.c)
+    for r in models.approx_count_quantiles_by_state(current).collect():
+        values = sorted(counts[r.state_key])
+        assert r.n == len(values)
+        for q, v in [(0.5, r.p50), (0.9, r.p90), (0.99, r.p99)]:
+            lo, hi = values.index(v) + 1, len(values) - values[::-1].index(v)
+            assert min(abs(rank - q * r.n) for rank in (lo, hi)) <= 0.01 * r.n or lo <= q * r.n <= hi
