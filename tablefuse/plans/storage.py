@@ -124,15 +124,18 @@ def _received_day(col: str = "received_at"):
     return F.floor(F.unix_micros(F.col(col)) / MICROS_PER_DAY).cast("int")
 
 
-def load_new_files(lines: DataFrame, store: str, run_id: str | None = None) -> DataFrame:
+def load_new_files(lines: DataFrame, store: str, run_id: str | None = None,
+                   buckets: int = 32) -> DataFrame:
     """Load export files of ``lines`` that the store has not loaded yet; return the store.
 
     Restartable at any point:
 
     1. The files not in the ledger are snapshotted into a run manifest.
-    2. Every arrival day touched by the manifest is rebuilt from all its
-       files (earlier ones from the ledger plus the new ones) and written
-       with dynamic partition overwrite, so only those days are replaced.
+    2. The store is partitioned by arrival day and a hash bucket of the file
+       name.  Every (day, bucket) touched by the manifest is rebuilt from all
+       its files (earlier ones from the ledger plus the new ones) and written
+       with dynamic partition overwrite, so only those partitions are
+       replaced and a late file re-parses a bucket, not a whole day.
     3. The manifest is appended to the ledger.
 
     A stop before step 3 leaves the files pending, and the next run rebuilds
@@ -144,10 +147,11 @@ def load_new_files(lines: DataFrame, store: str, run_id: str | None = None) -> D
     run_id = run_id or uuid.uuid4().hex
     rows_dir, bad_dir = os.path.join(store, "rows"), os.path.join(store, "quarantine")
     ledger_dir, manifest_dir = os.path.join(store, "ledger"), os.path.join(store, "manifests", run_id)
-    ledger_schema = "source_file string, received_at timestamp, received_day int"
+    ledger_schema = "source_file string, received_at timestamp, received_day int, bucket int"
+    bucket = F.pmod(F.hash("source_file"), F.lit(buckets)).cast("int")
 
     files = (lines.groupBy("source_file").agg(F.max("received_at").alias("received_at"))
-             .withColumn("received_day", _received_day()))
+             .withColumn("received_day", _received_day()).withColumn("bucket", bucket))
     ledger = _read_or_empty(spark, ledger_dir, ledger_schema)
     pending = files.join(ledger.select("source_file"), "source_file", "left_anti")
     if pending.limit(1).count() == 0:
@@ -155,13 +159,16 @@ def load_new_files(lines: DataFrame, store: str, run_id: str | None = None) -> D
     pending.write.mode("overwrite").parquet(manifest_dir)
     manifest = spark.read.schema(ledger_schema).parquet(manifest_dir)
 
-    days = manifest.select("received_day").distinct()
-    day_files = (manifest.unionByName(ledger).join(days, "received_day", "left_semi")
+    touched = manifest.select("received_day", "bucket").distinct()
+    day_files = (manifest.unionByName(ledger).join(touched, ["received_day", "bucket"], "left_semi")
                  .select("source_file").distinct())
     batch = lines.join(day_files, "source_file", "left_semi")
     rows, bad = ingest_lines(batch)
-    write_partitioned(rows.withColumn("received_day", _received_day()), rows_dir, ["received_day"])
-    write_partitioned(bad.withColumn("received_day", _received_day()), bad_dir, ["received_day"])
+    parts = ["received_day", "bucket"]
+    write_partitioned(rows.withColumn("received_day", _received_day()).withColumn("bucket", bucket),
+                      rows_dir, parts)
+    write_partitioned(bad.withColumn("received_day", _received_day()).withColumn("bucket", bucket),
+                      bad_dir, parts)
     manifest.write.mode("append").parquet(ledger_dir)
     return read_line_store(spark, store)
 
@@ -174,7 +181,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 LINE_STORE_SCHEMA = ("source_file string, line_no int, received_at timestamp, state string, "
                      "rank string, make_model string, model_year string, thefts string, "
-                     "received_day int")
+                     "received_day int, bucket int")
 
 
 def read_line_store(spark: SparkSession, store: str) -> DataFrame:
