@@ -102,3 +102,13 @@ def test_ngram_keys_equal_brute_force_with_shared_prefixes(spark, key):
     got = sorted((r.text, r.pid) for r in text_pattern_pairs(tdf, "text", ldf, "pattern", 4, key).collect())
     want = sorted({(t, j) for _, t in texts for j, p in pats if p in t})
     assert got == want
+
+
+def test_broadcast_check_bounds_rows_and_text(spark):
+    from tablefuse.operators.match import lookup_fits_broadcast
+
+    lookup = spark.createDataFrame([("a" * 50, "x"), ("b" * 50, None), (None, "y")],
+                                   "pattern string, other string")
+    assert lookup_fits_broadcast(lookup, max_rows=3, max_chars=102)
+    assert not lookup_fits_broadcast(lookup, max_rows=2, max_chars=10_000)
+    assert not lookup_fits_broadcast(lookup, max_rows=10, max_chars=101)
