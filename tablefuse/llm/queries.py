@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefuse.llm import simhash_dedup
+from tablefuse.llm import simhash_dedup, vector_dedup
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,3 +20,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-copy component of every document (3-word shingles, 2 bits)."""
     found = simhash_dedup.simhash_components(_table(spark, data_dir, "documents"), shingle=3, max_bits=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of all embeddings with a cosine of 0.9 or more."""
+    return vector_dedup.vector_components(_table(spark, data_dir, "embeddings"), least_cosine=0.9)
