@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefuse.llm import simhash_dedup, vector_dedup
+from tablefuse.llm import mixing, simhash_dedup, vector_dedup
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,3 +25,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of all embeddings with a cosine of 0.9 or more."""
     return vector_dedup.vector_components(_table(spark, data_dir, "embeddings"), least_cosine=0.9)
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of all sources at weights 3, 1, 2."""
+    drawn = mixing.draw(_table(spark, data_dir, "documents"), ["doc_id"], mixing.Mix(weights=(3, 1, 2), share=1.5, most=2))
+    taken = F.aggregate("pieces", F.lit(0).cast("bigint"), lambda n, piece: n + piece["words"])
+    return drawn.select("doc.doc_id", "size", "source_size", "target", taken.alias("taken"))
