@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefuse.llm import mixing, simhash_dedup, vector_dedup
+from tablefuse.llm import mixing, simhash_dedup, url_templates, vector_dedup
+
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,3 +34,8 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     drawn = mixing.draw(_table(spark, data_dir, "documents"), ["doc_id"], mixing.Mix(weights=(3, 1, 2), share=1.5, most=2))
     taken = F.aggregate("pieces", F.lit(0).cast("bigint"), lambda n, piece: n + piece["words"])
     return drawn.select("doc.doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on the URL of every page: of the longest rule, else of the page's learned path template."""
+    return url_templates.judged(_table(spark, data_dir, "pages"), URL_RULES)
