@@ -101,6 +101,8 @@ def draw(docs: DataFrame, keep: list[str], mix: Mix = Mix(), id_col: str = "doc_
     ensure_checkpoint_dir(spark)
     sized = docs.select(F.struct(*keep).alias("doc"), F.col(source_col).alias("source"), count_words(F.col(text_col)).alias("size"),
                         F.xxhash64(F.lit(mix.seed), F.col(id_col), F.col(text_col)).alias("place"))
+    if text_col not in keep:  # then the rows are small, and the texts need not be read again
+        sized = sized.checkpoint()
     bits = max(1, (docs.count() >> 10).bit_length())  # about a thousand rows of a source for each stretch of its line
     sized = sized.withColumn("stretch", F.shiftrightunsigned("place", 64 - bits))
     sums = sized.groupBy("source", "stretch").agg(F.sum("size").alias("words")).checkpoint()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefuse.llm import mixing, simhash_dedup, url_templates, vector_dedup
+from tablefuse.llm import decontaminate, licenses, mixing, simhash_dedup, url_templates, vector_dedup
 
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
@@ -39,3 +39,17 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on the URL of every page: of the longest rule, else of the page's learned path template."""
     return url_templates.judged(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that each document holds, at a 5-word shingle similarity of 0.8 or more."""
+    return decontaminate.passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), shingle=5, least_similarity=0.8)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    found = licenses.scanned(_table(spark, data_dir, "documents"))
+    exact = F.filter("spans", lambda s: s["exact"])
+    starts = F.transform(exact, lambda s: s["first_word"])
+    return found.select("doc_id", "n_words", F.size(exact).cast("bigint").alias("n_base"), F.array_min(starts).alias("first_word"),
+                        F.array_max(starts).alias("last_word"), F.col("exact_labels").alias("base_labels"), "labels", "score")

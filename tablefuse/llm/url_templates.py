@@ -124,7 +124,8 @@ def judged(pages: DataFrame, rules: dict[str, str], settings: TreeSettings = Tre
              .withColumn("bad", F.when(F.col("said") == "block", F.col("pages")).otherwise(0)))
     placed = templates(paths, settings).checkpoint()
     purity = (F.sum("bad") + settings.prior_bad) / (F.sum("labelled") + settings.prior_pages)
-    purities = placed.groupBy("host", "template").agg(purity.alias("purity"))
+    # stored, so that the join below deals out its rows anew and can split those of a large template
+    purities = placed.groupBy("host", "template").agg(purity.alias("purity")).checkpoint()
     decided = placed.join(purities, ["host", "template"]).select(
         "host", "path", "rule", "template", "purity",
         F.coalesce("said", F.when(F.col("purity") >= settings.reject_at, "block").otherwise("allow")).alias("verdict"))

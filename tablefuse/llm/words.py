@@ -11,16 +11,9 @@ SPACES = r"[\x20\x09-\x0D]+"
 
 def split_words(text: Column) -> Column:
     """The words of a text, in order; an empty array for null and wordless texts."""
-    trimmed = F.regexp_replace(F.coalesce(text, F.lit("")), rf"\A{SPACES}|{SPACES}\z", "")
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACES))
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
 def count_words(text: Column) -> Column:
-    """Number of words, 0 for null.
-
-    A word starts at each character after white space, so these places are
-    counted: white space is mapped to one character, and runs of it to one place.
-    """
-    spaced = F.concat(F.lit(" "), F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\x0c\r", "     "), F.lit(" "))
-    single = F.regexp_replace(spaced, "  +", " ")
-    return (F.length(single) - F.length(F.replace(single, F.lit(" "), F.lit(""))) - 1).cast("bigint")
+    """Number of words, 0 for null."""
+    return F.size(split_words(text)).cast("bigint")
