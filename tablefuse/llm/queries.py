@@ -6,10 +6,10 @@ the production parameters and derive digest columns from the operators' output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefuse.llm import decontaminate, licenses, mixing, simhash_dedup, url_templates, vector_dedup
+from tablefuse.llm import decontaminate, licenses, mixing, secret_scan, simhash_dedup, toxicity, url_templates, vector_dedup
 
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
@@ -18,6 +18,15 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out(doc_id: Column) -> Column:
+    """Marks the third of the documents whose labels no model may learn from."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table(spark, data_dir, "labels").filter(~held_out(F.col("doc_id")))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-copy component of every document (3-word shingles, 2 bits)."""
     found = simhash_dedup.simhash_components(_table(spark, data_dir, "documents"), shingle=3, max_bits=2)
@@ -53,3 +62,24 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     starts = F.transform(exact, lambda s: s["first_word"])
     return found.select("doc_id", "n_words", F.size(exact).cast("bigint").alias("n_base"), F.array_min(starts).alias("first_word"),
                         F.array_max(starts).alias("last_word"), F.col("exact_labels").alias("base_labels"), "labels", "score")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document."""
+    docs = _table(spark, data_dir, "documents")
+    model = toxicity.trained(docs, training_labels(spark, data_dir))
+    return toxicity.scored(docs, model, ["doc_id"]).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds credentials: those that patterns find, and all with those that fit a learned format."""
+    docs = _table(spark, data_dir, "documents")
+    found = secret_scan.found_secrets(docs, secret_scan.learned_formats(docs))
+    by_pattern = F.filter("spans", lambda s: s["kind"] != "format")
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *(F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in secret_scan.KINDS[:3]),
+                        F.sha2(written(by_pattern), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
