@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefuse.llm import decontaminate, licenses, mixing, secret_scan, simhash_dedup, toxicity, url_templates, vector_dedup
+from tablefuse.llm import decontaminate, licenses, mixing, quality_rules, secret_scan, simhash_dedup, toxicity, url_templates, vector_dedup
 
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
@@ -83,3 +83,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select("doc_id", *(F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in secret_scan.KINDS[:3]),
                         F.sha2(written(by_pattern), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document."""
+    docs = _table(spark, data_dir, "documents")
+    rules = quality_rules.trained(docs, training_labels(spark, data_dir))
+    return quality_rules.scored(docs, rules).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

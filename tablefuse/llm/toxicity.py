@@ -9,7 +9,7 @@ most toxic few.
 
 The tables of words and character sequences come from the same labelled texts
 as the network.  So that it doesn't learn to trust what only fits its own
-texts, each half of them is read with tables of the other half.
+texts, each part of them is read with tables of the other parts.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ TOP_WINDOWS = 4
 GRAMS = (4, 5)
 #: Labelled texts of each class that the model is fitted on, at most.
 SAMPLE_ROWS = 2000
+#: Parts that the labelled texts are dealt into for training.
+FOLDS = 4
 #: A share counts as if this many more texts of the usual share had been seen.
 _PRIOR = 3.0
 _REMEMBERED_WORDS = 300_000
@@ -166,15 +168,22 @@ def fitted(texts: list[bytes], labels: np.ndarray, clean_weight: float = 1.0) ->
     """
     order = np.random.default_rng(1).permutation(len(texts))
     words, labels = [plain_words(texts[i]) for i in order], np.asarray(labels)[order].astype(int)
-    halves = [np.arange(len(words)) % 2 == k for k in (0, 1)]
+    fold = np.arange(len(words)) % FOLDS
     read = []
-    for own, other in (halves, halves[::-1]):
-        tables = Tables.of([words[i] for i in np.flatnonzero(other)], labels[other])
-        read.append((tables, [words[i] for i in np.flatnonzero(own)], labels[own]))
+    for k in range(min(FOLDS, len(words))):
+        own, others = np.flatnonzero(fold == k), np.flatnonzero(fold != k)
+        read.append((Tables.of([words[i] for i in others], labels[others]), [words[i] for i in own], labels[own]))
     examples = [_examples(*x) for x in read]
-    summed = [_summed(net.trained(*examples[1 - k]), _Reader(tables), some) for k, (tables, some, _) in enumerate(read)]
-    network = net.trained(*(np.concatenate(x) for x in zip(*examples, strict=True)))
-    return ToxicityModel(Tables.of(words, labels), network, _calibrated(np.concatenate(summed), np.concatenate([y for *_, y in read]), clean_weight))
+
+    def network(folds: list[int]) -> net.Parameters:
+        return net.trained(*(np.concatenate(x) for x in zip(*(examples[k] for k in folds), strict=True)))
+
+    summed: dict[int, np.ndarray] = {}
+    for half in (0, 1):
+        other = network([k for k in range(len(read)) if k % 2 != half])
+        summed |= {k: _summed(other, _Reader(tables), some) for k, (tables, some, _) in enumerate(read) if k % 2 == half}
+    scale = _calibrated(np.concatenate([summed[k] for k in range(len(read))]), np.concatenate([y for *_, y in read]), clean_weight)
+    return ToxicityModel(Tables.of(words, labels), network(list(range(len(read)))), scale)
 
 
 def _calibrated(x: np.ndarray, labels: np.ndarray, clean_weight: float) -> np.ndarray:
@@ -204,7 +213,7 @@ def trained(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(drawn[0].unionByName(drawn[1])), "id")
     table = rows.select("text", "label", F.xxhash64("id", "text").alias("order")).toArrow().sort_by("order")
     label = table["label"].to_numpy()
-    if len(np.unique(label)) < 2:  # none of a class has a text
+    if len(np.unique(label)) < 2:  # a class has no text
         return None
     stands_for = [max(1, sizes[y] / sample_rows) for y in (0, 1)]
     return fitted([(t or "").encode() for t in table["text"].to_pylist()], label, stands_for[0] / stands_for[1])
