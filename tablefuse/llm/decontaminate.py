@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablefuse.llm.arrow_text import pieces, plain_words, run_starts, word_numbers
+from tablefuse.llm.arrow_text import pieces, plain_words, word_numbers
 from tablefuse.llm.simhash_dedup import majority_bits
 
 #: At similarity 0.8 two fingerprints differ in 10 bits on average, in more than 18 about once in 1000.
@@ -37,6 +37,11 @@ PORTION_ITEMS, PORTION_CHARS = 10_000, 20_000_000
 _GATHERED = 1 << 20
 
 
+def _blocks(prints: np.ndarray) -> list[np.ndarray]:
+    width = 64 // BLOCKS
+    return [(prints >> np.uint64(width * k) & np.uint64((1 << width) - 1)).astype(np.int64) for k in range(BLOCKS)]
+
+
 class _Portion:
     """Part of a benchmark, ready to search texts for its items."""
 
@@ -50,9 +55,14 @@ class _Portion:
         each = [self._shingles(np.array([self.vocabulary[w] for w in words])) for _, words in items]
         self.parts = [np.unique(x, return_counts=True) for x in each]
         self.known = np.unique(np.concatenate(each)) if each else np.zeros(0, np.uint64)
+        self.maybe = np.zeros(1 << 20, bool)  # by the last bits of a hash, to rule out most at once
+        self.maybe[self.known & np.uint64(len(self.maybe) - 1)] = True
         counts = np.array([len(x) for x in each], np.int64)
         self.prints = majority_bits(np.concatenate(each), np.cumsum(counts) - counts, counts) if each else self.known
         self.of_size = {int(n): np.flatnonzero(self.sizes == n) for n in np.unique(self.sizes)}
+        values = np.arange(1 << 64 // BLOCKS)
+        #: For each size and block: which items are near enough in the block, for each value that it can have.
+        self.alike = {n: [np.bitwise_count(values[:, None] ^ own) <= RADIUS // BLOCKS for own in _blocks(self.prints[items])] for n, items in self.of_size.items()}
         self.fewest = min((int(np.ceil(least * self._runs(n))) for n in self.of_size), default=0)
 
     def _runs(self, words: int) -> int:
@@ -60,12 +70,20 @@ class _Portion:
 
     def _mixed(self, numbers: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
         """A hash of the ``size`` words from each start on."""
-        codes, out = self.codes[numbers], np.zeros(len(starts), np.uint64)
+        out = np.zeros(len(starts), np.uint64)
         for i in range(size):
-            out = (out ^ codes[starts + i]) * np.uint64(0x9E3779B97F4A7C15)
+            out = (out ^ self.codes[numbers[starts + i]]) * np.uint64(0x9E3779B97F4A7C15)
             out ^= out >> np.uint64(29)
         return out
 
+    def _is_known(self, hashes: np.ndarray) -> np.ndarray:
+        """Which hashes are of shingles in the benchmark."""
+        out = self.maybe[hashes & np.uint64(len(self.maybe) - 1)]
+        rest = hashes[out]
+        at = np.minimum(np.searchsorted(self.known, rest), len(self.known) - 1)
+        out[out] = self.known[at] == rest if len(self.known) else False
+        return out
+
     def _shingles(self, numbers: np.ndarray) -> np.ndarray:
         """Hashes of a text's shingles; of all its words if they are fewer."""
         size = min(self.shingle, len(numbers))
@@ -75,12 +93,11 @@ class _Portion:
         """(text, item, similarity, first word) of each item found, at its most similar place."""
         numbers, counts = word_numbers(texts, self.vocabulary)
         begins = np.cumsum(counts) - counts
-        starts = run_starts(counts, self.shingle)
-        known = numbers > 0
-        whole = reduce(np.logical_and, (known[starts + i] for i in range(self.shingle)))
-        starts = starts[whole]
-        starts = starts[np.isin(self._mixed(numbers, starts, self.shingle), self.known)]
-        hits = np.bincount(np.searchsorted(begins, starts, side="right") - 1, minlength=len(texts)) if len(starts) else np.zeros(len(texts), int)
+        known, n = numbers > 0, max(0, len(numbers) - self.shingle + 1)
+        starts = np.flatnonzero(reduce(np.logical_and, (known[i:i + n] for i in range(self.shingle))))
+        starts = starts[self._is_known(self._mixed(numbers, starts, self.shingle))]
+        text = np.searchsorted(begins + counts, starts, side="right")
+        hits = np.bincount(text[starts + self.shingle <= (begins + counts)[text]], minlength=len(texts))
         short = (counts > 0) & (counts < self.shingle)
         for t in np.flatnonzero((hits >= max(1, self.fewest)) | short):
             best: dict[int, tuple[float, int]] = {}
@@ -91,34 +108,46 @@ class _Portion:
             yield from ((int(t), item, *found) for item, found in sorted(best.items()))
 
     def _windows(self, numbers: np.ndarray) -> Iterator[tuple[int, float, int]]:
+        """(item, similarity, first word) of all windows of one text that are similar enough to an item."""
         shingles = self._shingles(numbers)
-        seen = np.r_[0, np.cumsum(np.isin(shingles, self.known) & (numbers[:len(shingles)] > 0))]
-        for words, items in self.of_size.items():
+        seen = np.r_[0, np.cumsum(self._is_known(shingles) & (numbers[:len(shingles)] > 0))]
+        waiting: list[tuple[int, np.ndarray, np.ndarray]] = []  # words, first word and shingles of windows
+        gathered = 0
+        for words in self.of_size:
             if min(words, len(numbers)) < min(self.shingle, words):
                 continue
             if words < self.shingle:  # an item shorter than a shingle is one shingle of its own length
                 hashes, size = self._mixed(numbers, np.arange(len(numbers) - words + 1), words), 1
-                at = np.flatnonzero(np.isin(hashes, self.known))
+                at = np.flatnonzero(self._is_known(hashes))
             else:
                 hashes, size = shingles, min(self._runs(words), len(shingles))
                 at = np.flatnonzero(seen[size:] - seen[:-size] >= self.least * self._runs(words))
-            for k in range(0, len(at), max(1, _GATHERED // size)):
-                some = at[k:k + max(1, _GATHERED // size)]
-                windows = hashes[some[:, None] + np.arange(size)]
-                prints = majority_bits(windows.ravel(), size * np.arange(len(some)), np.full(len(some), size))
-                for w, item in zip(*self._near(prints, items), strict=True):
-                    if (similarity := self._similarity(windows[w], item)) >= self.least:
-                        yield int(item), similarity, int(some[w])
-
-    def _near(self, prints: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All (window, item) within the radius: those alike in some block, compared over all bits."""
-        width = 64 // BLOCKS
-        values = np.arange(1 << width, dtype=np.uint64)
-        alike = np.bitwise_count(values[:, None] ^ values) <= RADIUS // BLOCKS
+            step = max(1, _GATHERED // size)
+            for k in range(0, len(at), step):
+                some = at[k:k + step]
+                waiting.append((words, some, hashes[some[:, None] + np.arange(size)]))
+                gathered += some.size * size
+                if gathered >= _GATHERED:
+                    yield from self._matches(waiting)
+                    waiting, gathered = [], 0
+        if waiting:
+            yield from self._matches(waiting)
+
+    def _matches(self, waiting: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[tuple[int, float, int]]:
+        sizes = np.concatenate([np.full(len(w), w.shape[1]) for *_, w in waiting])
+        prints = majority_bits(np.concatenate([w.ravel() for *_, w in waiting]), np.cumsum(sizes) - sizes, sizes)
+        for words, at, windows in waiting:
+            own, prints = prints[:len(at)], prints[len(at):]
+            for w, item in zip(*self._near(own, words), strict=True):
+                if (similarity := self._similarity(windows[w], item)) >= self.least:
+                    yield int(item), similarity, int(at[w])
+
+    def _near(self, prints: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+        """All (window, item of so many words) within the radius: those alike in some block, compared over all bits."""
+        items = self.of_size[words]
         found = np.zeros((len(prints), len(items)), bool)
-        for block in range(BLOCKS):
-            of = lambda x: (x >> np.uint64(width * block) & np.uint64((1 << width) - 1)).astype(np.int64)
-            found |= alike[:, of(self.prints[items])][of(prints)]
+        for block, alike in zip(_blocks(prints), self.alike[words], strict=True):
+            found |= alike[block]
         w, i = np.nonzero(found)
         close = np.bitwise_count(prints[w] ^ self.prints[items[i]]) <= RADIUS
         return w[close], items[i[close]]
