@@ -31,8 +31,6 @@ DEFAULT_MAX_BROADCAST_ROWS = 10_000
 # About 1 MB of lookup text: copied to every task and tested against every row.
 DEFAULT_MAX_BROADCAST_CHARS = 1_000_000
 DEFAULT_GRAM = 4
-# Lookups with more patterns than this key each pattern by its rarest substring.
-RAREST_KEY_FROM = 100_000
 
 
 def lookup_fits_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
@@ -82,45 +80,38 @@ def _windows(text: Column, n: int) -> Column:
 
 
 def text_pattern_pairs(texts: DataFrame, text: str, lookup: DataFrame, pattern: str,
-                       n: int = DEFAULT_GRAM, key: str = "auto") -> DataFrame:
+                       n: int = DEFAULT_GRAM) -> DataFrame:
     """Pairs of a distinct text and a lookup row whose pattern it contains (n-gram join).
 
-    ``texts`` has one column, ``text``.  Lookup rows with a NULL or empty
-    pattern are ignored.  The result has ``text`` followed by the lookup columns.
+    ``texts`` has one column, ``text``.  Lookup rows with a NULL pattern match
+    nothing, and an empty pattern matches every non-NULL text.  The result has
+    ``text`` followed by the lookup columns.
 
     A pattern shorter than n is its own key.  A longer one is keyed by one of
     its n-character substrings: every occurrence of the pattern contains all
     of them, so any one gives an exact candidate set once ``contains``
-    verifies.  With ``key="rarest"`` each distinct pattern takes the
-    substring found in the fewest texts (counted in one aggregation over the
-    exploded texts), which keeps patterns with a common prefix from piling
-    onto one join key; ``key="prefix"`` takes the first n characters, and
-    ``key="auto"`` uses the rarest substring only for lookups of more than
-    RAREST_KEY_FROM patterns (counted on a bounded ``limit``), where the
-    extra aggregation pays for itself.
+    verifies.  Each distinct pattern takes the substring found in the fewest
+    texts (counted in one aggregation over the exploded texts), which keeps
+    patterns with a common prefix from piling onto one join key.
     """
     grams = (texts.filter(F.length(text) > 0)
              .select(F.col(text), F.explode(_substrings(F.col(text), n)).alias("_gram")))
-    usable = lookup.filter(F.length(pattern) > 0)
-    if key == "auto":
-        key = "rarest" if usable.limit(RAREST_KEY_FROM + 1).count() > RAREST_KEY_FROM else "prefix"
-    if key == "prefix":
-        keyed = usable.withColumn("_gram", F.substring(F.col(pattern), 1, n))
-    elif key == "rarest":
-        freq = grams.filter(F.length("_gram") == n).groupBy("_gram").agg(
-            F.count(F.lit(1)).alias("_texts"))
-        long_patterns = (usable.filter(F.length(pattern) >= n).select(F.col(pattern).alias("_p"))
-                         .distinct())
-        candidates = (long_patterns.select("_p", F.explode(_windows(F.col("_p"), n)).alias("_gram"))
-                      .join(freq, "_gram", "left")
-                      .withColumn("_texts", F.coalesce(F.col("_texts"), F.lit(0))))
-        chosen = candidates.groupBy("_p").agg(
-            F.min_by("_gram", F.struct("_texts", "_gram")).alias("_key"))
-        keyed = (usable.join(chosen, usable[pattern] == chosen["_p"], "left")
-                 .withColumn("_gram", F.coalesce(F.col("_key"), F.col(pattern)))
-                 .drop("_p", "_key"))
-    else:
-        raise ValueError(f"unknown n-gram key: {key}")
+    usable = lookup.filter(F.col(pattern).isNotNull())
+    freq = grams.filter(F.length("_gram") == n).groupBy("_gram").agg(
+        F.count(F.lit(1)).alias("_texts"))
+    long_patterns = (usable.filter(F.length(pattern) >= n).select(F.col(pattern).alias("_p"))
+                     .distinct())
+    candidates = (long_patterns.select("_p", F.explode(_windows(F.col("_p"), n)).alias("_gram"))
+                  .join(freq, "_gram", "left")
+                  .withColumn("_texts", F.coalesce(F.col("_texts"), F.lit(0))))
+    chosen = candidates.groupBy("_p").agg(
+        F.min_by("_gram", F.struct("_texts", "_gram")).alias("_key"))
+    keyed = (usable.join(chosen, usable[pattern] == chosen["_p"], "left")
+             .withColumn("_gram", F.coalesce(F.col("_key"), F.col(pattern)))
+             .drop("_p", "_key"))
+    if not usable.filter(F.length(pattern) == 0).isEmpty():
+        # An empty pattern is its own key too; only then does every text need that key.
+        grams = grams.unionByName(texts.filter(F.col(text).isNotNull()).select(text, F.lit("").alias("_gram")))
     return (grams.join(keyed, "_gram")
             .filter(F.col(text).contains(F.col(pattern)))
             .select(text, *lookup.columns))
@@ -135,8 +126,7 @@ def contains_join(facts: DataFrame, lookup: DataFrame, text: str, pattern: str,
     Matching is literal and case-sensitive; NULL texts or patterns match
     nothing.  ``how`` is ``inner`` (one row per matching pair, fact columns
     first), ``left_anti`` (facts without any match) or ``left_semi`` (facts
-    with at least one).  With ``broadcast`` an empty pattern matches every
-    non-NULL text, as ``contains`` defines it; ``ngram`` ignores empty patterns.
+    with at least one).  An empty pattern matches every non-NULL text.
     """
     _check_names(facts, lookup)
     chosen = _resolve(strategy, lookup, max_broadcast_rows)

@@ -88,8 +88,7 @@ def test_clashing_column_names_are_refused(spark):
         contains_join(facts, facts.select(F.col("text")), "text", "text")
 
 
-@pytest.mark.parametrize("key", ["rarest", "prefix"])
-def test_ngram_keys_equal_brute_force_with_shared_prefixes(spark, key):
+def test_ngram_pairs_equal_brute_force_with_shared_prefixes(spark):
     from tablefuse.operators.match import text_pattern_pairs
 
     rnd = random.Random(11)
@@ -99,7 +98,7 @@ def test_ngram_keys_equal_brute_force_with_shared_prefixes(spark, key):
             for j in range(60)] + [(60, "ab"), (61, "a"), (62, "zzzz"), (63, "Mia")]
     tdf = spark.createDataFrame([(t,) for _, t in texts], "text string").distinct()
     ldf = spark.createDataFrame(pats, "pid int, pattern string")
-    got = sorted((r.text, r.pid) for r in text_pattern_pairs(tdf, "text", ldf, "pattern", 4, key).collect())
+    got = sorted((r.text, r.pid) for r in text_pattern_pairs(tdf, "text", ldf, "pattern", 4).collect())
     want = sorted({(t, j) for _, t in texts for j, p in pats if p in t})
     assert got == want
 
@@ -112,3 +111,14 @@ def test_broadcast_check_bounds_rows_and_text(spark):
     assert lookup_fits_broadcast(lookup, max_rows=3, max_chars=102)
     assert not lookup_fits_broadcast(lookup, max_rows=2, max_chars=10_000)
     assert not lookup_fits_broadcast(lookup, max_rows=10, max_chars=101)
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_strategies_agree_on_empty_patterns(spark, how):
+    facts = spark.createDataFrame([(1, "abcde"), (2, ""), (3, None), (4, "zz")], "id int, text string")
+    for patterns in ([("",), ("b",), (None,), ("bcde",), ("",)], [("b",), ("zzz",)]):
+        lookup = spark.createDataFrame(patterns, "pattern string")
+        results = [sorted(map(str, contains_join(facts, lookup, "text", "pattern", how, **options).collect()))
+                   for options in ({"strategy": "broadcast"}, {"strategy": "ngram"}, {"strategy": "distinct"},
+                                   {"max_broadcast_rows": 1})]
+        assert results[0] and all(r == results[0] for r in results)
