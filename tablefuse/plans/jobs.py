@@ -313,11 +313,6 @@ def model_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 # Load monitoring and checks
 
 
-def validate_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every problem found in current report rows, one row per line and problem."""
-    return quality.validate_report_rows(_current(_t(spark, data_dir)))
-
-
 def late_delivery_report(spark: SparkSession, data_dir: str, days: int = 60) -> DataFrame:
     """Deliveries that arrived more than ``days`` days after the end of their report month."""
     return quality.late_delivery_report(_t(spark, data_dir).theft_reports, days)

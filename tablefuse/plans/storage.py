@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,9 +20,7 @@ from tablefuse.sources.export_lines import ingest_lines
 from tablefuse.sources.files import (read_csv, register_external_table, write_partitioned,
                                      write_single_csv)
 from tablefuse.sources.tables import SCHEMAS, Tables
-from tablefuse.sources.workspace import path_exists, work_dir
-
-MICROS_PER_DAY = 86_400_000_000
+from tablefuse.sources.workspace import ensure_checkpoint_dir, path_exists, work_dir
 
 REPORT_CSV_SCHEMA = T.StructType([T.StructField("origin", T.StringType()),
                                   T.StructField("total_thefts", T.LongType())])
@@ -67,6 +65,13 @@ def write_fact_table(corrected: DataFrame, path: str) -> DataFrame:
     return read_fact_table(corrected.sparkSession, path)
 
 
+def replace_fact_table(corrected: DataFrame, path: str) -> DataFrame:
+    """Store a full set of corrected facts; months that it no longer has disappear."""
+    (corrected.select(*FACT_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("report_month").parquet(path))
+    return read_fact_table(corrected.sparkSession, path)
+
+
 def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored fact table with its declared schema, columns in fact order."""
     return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
@@ -120,56 +125,29 @@ def ingest_report_lines(spark: SparkSession, data_dir: str,
     return rows.select(*LINE_ROW_COLUMNS)
 
 
-def _received_day(col: str = "received_at"):
-    return F.floor(F.unix_micros(F.col(col)) / MICROS_PER_DAY).cast("int")
-
-
-def load_new_files(lines: DataFrame, store: str, run_id: str | None = None,
-                   buckets: int = 32) -> DataFrame:
+def load_new_files(lines: DataFrame, store: str, run_id: str | None = None) -> DataFrame:
     """Load export files of ``lines`` that the store has not loaded yet; return the store.
 
-    Restartable at any point:
-
-    1. The files not in the ledger are snapshotted into a run manifest.
-    2. The store is partitioned by arrival day and a hash bucket of the file
-       name.  Every (day, bucket) touched by the manifest is rebuilt from all
-       its files (earlier ones from the ledger plus the new ones) and written
-       with dynamic partition overwrite, so only those partitions are
-       replaced and a late file re-parses a bucket, not a whole day.
-    3. The manifest is appended to the ledger.
-
-    A stop before step 3 leaves the files pending, and the next run rebuilds
-    the same days with the same content, so nothing is lost or duplicated; a
-    file is in the store whole or not at all.  With nothing pending, nothing
-    is written.
+    Each run appends a folder of its own to the store's rows and quarantine,
+    and then one to its ledger, which lists the files loaded.  A run counts
+    only once it is in the ledger: after a stop before that, readers ignore
+    what it wrote, its files are still pending, and the next run loads them.
+    So a file is in the store whole or not at all, earlier files stay when
+    ``lines`` no longer holds them, and nothing is written when nothing is
+    pending.
     """
     spark = lines.sparkSession
-    run_id = run_id or uuid.uuid4().hex
-    rows_dir, bad_dir = os.path.join(store, "rows"), os.path.join(store, "quarantine")
-    ledger_dir, manifest_dir = os.path.join(store, "ledger"), os.path.join(store, "manifests", run_id)
-    ledger_schema = "source_file string, received_at timestamp, received_day int, bucket int"
-    bucket = F.pmod(F.hash("source_file"), F.lit(buckets)).cast("int")
-
-    files = (lines.groupBy("source_file").agg(F.max("received_at").alias("received_at"))
-             .withColumn("received_day", _received_day()).withColumn("bucket", bucket))
-    ledger = _read_or_empty(spark, ledger_dir, ledger_schema)
-    pending = files.join(ledger.select("source_file"), "source_file", "left_anti")
-    if pending.limit(1).count() == 0:
-        return read_line_store(spark, store)
-    pending.write.mode("overwrite").parquet(manifest_dir)
-    manifest = spark.read.schema(ledger_schema).parquet(manifest_dir)
-
-    touched = manifest.select("received_day", "bucket").distinct()
-    day_files = (manifest.unionByName(ledger).join(touched, ["received_day", "bucket"], "left_semi")
-                 .select("source_file").distinct())
-    batch = lines.join(day_files, "source_file", "left_semi")
-    rows, bad = ingest_lines(batch)
-    parts = ["received_day", "bucket"]
-    write_partitioned(rows.withColumn("received_day", _received_day()).withColumn("bucket", bucket),
-                      rows_dir, parts)
-    write_partitioned(bad.withColumn("received_day", _received_day()).withColumn("bucket", bucket),
-                      bad_dir, parts)
-    manifest.write.mode("append").parquet(ledger_dir)
+    ensure_checkpoint_dir(spark)
+    run = f"run_id={run_id or uuid.uuid4().hex}"
+    rows_dir, bad_dir, ledger_dir = (os.path.join(store, name, run) for name in ("rows", "quarantine", "ledger"))
+    loaded = _ledger(spark, store).select("source_file")
+    pending = (lines.groupBy("source_file").agg(F.max("received_at").alias("received_at"))
+               .join(loaded, "source_file", "left_anti")).checkpoint()
+    if not pending.isEmpty():
+        rows, bad = ingest_lines(lines.join(pending.select("source_file"), "source_file", "left_semi"))
+        rows.write.mode("overwrite").parquet(rows_dir)
+        bad.write.mode("overwrite").parquet(bad_dir)
+        pending.write.mode("overwrite").parquet(ledger_dir)
     return read_line_store(spark, store)
 
 
@@ -179,15 +157,19 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _ledger(spark: SparkSession, store: str) -> DataFrame:
+    return _read_or_empty(spark, os.path.join(store, "ledger"),
+                          "source_file string, received_at timestamp, run_id string")
+
+
 LINE_STORE_SCHEMA = ("source_file string, line_no int, received_at timestamp, state string, "
-                     "rank string, make_model string, model_year string, thefts string, "
-                     "received_day int, bucket int")
+                     "rank string, make_model string, model_year string, thefts string, run_id string")
 
 
 def read_line_store(spark: SparkSession, store: str) -> DataFrame:
-    """The rows loaded into ``store`` so far."""
-    path = os.path.join(store, "rows")
-    return _read_or_empty(spark, path, LINE_STORE_SCHEMA).select(*LINE_ROW_COLUMNS)
+    """The rows of all runs that the store's ledger lists."""
+    rows = _read_or_empty(spark, os.path.join(store, "rows"), LINE_STORE_SCHEMA)
+    return rows.join(_ledger(spark, store).select("run_id").distinct(), "run_id", "left_semi").select(*LINE_ROW_COLUMNS)
 
 
 def incremental_report_load(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -200,6 +182,67 @@ def incremental_report_load(spark: SparkSession, data_dir: str, store: str | Non
     return load_new_files(lines, store or work_dir(spark, "incremental_report_load", fresh=True))
 
 
+# From raw exports to the report
+
+
+ORIGIN_RANKING_SCHEMA = T.StructType([
+    T.StructField("position", T.IntegerType()), T.StructField("origin", T.StringType()),
+    T.StructField("total_thefts", T.LongType()), T.StructField("agencies", T.LongType()),
+    T.StructField("months", T.LongType())])
+
+
+def export_report_rows(rows: DataFrame) -> DataFrame:
+    """Parsed export lines in the form of ``theft_reports``.
+
+    The file name ``AGENCY_YYYYMM.csv`` gives agency and report month, and the
+    arrival counts as delivery.  Another form of name gives NULL for both.
+    """
+    name = F.substring_index("source_file", "/", -1)
+    pattern = r"(?s)\A(.+)_([0-9]{4})(0[1-9]|1[0-2])\.csv\z"
+    part = lambda i: F.when(name.rlike(pattern), F.regexp_extract(name, pattern, i))
+    month = F.concat_ws("-", part(2), part(3), F.lit("01")).try_cast("date")
+    return (rows.withColumn("agency", part(1)).withColumn("report_month", month)
+            .withColumnRenamed("received_at", "loaded_at").select(*SCHEMAS["theft_reports"].names))
+
+
+def rank_export_origins(lines: DataFrame, brands: DataFrame, updates: DataFrame, out_dir: str) -> DataFrame:
+    """Parse export lines and rank the countries of origin by corrected thefts.
+
+    Writes the malformed lines to ``quarantine`` and the ranking, as one headed
+    CSV file, to ``report``; both replace earlier output.  Returns the report.
+    """
+    rows, bad = ingest_lines(lines)
+    bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    found = facts.enrich(facts.corrected_reports(export_report_rows(rows), updates), brands)
+    totals = found.groupBy(F.col("country_of_origin").alias("origin")).agg(
+        F.sum("thefts").alias("total_thefts"), F.countDistinct("agency").alias("agencies"),
+        F.countDistinct("report_month").alias("months"))
+    order = Window.orderBy(F.desc_nulls_last("total_thefts"), F.asc_nulls_last("origin"))  # a row for each country
+    ranked = totals.withColumn("position", F.row_number().over(order)).orderBy("position")
+    path = os.path.join(out_dir, "report")
+    write_single_csv(ranked.select(*ORIGIN_RANKING_SCHEMA.names), path)
+    return read_csv(lines.sparkSession, path, ORIGIN_RANKING_SCHEMA)
+
+
+def exports_to_origin_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole way from raw CSV exports to the saved ranking of countries of origin."""
+    t = Tables(spark, data_dir)
+    return rank_export_origins(t.report_lines, t.brand_origins, t.theft_updates,
+                               out_dir or work_dir(spark, "exports_to_origin_report", fresh=True))
+
+
+def quarantine_report_rows(current: DataFrame, path: str) -> DataFrame:
+    """Replace the quarantine table at ``path`` with every problem of the current rows; return it as read back."""
+    quality.validate_report_rows(current).write.mode("overwrite").parquet(path)
+    return current.sparkSession.read.schema("source_file string, line_no int, problem string, raw_value string").parquet(path)
+
+
+def validate_report_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every problem found in current report rows, one row per line and problem, and return the table."""
+    current = facts.current_reports(Tables(spark, data_dir).theft_reports)
+    return quarantine_report_rows(current, out_dir or work_dir(spark, "validate_report_rows", fresh=True))
+
+
 # The nightly job
 
 
@@ -230,7 +273,7 @@ def run_theft_report_etl(reports_df: DataFrame, brands: DataFrame, updates: Data
 
     rows = facts.corrected_reports(current, updates)
     enriched = facts.enrich(rows, brands).select(*FACT_COLUMNS)
-    stored = write_fact_table(enriched, os.path.join(out_dir, "facts"))
+    stored = replace_fact_table(enriched, os.path.join(out_dir, "facts"))
 
     facts.enrich(current, brands, how="left_anti").write.mode("overwrite").parquet(
         os.path.join(out_dir, "unmatched"))

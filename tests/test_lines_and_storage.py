@@ -160,7 +160,7 @@ def test_incremental_load_survives_a_stop(spark, data_root, tmp, monkeypatch):
     real_parquet = DataFrameWriter.parquet
 
     def stop_at_ledger(self, path, *args, **kwargs):
-        if path.endswith("ledger"):
+        if "/ledger/" in path:
             raise RuntimeError("stopped")
         return real_parquet(self, path, *args, **kwargs)
 
@@ -194,15 +194,18 @@ def test_incremental_load_survives_a_stop_while_writing_rows(spark, data_root, t
     lines = Tables(spark, os.path.join(data_root, "sf0.001")).report_lines
     expected = sorted(map(tuple, ingest_lines(lines)[0].collect()), key=repr)
     store = os.path.join(tmp, "store")
-    real = storage.write_partitioned
+    from pyspark.sql import DataFrameWriter
+    real = DataFrameWriter.parquet
 
-    def stop(*args, **kwargs):
-        raise RuntimeError("stopped")  # made-up stop before the rows are stored
+    def stop(self, path, *args, **kwargs):
+        if "/quarantine/" in path:
+            raise RuntimeError("stopped")  # made-up stop between the two outputs
+        return real(self, path, *args, **kwargs)
 
-    monkeypatch.setattr(storage, "write_partitioned", stop)
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop)
     with pytest.raises(RuntimeError):
         storage.load_new_files(lines, store)
-    monkeypatch.setattr(storage, "write_partitioned", real)
+    monkeypatch.setattr(DataFrameWriter, "parquet", real)
     got = storage.load_new_files(lines, store)
     assert sorted(map(tuple, got.collect()), key=repr) == expected
 
@@ -216,3 +219,45 @@ def test_csv_export_writes_null_origin_as_an_empty_field(spark, tmp):
     with open(os.path.join(path, part)) as fh:
         assert fh.read().splitlines()[:3] == ["origin,total_thefts", "Eastland,1605", ",795"]
     assert [(r.origin, r.total_thefts) for r in back][:2] == [("Eastland", 1605), (None, 795)]
+
+
+LINES_SCHEMA = "source_file string, line_no int, line string, received_at timestamp"
+
+
+def _export(name, *lines):
+    """An invented export file."""
+    return [(name, i + 1, line, dt.datetime(2020, 2, 3)) for i, line in enumerate(["State,Rank,Make/Model,Model Year,Thefts", *lines])]
+
+
+def test_incremental_load_keeps_files_that_the_source_no_longer_holds(spark, tmp):
+    a, b = (spark.createDataFrame(_export(f, f"North,1,{f},2001,5"), LINES_SCHEMA) for f in ("a.csv", "b.csv"))
+    storage.load_new_files(a, f"{tmp}/store")
+    storage.load_new_files(b, f"{tmp}/store")
+    assert sorted(r.make_model for r in storage.load_new_files(b, f"{tmp}/store").collect()) == ["a.csv", "b.csv"]
+
+
+def test_exports_to_origin_ranking(spark, tmp):
+    lines = (_export("inbox/2020/01/N_1_202001.csv", 'North,1,Kumo Swift,2001," 1,200 "', "North,2,Arden Uno,2002,7", "broken;line", ",,,,")
+             + _export("inbox/2020/02/S_202002.csv", "South,1,Kumo Arden,2001,30\r", "South,2,Orla,2001,n/a") + _export("other.csv", "East,1,Kumo Lite,2001,1"))
+    brands = spark.createDataFrame([("Kumo", "Eastland"), ("Arden", None), ("Orla", "Midland")], "car_brand string, country_of_origin string")
+    updates = spark.createDataFrame([(1, "N_1", dt.date(2020, 1, 1), "North", "2", "Arden Uno", "2002", "70", dt.datetime(2020, 3, 1))],
+                                    "update_id long, agency string, report_month date, state string, rank string, make_model string, model_year string, thefts string, submitted_at timestamp")
+    got = storage.rank_export_origins(spark.createDataFrame(lines, LINES_SCHEMA), brands, updates, tmp)
+    assert [tuple(r) for r in got.collect()] == [(1, "Eastland", 1231, 2, 2), (2, None, 100, 2, 2), (3, "Midland", None, 1, 1)]
+    assert [r.text for r in spark.read.parquet(f"{tmp}/quarantine").collect()] == ["broken;line"]
+
+
+def test_nightly_job_drops_a_month_without_rows(spark, data_root, tmp):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    storage.run_theft_report_etl(t.theft_reports, t.brand_origins, t.theft_updates, f"{tmp}/rerun")
+    month = t.theft_reports.agg(F.min("report_month")).first()[0]
+    later = t.theft_reports.filter(F.col("report_month") > month)
+    again = storage.run_theft_report_etl(later, t.brand_origins, t.theft_updates, f"{tmp}/rerun")
+    fresh = storage.run_theft_report_etl(later, t.brand_origins, t.theft_updates, f"{tmp}/fresh")
+    assert sorted(map(str, again.collect())) == sorted(map(str, fresh.collect()))
+
+
+def test_problems_are_stored(spark, data_root, tmp):
+    got = storage.validate_report_rows(spark, os.path.join(data_root, "sf0.001"), f"{tmp}/quarantine")
+    stored = spark.read.parquet(f"{tmp}/quarantine")
+    assert stored.count() == got.count() > 0

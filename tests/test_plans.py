@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from tablefuse.plans import jobs
+from tablefuse.plans import facts, jobs, quality
+from tablefuse.sources.tables import Tables
 
 
 def plan(df) -> str:
@@ -18,14 +19,17 @@ def data(data_root):
 
 
 BATCH_JOBS = ["origin_report", "corrected_facts", "enriched_facts", "update_audit",
-              "top_models_per_state", "validate_report_rows", "contains_join_large_lookup",
+              "top_models_per_state", "contains_join_large_lookup",
               "brand_pattern_disagreement", "multi_brand_matches", "count_anomaly_flags",
               "approx_count_quantiles_by_state", "share_by_brand"]
 
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
+@pytest.mark.parametrize("name", [*BATCH_JOBS, "validate_report_rows"])
 def test_no_cartesian_product_or_python_evaluation(spark, data, name):
-    text = plan(getattr(jobs, name)(spark, data))
+    if name == "validate_report_rows":  # its job stores the result; this is the plan that computes it
+        text = plan(quality.validate_report_rows(facts.current_reports(Tables(spark, data).theft_reports)))
+    else:
+        text = plan(getattr(jobs, name)(spark, data))
     for bad in ["CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"]:
         assert bad not in text
 
