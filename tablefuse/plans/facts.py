@@ -81,6 +81,15 @@ def enrich(rows: DataFrame, brands: DataFrame, how: str = "inner",
     return contains_join(rows, brand_lookup(brands), "make_model", "car_brand", how, strategy)
 
 
+def enriched_model_totals(rows: DataFrame, brands: DataFrame) -> DataFrame:
+    """Thefts per vehicle text, with each matching brand and its origin attached.
+
+    Enough for totals by brand or origin: many rows share a vehicle text, so
+    this tests each text once instead of every row.
+    """
+    return enrich(rows.groupBy("make_model").agg(F.sum("thefts").alias("thefts")), brands)
+
+
 def enriched_facts(reports: DataFrame, brands: DataFrame) -> DataFrame:
     """Current, parsed report rows paired with every matching brand; no corrections."""
     return enrich(parsed(current_reports(reports)), brands).select(*ENRICHED_COLUMNS)

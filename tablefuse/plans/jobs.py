@@ -17,6 +17,7 @@ from tablefuse.operators.match import contains_join as substring_join
 from tablefuse.operators.rank import rank_within
 from tablefuse.plans import corrections, facts, insights, models, quality, reports
 from tablefuse.sources.tables import Tables
+from tablefuse.sources.workspace import ensure_checkpoint_dir
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -28,6 +29,11 @@ def _corrected(t: Tables, keep_original: str | None = None) -> DataFrame:
                                  keep_original=keep_original)
 
 
+def _corrected_totals(t: Tables) -> DataFrame:
+    """Corrected thefts per vehicle text, brand and origin."""
+    return facts.enriched_model_totals(facts.corrected_reports(_current(t), t.theft_updates), t.brand_origins)
+
+
 def _enriched(t: Tables) -> DataFrame:
     return facts.enriched_facts(t.theft_reports, t.brand_origins)
 
@@ -151,27 +157,28 @@ def group_sum_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def origin_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five origins with the most corrected, fully parsed thefts."""
-    return reports.origin_report(_corrected(_t(spark, data_dir)), 5)
+    return reports.origin_report(_corrected_totals(_t(spark, data_dir)), 5)
 
 
 def top_k_groups(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` origins with the largest uncorrected, fully parsed totals, with positions."""
-    return reports.top_k_groups(_enriched(_t(spark, data_dir)), k)
+    t = _t(spark, data_dir)
+    return reports.top_k_groups(facts.enriched_model_totals(facts.parsed(_current(t)), t.brand_origins), k)
 
 
 def sort_origins_desc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every origin numbered by corrected total, largest first, ties by origin."""
-    return reports.sort_origins_desc(_corrected(_t(spark, data_dir)))
+    return reports.sort_origins_desc(_corrected_totals(_t(spark, data_dir)))
 
 
 def share_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each origin's percentage of all matched, corrected thefts."""
-    return reports.share_by_origin(_corrected(_t(spark, data_dir)))
+    return reports.share_by_origin(_corrected_totals(_t(spark, data_dir)))
 
 
 def share_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's percentage of all matched, corrected thefts."""
-    return reports.share_by_brand(_corrected(_t(spark, data_dir)))
+    return reports.share_by_brand(_corrected_totals(_t(spark, data_dir)))
 
 
 def origin_report_compat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +191,7 @@ def compat_vs_default_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legacy and corrected origin totals side by side with their positions."""
     t = _t(spark, data_dir)
     compat = reports.origin_report_compat(t.theft_reports, t.brand_origins)
-    return reports.compat_vs_default_report(compat, reports.origin_totals(_corrected(t)))
+    return reports.compat_vs_default_report(compat, reports.origin_totals(_corrected_totals(t)))
 
 
 def correction_impact_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,7 +365,9 @@ def pattern_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def theft_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's thefts per origin from the monthly corrected series, with a backtest."""
-    return insights.theft_count_forecast(reports.monthly_origin_totals(_corrected(_t(spark, data_dir))))
+    ensure_checkpoint_dir(spark)
+    monthly = reports.monthly_origin_totals(_corrected(_t(spark, data_dir))).checkpoint()  # read several times below
+    return insights.theft_count_forecast(monthly)
 
 
 def count_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
