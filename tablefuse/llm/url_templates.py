@@ -88,7 +88,9 @@ def templates(paths: DataFrame, settings: TreeSettings = TreeSettings()) -> Data
             "host", "template", "segment").checkpoint()
         siblings = found.groupBy("host", "template").agg(F.sum("pages").alias("all_pages"))
         common = (F.col("segment") == "") | (F.col("pages") >= F.greatest(F.lit(settings.least_pages), settings.least_share * F.col("all_pages")))
-        named = found.join(siblings, ["host", "template"]).withColumn("branch", F.when(common, F.col("segment")).otherwise("*"))
+        # stored, so that the sums below don't tie the join to one task for each template
+        named = (found.join(siblings, ["host", "template"])
+                 .withColumn("branch", F.when(common, F.col("segment")).otherwise("*")).checkpoint())
         branches = _sums(named, "host", "template", "branch")
         together = _sums(branches, "host", "template").toDF("host", "template", *(f"all_{c}" for c in ("pages", "labelled", "bad", *SHAPES)))
         apart = reduce(Column.__or__, [differs("bad", "all_bad", "labelled", "all_labelled")]
