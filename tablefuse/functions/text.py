@@ -16,9 +16,10 @@ PAD_CHARS = " \u00a0"
 # Whole-text patterns.  \A and \z anchor at the true ends; Java's $ would also
 # accept a trailing line break.
 _DIGITS = r"\A[0-9]+\z"
-# A decimal number as Java's string-to-double conversion reads it after
-# trimming: optional sign, digits, optional fraction.
-_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+# A number as Java's string-to-double conversion reads it after trimming:
+# decimal with an optional exponent, hexadecimal with a binary exponent, or a name.
+_NUMBER = (r"\A[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?"
+           r"|0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[dDfF]?)\z")
 # Characters at or below U+0020 at either end, as Java's String.trim removes them.
 _JAVA_TRIM = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
@@ -63,11 +64,12 @@ def lenient_double(c: Column | str) -> Column:
     """Read a count the way an implicit string-to-double cast does.
 
     Characters at or below U+0020 are trimmed from both ends, and the rest is
-    read only if it is a plain decimal number.  Comma-grouped counts, inner
-    spaces and no-break-space padding therefore give NULL.
+    read only if it is a number as a whole: ``12.5``, ``.5``, ``1e3``, ``7d``,
+    ``0x1p3``, ``NaN`` and ``-Infinity`` are.  Comma-grouped counts, inner
+    spaces and no-break-space padding give NULL.
     """
     s = F.regexp_replace(_col(c), _JAVA_TRIM, "")
-    return F.when(s.rlike(_DECIMAL), s.try_cast("double"))
+    return F.when(s.rlike(_NUMBER), s.try_cast("double"))
 
 
 def state_key(c: Column | str, empty_as_null: bool = True) -> Column:

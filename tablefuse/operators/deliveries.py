@@ -15,8 +15,6 @@ from tablefuse.functions import all_null
 
 # A file with more rows than this is split across several tasks.
 HOT_FILE_ROWS = 2_000_000
-# Upper bound on the number of tasks one file is split over.
-MAX_FILE_SPLIT = 256
 
 
 def latest_deliveries(rows: DataFrame, file_col: str = "source_file",
@@ -50,7 +48,7 @@ def current_rows(rows: DataFrame, fields: list[str], file_col: str = "source_fil
     aggregation removes copies before any exchange.
 
     Hot files: a file with more than ``hot_file_rows`` rows is split into
-    ``rows / hot_file_rows`` salts (at most MAX_FILE_SPLIT) by a hash of
+    ``rows / hot_file_rows`` salts by a hash of
     the line number, and its latest-delivery row is repeated once per salt,
     so the join and the de-duplication of that file run in that many tasks.
     The list of hot files has at most total rows / ``hot_file_rows`` entries,
@@ -61,9 +59,7 @@ def current_rows(rows: DataFrame, fields: list[str], file_col: str = "source_fil
     latest_time = F.col("latest_" + time_col)
     # Both branches below read the same two aggregate columns, so the
     # per-file aggregation is planned once and its exchange reused.
-    split = F.when(F.col("_rows") > hot_file_rows,
-                   F.least(F.ceil(F.col("_rows") / F.lit(hot_file_rows)), F.lit(MAX_FILE_SPLIT))
-                   ).otherwise(F.lit(1)).cast("int")
+    split = F.ceil(F.col("_rows") / F.lit(hot_file_rows)).cast("int")
     hot = (latest.filter((F.col("_rows") > hot_file_rows) & latest_time.isNotNull())
            .select(F.col(file_col).alias("_hot_file"), split.alias("_split")))
     tagged = (rows.join(F.broadcast(hot), rows[file_col] == hot["_hot_file"], "left")

@@ -7,7 +7,7 @@ distinct texts, so their cost grows with the number of origins, months,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablefuse.functions import model_key, parse_count
@@ -17,79 +17,53 @@ MAD_SCALE = 0.6745
 Z_LIMIT = 3.5
 
 
-def _month_index(col: str = "report_month"):
-    return (F.year(col) * 12 + F.month(col) - 1).cast("int")
-
-
 def theft_count_forecast(monthly: DataFrame, window_months: int = 24) -> DataFrame:
     """Next month's thefts per origin: linear trend times a calendar-month factor.
 
     ``monthly`` is ``monthly_origin_totals``.  Per origin, the last
-    ``window_months`` months are fitted with least squares (``regr_slope`` /
-    ``regr_intercept``, one aggregation); the seasonal factor is the mean
-    ratio of actual to fitted value for the forecast's calendar month over
-    the whole history.  A one-step backtest refits without the last month
-    and reports its error beside that of the naive last-value forecast.
+    ``window_months`` months are fitted with least squares; the seasonal factor
+    is the mean ratio of actual to fitted value for the forecast's calendar
+    month over the whole history.  The last known month is forecast in the same
+    way from the months before it; the error of that is reported beside the
+    error of repeating the month before it.
     """
+    t, target = F.col("t"), F.col("target")
     series = (monthly.filter(F.col("total_thefts").isNotNull())
-              .select("origin", "report_month", F.col("total_thefts").cast("double").alias("y"),
-                      _month_index().alias("t")))
-    last = series.groupBy("origin").agg(F.max("t").alias("t_last"))
-    with_last = series.join(last, "origin")
-
-    def fit(upto) -> DataFrame:
-        """Least-squares trend per origin over the window ending at month ``upto``."""
-        recent = with_last.filter((F.col("t") <= upto) & (F.col("t") > upto - window_months))
-        return recent.groupBy("origin").agg(
-            F.regr_slope("y", "t").alias("slope"), F.regr_intercept("y", "t").alias("intercept"),
-            F.count(F.lit(1)).alias("months_used"), F.avg("y").alias("mean_y"))
-
-    def trend(t):
-        return F.greatest(F.coalesce(F.col("intercept") + F.col("slope") * t, F.col("mean_y")),
-                          F.lit(0.0))
-
-    full = fit(F.col("t_last"))
-    fitted = series.join(full, "origin").withColumn(
-        "ratio", F.col("y") / F.nullif(trend(F.col("t")), F.lit(0.0)))
-    seasonal = fitted.groupBy("origin", (F.col("t") % 12).alias("moy")).agg(
-        F.avg("ratio").alias("season"))
-
-    nxt = (last.join(full, "origin").withColumn("t_next", F.col("t_last") + 1)
-           .withColumn("moy", F.col("t_next") % 12)
-           .join(seasonal, ["origin", "moy"], "left"))
-    forecast = trend(F.col("t_next")) * F.coalesce(F.col("season"), F.lit(1.0))
-
-    last_y = with_last.filter(F.col("t") == F.col("t_last")).select("origin", F.col("y").alias("y_last"))
-    prev_y = with_last.filter(F.col("t") == F.col("t_last") - 1).select(
-        "origin", F.col("y").alias("y_prev"))
-    # Backtest: fit on the window before the last month, forecast the last month.
-    back = (with_last.filter((F.col("t") < F.col("t_last"))
-                             & (F.col("t") >= F.col("t_last") - window_months))
-            .groupBy("origin").agg(F.regr_slope("y", "t").alias("b_slope"),
-                                   F.regr_intercept("y", "t").alias("b_intercept"),
-                                   F.avg("y").alias("b_mean")))
-    out = (nxt.join(last_y, "origin", "left").join(prev_y, "origin", "left")
-           .join(back, "origin", "left"))
-    back_pred = F.greatest(F.coalesce(F.col("b_intercept") + F.col("b_slope") * F.col("t_last"),
-                                      F.col("b_mean")), F.lit(0.0))
-
-    def ape(pred):
-        return F.abs(pred - F.col("y_last")) / F.nullif(F.col("y_last"), F.lit(0.0)) * 100.0
-
-    def month_of(t):
-        return F.make_date((t / 12).cast("int"), (t % 12 + 1).cast("int"), F.lit(1))
-
-    return out.select(
-        "origin",
-        month_of(F.col("t_last")).alias("last_month"),
-        month_of(F.col("t_next")).alias("forecast_month"),
-        F.round(forecast, 1).alias("forecast_thefts"),
-        F.col("y_last").alias("naive_forecast"),
-        F.col("slope").alias("trend_per_month"),
-        F.col("months_used"),
-        F.round(ape(back_pred), 2).alias("backtest_ape_pct"),
-        F.round(ape(F.col("y_prev")), 2).alias("naive_backtest_ape_pct"),
-    )
+              .select("origin", F.col("total_thefts").cast("double").alias("y"),
+                      (F.year("report_month") * 12 + F.month("report_month") - 1).cast("int").alias("t"))
+              .withColumn("t_last", F.max("t").over(Window.partitionBy("origin"))))
+    known = series.withColumn("target", F.explode(F.array(F.col("t_last") + 1, F.col("t_last")))).filter(t < target)
+
+    each = Window.partitionBy("origin", "target")
+    recent = F.when(t >= target - window_months, F.col("y"))
+    fitted = known.select("*", F.regr_slope(recent, t).over(each).alias("slope"), F.regr_intercept(recent, t).over(each).alias("intercept"),
+                          F.avg(recent).over(each).alias("mean"), F.count(recent).over(each).alias("months_used"))
+
+    def trend(month: Column) -> Column:
+        return F.greatest(F.coalesce(F.col("intercept") + F.col("slope") * month, F.col("mean")), F.lit(0.0))
+
+    season = F.avg(F.when(t % 12 == target % 12, F.col("y") / F.nullif(trend(t), F.lit(0.0))))
+    forecasts = fitted.groupBy("origin", "t_last", "target").agg(
+        (F.max(trend(target)) * F.coalesce(season, F.lit(1.0))).alias("forecast"), F.max_by("y", "t").alias("last"),
+        F.max("slope").alias("slope"), F.max("months_used").alias("months_used"))
+
+    def of_next(value: str) -> Column:
+        return F.max(F.when(target > F.col("t_last"), F.col(value)))
+
+    def of_last(value: str) -> Column:
+        return F.max(F.when(target == F.col("t_last"), F.col(value)))
+
+    def error(forecast: Column) -> Column:
+        return F.round(F.abs(forecast - of_next("last")) / F.nullif(of_next("last"), F.lit(0.0)) * 100.0, 2)
+
+    def month_of(index: Column) -> Column:
+        return F.make_date((index / 12).cast("int"), index % 12 + 1, F.lit(1))
+
+    return forecasts.groupBy("origin").agg(
+        month_of(F.max("t_last")).alias("last_month"), month_of(F.max("t_last") + 1).alias("forecast_month"),
+        F.round(of_next("forecast"), 1).alias("forecast_thefts"), of_next("last").alias("naive_forecast"),
+        of_next("slope").alias("trend_per_month"), of_next("months_used").alias("months_used"),
+        error(of_last("forecast")).alias("backtest_ape_pct"), error(of_last("last")).alias("naive_backtest_ape_pct"))
 
 
 def count_anomaly_flags(current: DataFrame, min_history: int = 6,

@@ -17,7 +17,6 @@ from tablefuse.operators.match import contains_join as substring_join
 from tablefuse.operators.rank import rank_within
 from tablefuse.plans import corrections, facts, insights, models, quality, reports
 from tablefuse.sources.tables import Tables
-from tablefuse.sources.workspace import ensure_checkpoint_dir
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -135,6 +134,18 @@ def correction_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.correction_backlog(audit, t.theft_updates)
 
 
+def correction_apply_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every correction that targeted a current report line, in submission order, the one in force marked."""
+    t = _t(spark, data_dir)
+    return corrections.correction_apply_history(t.theft_reports, t.theft_updates)
+
+
+def report_month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report month's total as known 1 to 12 months later, beside its final total."""
+    t = _t(spark, data_dir)
+    return corrections.report_month_completeness(t.theft_reports, t.theft_updates)
+
+
 def rank_within_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current line's dense rank by corrected count within its file, beside the supplied rank."""
     t = _t(spark, data_dir)
@@ -311,6 +322,12 @@ def brand_pattern_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.brand_pattern_disagreement(_current(t), t.brand_origins, t.model_patterns)
 
 
+def single_brand_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rows with corrected counts and at most one brand each, from the brand or the model-family lookup."""
+    t = _t(spark, data_dir)
+    return models.single_brand_attribution(_corrected_rows(t), t.brand_origins, t.model_patterns)
+
+
 def model_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings of one model grouped by equal normal forms or shared patterns, to closure."""
     t = _t(spark, data_dir)
@@ -350,6 +367,12 @@ def agency_reporting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.agency_reporting_coverage(_current(_t(spark, data_dir)))
 
 
+def missing_report_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of months for which an agency sent no export."""
+    t = _t(spark, data_dir)
+    return quality.missing_report_periods(t.theft_reports, t.report_lines)
+
+
 def brand_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Problems in the brand lookup: repeats, conflicts, blanks, padding, brands inside brands."""
     return quality.brand_lookup_check(_t(spark, data_dir).brand_origins)
@@ -365,9 +388,7 @@ def pattern_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def theft_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's thefts per origin from the monthly corrected series, with a backtest."""
-    ensure_checkpoint_dir(spark)
-    monthly = reports.monthly_origin_totals(_corrected(_t(spark, data_dir))).checkpoint()  # read several times below
-    return insights.theft_count_forecast(monthly)
+    return insights.theft_count_forecast(reports.monthly_origin_totals(_corrected(_t(spark, data_dir))))
 
 
 def count_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tablefuse.functions import (all_null, lenient_double, parse_count, parse_in
                                  state_key, strip_pad)
 from tablefuse.operators.match import contains_join
 from tablefuse.operators.rank import rank_within
+from tablefuse.sources.export_lines import agency_and_month
 from tablefuse.sources.tables import REPORT_FIELDS
 
 _DIGITS = r"\A[0-9]+\z"
@@ -269,3 +270,22 @@ def pattern_lookup_check(patterns: DataFrame) -> DataFrame:
     arr = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks])
     return flagged.select("pattern_id", "pattern",
                           F.explode(F.filter(arr, lambda x: x.isNotNull())).alias("problem"))
+
+
+def missing_report_periods(reports: DataFrame, lines: DataFrame) -> DataFrame:
+    """Unbroken runs of months for which an agency sent no export, up to the latest month that any agency reported.
+
+    An agency has reported a month if ``reports`` has any row of it or
+    ``lines`` any line of a file named for it.
+    """
+    agency, month = agency_and_month("source_file")
+    named = lines.select("source_file").distinct().select(agency.alias("agency"), month.alias("month")).dropna()
+    sent = reports.select("agency", F.trunc("report_month", "month").alias("month")).unionByName(named).distinct()
+    latest = sent.agg(F.max("month")).scalar()
+    following = F.lead("month").over(Window.partitionBy("agency").orderBy("month"))
+    gaps = (sent.withColumn("latest", latest)
+            .select("agency", "latest", F.add_months("month", 1).alias("gap_start"),
+                    F.add_months(F.coalesce(following, F.add_months("latest", 1)), -1).alias("gap_end"))
+            .filter("gap_start <= gap_end"))
+    return gaps.select("agency", "gap_start", "gap_end", (F.months_between("gap_end", "gap_start") + 1).cast("int").alias("months"),
+                       (F.col("gap_end") == F.col("latest")).alias("is_open"))

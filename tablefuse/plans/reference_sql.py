@@ -427,13 +427,13 @@ UNION ALL SELECT pattern_id, pattern, 'repeated' FROM f WHERE pattern IS NOT NUL
 UNION ALL SELECT pattern_id, pattern, 'conflict' FROM f WHERE pattern IS NOT NULL AND k > 1
 UNION ALL SELECT pattern_id, pattern, 'null_origin' FROM f WHERE country_of_origin IS NULL"""
 
+# Hexadecimal numbers are left out: SQL has no cast for them.
 LENIENT_NUMERIC_CAST_SQL = """
 SELECT source_file, line_no, loaded_at, thefts,
-       CASE WHEN regexp_full_match(regexp_replace(thefts, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'),
-                                   '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
-            THEN TRY_CAST(regexp_replace(thefts, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS DOUBLE)
+       CASE WHEN regexp_full_match(t, '[+-]?(NaN|Infinity|([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?)')
+            THEN TRY_CAST(regexp_replace(t, '([0-9.])[dDfF]$', '\\1') AS DOUBLE)
        END AS thefts_double
-FROM theft_reports"""
+FROM (SELECT *, regexp_replace(thefts, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS t FROM theft_reports)"""
 
 PREVIEW_ROWS_SQL = _with("""
 SELECT source_file, line_no, make_model, model_year, thefts, state, car_brand, country_of_origin
@@ -555,3 +555,89 @@ STREAM_CORRECTIONS_UPSERT_SQL = LATEST_CORRECTION_PER_KEY_SQL
 
 STREAM_ORIGIN_TOTALS_SQL = _with("""
 SELECT country_of_origin AS origin, CAST(sum(thefts) AS BIGINT) AS total_thefts FROM ef GROUP BY 1""")
+
+CORRECTION_APPLY_HISTORY_SQL = _with(f"""
+, u AS (
+  SELECT DISTINCT update_id, agency, report_month, make_model, {_int('model_year')} AS y, {_count('thefts')} AS c, submitted_at
+  FROM theft_updates
+),
+h AS (
+  SELECT p.source_file, p.line_no, u.update_id, u.submitted_at, p.thefts, u.c,
+         row_number() OVER (PARTITION BY p.source_file, p.line_no ORDER BY u.submitted_at, u.update_id) AS position
+  FROM parsed p JOIN u ON p.agency = u.agency AND p.report_month = u.report_month AND p.make_model = u.make_model AND p.model_year = u.y
+)
+SELECT source_file, line_no, position, update_id, submitted_at, thefts AS reported_thefts, c AS corrected_thefts,
+       coalesce(position = max(position) FILTER (c IS NOT NULL) OVER (PARTITION BY source_file, line_no), false) AS in_force
+FROM h""")
+
+REPORT_MONTH_COMPLETENESS_SQL = f"""
+WITH cuts AS (
+  SELECT report_month, k, CASE WHEN k > 0 THEN CAST(report_month + to_months(CAST(k + 1 AS INTEGER)) AS TIMESTAMP) ELSE TIMESTAMP '9999-01-01' END AS cut
+  FROM (SELECT DISTINCT report_month FROM theft_reports), range(0, 13) r(k)
+),
+deliveries AS (SELECT DISTINCT source_file, CAST(loaded_at AS TIMESTAMP) AS loaded FROM theft_reports),
+latest AS (
+  SELECT report_month, k, cut, source_file, max(loaded) AS loaded FROM cuts JOIN deliveries ON loaded < cut GROUP BY ALL
+),
+lines AS (
+  SELECT DISTINCT source_file, line_no, CAST(loaded_at AS TIMESTAMP) AS loaded, agency, report_month, make_model,
+         {_int('model_year')} AS y, {_count('thefts')} AS c
+  FROM theft_reports WHERE coalesce(state, rank, make_model, model_year, thefts) IS NOT NULL
+),
+known AS (
+  SELECT * FROM cuts JOIN (
+    SELECT agency, report_month, make_model, {_int('model_year')} AS y, {_count('thefts')} AS c, update_id,
+           CAST(submitted_at AS TIMESTAMP) AS submitted FROM theft_updates) u USING (report_month)
+  WHERE submitted < cut AND c IS NOT NULL AND y IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY report_month, k, agency, make_model, y ORDER BY submitted DESC, update_id DESC) = 1
+),
+totals AS (
+  SELECT t.report_month, t.k, count(DISTINCT l.source_file) AS files, CAST(sum(coalesce(w.c, l.c)) AS BIGINT) AS total
+  FROM latest t JOIN lines l ON l.source_file = t.source_file AND l.loaded = t.loaded AND l.report_month = t.report_month
+  LEFT JOIN known w ON w.report_month = t.report_month AND w.k = t.k AND w.agency = l.agency AND w.make_model = l.make_model AND w.y = l.y
+  GROUP BY ALL
+)
+SELECT c.report_month, CAST(c.k AS INTEGER) AS months_after, t.total AS known_total, coalesce(t.files, 0) AS files, f.total AS final_total,
+       100.0 * t.total / nullif(f.total, 0) AS known_pct
+FROM cuts c LEFT JOIN totals t ON t.report_month = c.report_month AND t.k = c.k
+LEFT JOIN totals f ON f.report_month = c.report_month AND f.k = 0
+WHERE c.k > 0"""
+
+MISSING_REPORT_PERIODS_SQL = """
+WITH sent AS (
+  SELECT agency, CAST(date_trunc('month', report_month) AS DATE) AS m FROM theft_reports
+  UNION
+  SELECT regexp_extract(f, '^(.+)_[0-9]{6}\\.csv$', 1),
+         TRY_CAST(regexp_replace(f, '^.+_([0-9]{4})([0-9]{2})\\.csv$', '\\1-\\2-01') AS DATE)
+  FROM (SELECT DISTINCT regexp_extract(source_file, '[^/]*$') AS f FROM report_lines)
+  WHERE regexp_full_match(f, '.+_[0-9]{4}(0[1-9]|1[0-2])\\.csv')
+),
+expected AS (
+  SELECT agency, CAST(unnest(generate_series(first, last, INTERVAL 1 MONTH)) AS DATE) AS m, last
+  FROM (SELECT agency, min(m) AS first, (SELECT max(m) FROM sent) AS last FROM sent GROUP BY agency)
+),
+missing AS (
+  SELECT e.*, date_diff('month', DATE '2000-01-01', e.m) - row_number() OVER (PARTITION BY e.agency ORDER BY e.m) AS run
+  FROM expected e ANTI JOIN sent s ON s.agency = e.agency AND s.m = e.m
+)
+SELECT agency, min(m) AS gap_start, max(m) AS gap_end, CAST(count(*) AS INTEGER) AS months, max(m) = last AS is_open
+FROM missing GROUP BY agency, run, last"""
+
+SINGLE_BRAND_ATTRIBUTION_SQL = _with("""
+, texts AS (SELECT DISTINCT make_model AS t FROM corrected WHERE make_model IS NOT NULL),
+names AS (
+  SELECT trim(car_brand, ' ' || chr(160)) AS n, min(country_of_origin) AS o FROM brand_origins
+  GROUP BY ALL HAVING length(n) > 0
+),
+by_name AS (
+  SELECT t, n AS car_brand, o AS country_of_origin, 'brand' AS matched_by FROM texts JOIN names ON contains(t, n)
+  QUALIFY row_number() OVER (PARTITION BY t ORDER BY instr(t, n), length(n) DESC) = 1
+),
+patterns AS (SELECT *, trim(pattern, ' ' || chr(160)) AS p FROM model_patterns WHERE length(p) > 0),
+by_pattern AS (
+  SELECT t, car_brand, country_of_origin, 'pattern' AS matched_by
+  FROM (SELECT t FROM texts ANTI JOIN by_name USING (t)) JOIN patterns ON contains(t, p)
+  QUALIFY row_number() OVER (PARTITION BY t ORDER BY length(p) DESC, pattern_id) = 1
+)
+SELECT c.source_file, c.line_no, c.make_model, c.thefts, m.car_brand, m.country_of_origin, m.matched_by
+FROM corrected c LEFT JOIN (FROM by_name UNION ALL FROM by_pattern) m ON c.make_model = m.t""")

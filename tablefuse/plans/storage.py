@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablefuse.plans import corrections, facts, quality, reports
-from tablefuse.sources.export_lines import ingest_lines
-from tablefuse.sources.files import (read_csv, register_external_table, write_partitioned,
+from tablefuse.sources.export_lines import agency_and_month, ingest_lines
+from tablefuse.sources.files import (by_partition, read_csv, register_external_table, write_partitioned,
                                      write_single_csv)
 from tablefuse.sources.tables import SCHEMAS, Tables
 from tablefuse.sources.workspace import ensure_checkpoint_dir, path_exists, work_dir
@@ -67,7 +67,7 @@ def write_fact_table(corrected: DataFrame, path: str) -> DataFrame:
 
 def replace_fact_table(corrected: DataFrame, path: str) -> DataFrame:
     """Store a full set of corrected facts; months that it no longer has disappear."""
-    (corrected.select(*FACT_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (by_partition(corrected.select(*FACT_COLUMNS), ["report_month"]).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("report_month").parquet(path))
     return read_fact_table(corrected.sparkSession, path)
 
@@ -91,26 +91,28 @@ def load_document_table(documents: DataFrame, location: str, name: str) -> DataF
     """Write ``documents`` as ORC folders per load_batch and declare the external table over them."""
     spark = documents.sparkSession
     schema = SCHEMAS["document_records"]
-    documents.select(*schema.names).write.mode("overwrite").partitionBy("load_batch").orc(location)
+    by_partition(documents.select(*schema.names), ["load_batch"]).write.mode("overwrite").partitionBy("load_batch").orc(location)
     return register_external_table(spark, name, schema, ["load_batch"], location)
 
 
-def _document_table(spark: SparkSession, data_dir: str, location: str | None) -> DataFrame:
+def document_table_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Declare, fill and read back the external document table."""
     location = location or work_dir(spark, "document_table_load", fresh=True)
     name = "document_records_" + uuid.uuid4().hex[:12]
     return load_document_table(Tables(spark, data_dir).document_records, location, name)
 
 
-def document_table_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Declare, fill and read back the external document table."""
-    return _document_table(spark, data_dir, location)
-
-
 def document_partition_read(spark: SparkSession, data_dir: str, batch: int = 1,
                             location: str | None = None) -> DataFrame:
-    """Rows of one load batch, read through the table with partition pruning."""
-    table = _document_table(spark, data_dir, location)
-    return table.filter(F.col("load_batch") == F.lit(batch))
+    """Rows of one load batch; only the files of its partition are opened.
+
+    ``location`` names a stored document table, which is read as it is.
+    Without it the table is first stored in a folder of its own.
+    """
+    if location is None:
+        return document_table_load(spark, data_dir).filter(F.col("load_batch") == batch)
+    schema = SCHEMAS["document_records"]
+    return spark.read.schema(schema).orc(location).select(*schema.names).filter(F.col("load_batch") == batch)
 
 
 # Raw export lines
@@ -192,16 +194,9 @@ ORIGIN_RANKING_SCHEMA = T.StructType([
 
 
 def export_report_rows(rows: DataFrame) -> DataFrame:
-    """Parsed export lines in the form of ``theft_reports``.
-
-    The file name ``AGENCY_YYYYMM.csv`` gives agency and report month, and the
-    arrival counts as delivery.  Another form of name gives NULL for both.
-    """
-    name = F.substring_index("source_file", "/", -1)
-    pattern = r"(?s)\A(.+)_([0-9]{4})(0[1-9]|1[0-2])\.csv\z"
-    part = lambda i: F.when(name.rlike(pattern), F.regexp_extract(name, pattern, i))
-    month = F.concat_ws("-", part(2), part(3), F.lit("01")).try_cast("date")
-    return (rows.withColumn("agency", part(1)).withColumn("report_month", month)
+    """Parsed export lines in the form of ``theft_reports``: the file name gives agency and month, the arrival is the delivery."""
+    agency, month = agency_and_month("source_file")
+    return (rows.withColumn("agency", agency).withColumn("report_month", month)
             .withColumnRenamed("received_at", "loaded_at").select(*SCHEMAS["theft_reports"].names))
 
 

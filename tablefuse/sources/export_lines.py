@@ -71,3 +71,17 @@ def ingest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(report rows, quarantined lines) for raw export lines."""
     classified = classify_lines(lines)
     return parsed_lines(classified), quarantined_lines(classified)
+
+
+def agency_and_month(file: str) -> tuple[Column, Column]:
+    """Agency and report month (its first day) from the column ``file`` with names like ``inbox/2015/09/AGENCY_201509.csv``.
+
+    Folders are ignored.  Another form of name gives NULL for both.
+    """
+    name = F.substring_index(file, "/", -1)
+    pattern = r"(?s)\A(.+)_([0-9]{4})(0[1-9]|1[0-2])\.csv\z"
+
+    def part(i: int) -> Column:
+        return F.when(name.rlike(pattern), F.regexp_extract(name, pattern, i))
+
+    return part(1), F.concat(part(2), F.lit("-"), part(3), F.lit("-01")).try_cast("date")

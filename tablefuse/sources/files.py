@@ -39,6 +39,14 @@ def write_single_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
+def by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``df`` with the rows of a partition in one task, so that it gets one file and not one from every task.
+
+    Adaptive execution splits partitions that are too large for a task.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
                       fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only partitions present in ``df``.
@@ -46,7 +54,7 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
     Dynamic partition overwrite is set on this write alone, so the session's
     settings are untouched; other partitions in the folder are left as they are.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_partition(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).format(fmt).save(path))
 
 

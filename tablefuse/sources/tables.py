@@ -24,9 +24,6 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
 # The five report fields of an export line, in file order.
 REPORT_FIELDS = ["state", "rank", "make_model", "model_year", "thefts"]
 
-# Header of an export file, in the same order as REPORT_FIELDS.
-EXPORT_HEADER = ["State", "Rank", "Make/Model", "Model Year", "Thefts"]
-
 SCHEMAS: dict[str, T.StructType] = {
     "theft_reports": _schema(
         ("source_file", S), ("line_no", I), ("agency", S), ("report_month", DT),

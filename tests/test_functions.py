@@ -35,6 +35,13 @@ def test_lenient_double_reads_like_an_implicit_cast(spark):
                                                    7.0, -3.0, 5.0]
 
 
+def test_lenient_double_reads_exponents_suffixes_and_names(spark):
+    values = ["1e3", "-.5E-1", "7d", "2.5F", "0x1p3", "+0X.8P1", "Infinity", "-Infinity"]
+    assert _one(spark, lenient_double, values) == [1000.0, -0.05, 7.0, 2.5, 8.0, 1.0, float("inf"), float("-inf")]
+    assert str(_one(spark, lenient_double, ["NaN"])[0]) == "nan"
+    assert _one(spark, lenient_double, [".", "e3", "nan", "inf", "infinity", "0x1", "1dd", "1e", "--1"]) == [None] * 9
+
+
 def test_state_and_model_keys(spark):
     assert _one(spark, state_key, [f" North{NBSP}", "NORTH", "", None]) == ["north", "north", None, None]
     assert _one(spark, model_key, ["  Kumo   Swift ", "KUMO SWIFT", f"Kumo{NBSP}{NBSP}Swift", " "]) == [

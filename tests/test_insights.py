@@ -65,6 +65,17 @@ def test_forecast_equals_least_squares_with_seasonal_factor(spark):
         assert r.naive_forecast == y[-1]
 
 
+def test_forecast_backtest_is_the_forecast_made_a_month_earlier(spark):
+    # Invented series with a strong season.
+    rows = [(dt.date(2018 + i // 12, i % 12 + 1, 1), "Eastland", 100 + 2 * i + (80 if i % 12 == 5 else 0), 1) for i in range(30)]
+    schema = "report_month date, origin string, total_thefts long, agencies long"
+    now = insights.theft_count_forecast(spark.createDataFrame(rows, schema)).first()
+    before = insights.theft_count_forecast(spark.createDataFrame(rows[:-1], schema)).first()
+    last = rows[-1][2]
+    assert abs(now.backtest_ape_pct - 100 * abs(before.forecast_thefts - last) / last) < 0.05
+    assert now.naive_backtest_ape_pct == round(100 * abs(rows[-2][2] - last) / last, 2)
+
+
 def test_origin_guess_held_out_brand_accuracy(spark):
     # Invented catalogue: model family words are shared by the brands of one origin,
     # so a brand missing from the lookup can be placed by its families.

@@ -1,11 +1,13 @@
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablefuse.plans import storage
 from tablefuse.sources.export_lines import ingest_lines
+from tablefuse.sources.files import write_partitioned
 from tablefuse.sources.tables import Tables
 
 
@@ -261,3 +263,20 @@ def test_problems_are_stored(spark, data_root, tmp):
     got = storage.validate_report_rows(spark, os.path.join(data_root, "sf0.001"), f"{tmp}/quarantine")
     stored = spark.read.parquet(f"{tmp}/quarantine")
     assert stored.count() == got.count() > 0
+
+
+def test_reading_a_batch_leaves_the_document_table_as_it_is(spark, data_root, tmp):
+    data = os.path.join(data_root, "sf0.001")
+    stored = storage.document_table_load(spark, data, f"{tmp}/documents")
+    batch = stored.agg(F.max("load_batch")).first()[0]
+    before = {p: p.stat().st_mtime_ns for p in Path(tmp).rglob("*")}
+    got = storage.document_partition_read(spark, data, batch, f"{tmp}/documents")
+    assert sorted(map(str, got.collect())) == sorted(map(str, stored.filter(F.col("load_batch") == batch).collect())) != []
+    assert {p: p.stat().st_mtime_ns for p in Path(tmp).rglob("*")} == before
+
+
+def test_a_partition_gets_one_file_however_many_tasks_hold_its_rows(spark, tmp):
+    rows = spark.range(1000).select("id", (F.col("id") % 3).alias("part")).repartition(8)
+    write_partitioned(rows, f"{tmp}/parts", ["part"])
+    assert spark.read.parquet(f"{tmp}/parts").count() == 1000
+    assert [len(list(Path(f"{tmp}/parts/part={i}").glob("*.parquet"))) for i in range(3)] == [1, 1, 1]
