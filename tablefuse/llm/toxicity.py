@@ -86,6 +86,16 @@ class Tables:
         return np.array([(known(w, 0.0), max(map(grams, _grams(w), none), default=0.0)) for w in words], np.float32).reshape(-1, 2) / 3
 
 
+def _once(windows: np.ndarray) -> np.ndarray:
+    """Windows with a 0 for each word that stood earlier in the same window: a word says no more by being repeated."""
+    order = np.argsort(windows, axis=1, kind="stable")
+    ranked = np.take_along_axis(windows, order, axis=1)
+    ranked[:, 1:][ranked[:, 1:] == ranked[:, :-1]] = 0
+    out = np.empty_like(windows)
+    np.put_along_axis(out, order, ranked, axis=1)
+    return out
+
+
 class _Reader(dict):
     """Numbers words as they come, and keeps their features; number 0 is the padding behind a text."""
 
@@ -114,7 +124,7 @@ class _Reader(dict):
         starts = np.repeat(begins, per_text) + STRIDE * (np.arange(per_text.sum()) - np.repeat(firsts, per_text))
         places = starts[:, None] + np.arange(WINDOW)
         inside = places < np.repeat(begins + counts, per_text)[:, None]
-        return numbers[np.where(inside, places, len(numbers) - 1)], firsts
+        return _once(numbers[np.where(inside, places, len(numbers) - 1)]), firsts
 
 
 @dataclass(frozen=True)

@@ -66,6 +66,14 @@ def test_every_place_of_a_long_text_is_read(model):
     assert firsts.tolist() == [0, 1, 2, 3, 5] and len(set(windows.ravel().tolist())) == 1 + 100
 
 
+def test_repeating_a_word_adds_nothing(model):
+    reader = tx._Reader(model.tables)
+    windows, _ = reader.windows([[b"mone", b"tari", b"mone", b"mone"], [b"tari"] * 40])
+    assert windows[0, :4].tolist() == [1, 2, 0, 0] and windows[1].tolist() == [2] + [0] * 31
+    once, often = model.scorer()([b"mone tari riki", b"mone tari riki" + b" riki" * 20])
+    assert abs(once - often) < 0.2
+
+
 def test_odd_rows(spark, model):
     df = spark.createDataFrame([(1, None), (None, ""), (1, None), (2, "\x00!?")], "doc_id int, text string")
     rows = tx.scored(df, model, ["doc_id"]).collect()
