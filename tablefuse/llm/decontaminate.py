@@ -10,7 +10,8 @@ shingles, where a shingle weighs as often as it occurs.
 
 Only windows that can pass that last comparison are fingerprinted: with a
 similarity of s, a share of at least s of a window's shingles must occur in
-the benchmark.
+the benchmark.  An item shorter than a shingle is one shingle of its own
+length, so it is looked up as a whole.
 
 The benchmark goes to the tasks in portions of bounded size; a larger
 benchmark takes more passes over the documents.
@@ -59,7 +60,11 @@ class _Portion:
         self.maybe[self.known & np.uint64(len(self.maybe) - 1)] = True
         counts = np.array([len(x) for x in each], np.int64)
         self.prints = majority_bits(np.concatenate(each), np.cumsum(counts) - counts, counts) if each else self.known
-        self.of_size = {int(n): np.flatnonzero(self.sizes == n) for n in np.unique(self.sizes)}
+        self.of_size = {int(n): np.flatnonzero(self.sizes == n) for n in np.unique(self.sizes) if n >= shingle}
+        #: Items shorter than a shingle, by their size and the hash of all their words.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for item in np.flatnonzero(self.sizes < shingle).tolist():
+            self.short.setdefault(int(self.sizes[item]), {}).setdefault(int(each[item][0]), []).append(item)
         values = np.arange(1 << 64 // BLOCKS)
         #: For each size and block: which items are near enough in the block, for each value that it can have.
         self.alike = {n: [np.bitwise_count(values[:, None] ^ own) <= RADIUS // BLOCKS for own in _blocks(self.prints[items])] for n, items in self.of_size.items()}
@@ -89,17 +94,29 @@ class _Portion:
         size = min(self.shingle, len(numbers))
         return self._mixed(numbers, np.arange(len(numbers) - size + 1), size)
 
+    def _known_runs(self, numbers: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, first word and hash of each run of ``size`` words within one text that is a shingle of the benchmark."""
+        known, n = numbers > 0, max(0, len(numbers) - size + 1)
+        starts = np.flatnonzero(reduce(np.logical_and, (known[i:i + n] for i in range(size))))
+        hashes = self._mixed(numbers, starts, size)
+        found = self._is_known(hashes)
+        starts, hashes = starts[found], hashes[found]
+        text = np.searchsorted(ends, starts, side="right")
+        whole = starts + size <= ends[text]
+        return text[whole], starts[whole], hashes[whole]
+
     def search(self, texts: list[bytes]) -> Iterator[tuple[int, int, float, int]]:
         """(text, item, similarity, first word) of each item found, at its most similar place."""
         numbers, counts = word_numbers(texts, self.vocabulary)
-        begins = np.cumsum(counts) - counts
-        known, n = numbers > 0, max(0, len(numbers) - self.shingle + 1)
-        starts = np.flatnonzero(reduce(np.logical_and, (known[i:i + n] for i in range(self.shingle))))
-        starts = starts[self._is_known(self._mixed(numbers, starts, self.shingle))]
-        text = np.searchsorted(begins + counts, starts, side="right")
-        hits = np.bincount(text[starts + self.shingle <= (begins + counts)[text]], minlength=len(texts))
-        short = (counts > 0) & (counts < self.shingle)
-        for t in np.flatnonzero((hits >= max(1, self.fewest)) | short):
+        ends = np.cumsum(counts)
+        begins = ends - counts
+        for size, items in self.short.items():
+            first: dict[tuple[int, int], int] = {}
+            for text, at, value in zip(*(x.tolist() for x in self._known_runs(numbers, ends, size)), strict=True):
+                first.setdefault((text, value), at)
+            yield from ((text, item, 1.0, at - int(begins[text])) for (text, value), at in first.items() for item in items.get(value, ()))
+        hits = np.bincount(self._known_runs(numbers, ends, self.shingle)[0], minlength=len(texts))
+        for t in np.flatnonzero(hits >= max(1, self.fewest)):
             best: dict[int, tuple[float, int]] = {}
             own = numbers[begins[t]:begins[t] + counts[t]]
             for item, similarity, at in self._windows(own):
@@ -114,18 +131,12 @@ class _Portion:
         waiting: list[tuple[int, np.ndarray, np.ndarray]] = []  # words, first word and shingles of windows
         gathered = 0
         for words in self.of_size:
-            if min(words, len(numbers)) < min(self.shingle, words):
-                continue
-            if words < self.shingle:  # an item shorter than a shingle is one shingle of its own length
-                hashes, size = self._mixed(numbers, np.arange(len(numbers) - words + 1), words), 1
-                at = np.flatnonzero(self._is_known(hashes))
-            else:
-                hashes, size = shingles, min(self._runs(words), len(shingles))
-                at = np.flatnonzero(seen[size:] - seen[:-size] >= self.least * self._runs(words))
+            size = min(self._runs(words), len(shingles))
+            at = np.flatnonzero(seen[size:] - seen[:-size] >= self.least * self._runs(words))
             step = max(1, _GATHERED // size)
             for k in range(0, len(at), step):
                 some = at[k:k + step]
-                waiting.append((words, some, hashes[some[:, None] + np.arange(size)]))
+                waiting.append((words, some, shingles[some[:, None] + np.arange(size)]))
                 gathered += some.size * size
                 if gathered >= _GATHERED:
                     yield from self._matches(waiting)

@@ -64,6 +64,17 @@ def test_passages_match_all_windows(spark, monkeypatch, portion):
     assert sorted(((r.doc_id, r.text or "") for r in clean.collect()), key=str) == sorted(((d, t or "") for row, (d, t) in enumerate(docs) if row not in held), key=str)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_texts(spark):
+    items = [(1, "two words"), (2, "Two, words"), (3, "lone"), (4, "one two three four"), (5, "a longer item of seven words here")]
+    docs = [(1, "here are two words inside a text, and two words again"), (2, "it ends with two"), (3, "words begin this one text"), (4, "two other words are apart here"),
+            (5, "so one two three four it is"), (6, "one two three is not enough of it"), (7, "lone"), (8, "the last of these words is lone")]
+    df, bench = spark.createDataFrame(docs, "doc_id bigint, text string").coalesce(1), spark.createDataFrame(items, "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id): (r.similarity, r.first_word, r.n_words) for r in dc.passages(df, bench).collect()}
+    assert got == {(1, 1): (1.0, 2, 2), (1, 2): (1.0, 2, 2), (5, 4): (1.0, 1, 4), (7, 3): (1.0, 0, 1), (8, 3): (1.0, 6, 1)}
+    assert {k: v[0] for k, v in got.items()} == slow(docs, items)
+    assert sorted(r.doc_id for r in dc.without_passages(df, bench).collect()) == [2, 3, 4, 6]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id bigint, text string")
     bench = spark.createDataFrame([], "item_id bigint, text string")
