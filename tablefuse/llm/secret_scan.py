@@ -29,8 +29,8 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 LEAST_VALUE, LEAST_ACCESS = 6, 20
 
-#: Texts that the formats are learned from, about; and examples of each kind, at most.
-SAMPLE_TEXTS, EXAMPLES = 20_000, 400
+#: Examples that the format of each kind is learned from, at most.
+EXAMPLES = 400
 LEAST_EXAMPLES = 10
 #: By how much a character must be likelier in a format than in ordinary tokens, on average, as a logarithm.
 LEAST_GAIN = 0.7
@@ -91,11 +91,9 @@ class Formats:
         return sorted(found + [Span(at, 3, at + len(token), at) for at, token in candidates(text, found) if self.fits(token)])
 
 
-def learned_formats(docs: DataFrame, text_col: str = "text", sample_texts: int = SAMPLE_TEXTS, examples: int = EXAMPLES) -> Formats:
-    """Formats of the credentials in ``docs``, from about ``sample_texts`` of its texts."""
+def learned_formats(docs: DataFrame, text_col: str = "text", examples: int = EXAMPLES) -> Formats:
+    """Formats of the credentials in ``docs``, from up to ``examples`` of each kind among all its texts."""
     texts = docs.select(F.col(text_col).alias("text"))
-    every = max(1, texts.count() // sample_texts)
-    sample = texts.filter(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,7 +105,7 @@ def learned_formats(docs: DataFrame, text_col: str = "text", sample_texts: int =
                 kinds, values = ([x[i] for x in found] for i in (0, 1))
                 yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(values, pa.string())], ["kind", "value"])
 
-    found = sample.mapInArrow(run, "kind int, value string").distinct().checkpoint()
+    found = texts.mapInArrow(run, "kind int, value string").distinct().checkpoint()
     drawn = {kind: [r["value"] for r in found.filter(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(n).collect()]
              for kind, n in enumerate((examples, examples, examples, 5 * examples))}
     return Formats({k: v for k, v in drawn.items() if k < 3}, drawn[3])
