@@ -5,7 +5,8 @@ pairs cannot be close.  Pivots (a sample of the vectors) split the space into
 cells; each vector lives in the cell of its nearest pivot.  A vector is also
 copied to each earlier cell that could hold a partner of it: one whose
 covering radius it comes within reach of, and whose pivot is at most two radii
-further from it than its own.  Cells then join on their own.
+further from it than its own.  Cells then join on their own.  Vectors of each
+length have pivots and cells of their own, and never meet those of another.
 
 Equal vectors are joined once, with their number as weight.  A cell with many
 vectors is cut into parts; each part is held by one task while the rest of the
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from tablefuse.sources.workspace import ensure_checkpoint_dir
 
 #: Vectors that a cell holds on average, and that a task holds at most while others stream past.
 CELL_ROWS = 8192
-#: Most pivots; they are sent to every task.
+#: Most pivots for vectors of one length; they are sent to every task.
 MOST_PIVOTS = 1024
 _STREAMED_ROWS = 512
 #: Radians by which rounding may blur an angle; only the choice of cells uses it.
@@ -43,22 +45,27 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
+def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of a batch for each length of their vectors."""
+    lengths = pc.list_value_length(batch["vector"]).to_numpy()
+    for n in (found := np.unique(lengths)):
+        yield int(n), batch if len(found) == 1 else batch.filter(pa.array(lengths == n))
+
+
 def _angles(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(units @ pivots.T, -1, 1))
 
 
 def usable(vectors: DataFrame, vec_col: str) -> DataFrame:
-    """Rows whose vector has a direction: no null or non-finite component, not all zero, of the commonest length."""
+    """Rows whose vector has a direction: no null or non-finite component, not all zero."""
     v = F.col(vec_col)
-    sound = vectors.filter(
+    return vectors.filter(
         v.isNotNull() & (F.size(v) > 0) & F.exists(v, lambda x: x != 0)
         & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
-    lengths = sound.groupBy(F.size(v).alias("n")).agg(F.count("*").alias("rows")).orderBy(F.desc("rows"), "n").first()
-    return sound.filter(F.size(v) == (lengths["n"] if lengths else 0))
 
 
 def close_pairs(nodes: DataFrame, least_cosine: float, cell_rows: int = CELL_ROWS) -> DataFrame:
-    """Links among ``nodes`` (node bigint, vector array, copies bigint; distinct vectors of one length).
+    """Links among ``nodes`` (node bigint, vector array, copies bigint; distinct vectors).
 
     Returns two kinds of rows (src, dst, n).  With ``dst`` null, ``n`` vectors
     (copies counted) are linked with ``src``; sum them over all rows of a node.
@@ -66,19 +73,27 @@ def close_pairs(nodes: DataFrame, least_cosine: float, cell_rows: int = CELL_ROW
     spanning forest of the links found by each task.
     """
     spark = nodes.sparkSession
-    total = nodes.count()
-    if total == 0:
-        return spark.createDataFrame([], "src bigint, dst bigint, n bigint")
     reach = math.acos(least_cosine) + _SLACK
-    n_pivots = min(MOST_PIVOTS, -(-total // cell_rows))
-    sample = nodes.orderBy(F.xxhash64("vector"), "node").limit(n_pivots).select("vector").toArrow()
-    pivots = _matrix(sample["vector"].combine_chunks())
+    length = F.size("vector").alias("length")
+    lengths = nodes.groupBy(length).agg(F.least(F.lit(MOST_PIVOTS), F.ceil(F.count("*") / cell_rows)).alias("pivots"))
+    # by hash, the vectors of a length fall into as many groups as it gets pivots; one of each group is a pivot
+    drawn = (nodes.select("node", length, F.xxhash64("vector").alias("hash")).join(F.broadcast(lengths), "length")
+             .groupBy("length", F.pmod("hash", "pivots")).agg(F.min("node").alias("node")).select("node"))
+    sample = nodes.join(F.broadcast(drawn), "node").select("vector").toArrow().combine_chunks()
+    if not sample.num_rows:
+        return spark.createDataFrame([], "src bigint, dst bigint, n bigint")
+    n_pivots = 0
+    pivots: dict[int, tuple[slice, np.ndarray]] = {}  # for each length: its cells and their pivots
+    for n, some in _by_length(sample.to_batches()[0]):
+        pivots[n] = slice(n_pivots, n_pivots + some.num_rows), _matrix(some["vector"])
+        n_pivots += some.num_rows
 
     def home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                angles = _angles(_matrix(batch["vector"]), pivots)
-                cell = angles.argmin(axis=1)
+        for whole in batches:
+            for n, batch in _by_length(whole):
+                cells, own_pivots = pivots[n]
+                angles = _angles(_matrix(batch["vector"]), own_pivots)
+                cell = angles.argmin(axis=1) + cells.start
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell.astype(np.int32)), pa.array(angles.min(axis=1))],
                                                  [*batch.schema.names, "cell", "angle"])
 
@@ -91,14 +106,16 @@ def close_pairs(nodes: DataFrame, least_cosine: float, cell_rows: int = CELL_ROW
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each part of a cell that a vector has to meet; it is held by its own part (role 0)."""
-        for whole in batches:
+        for n, whole in (x for batch in batches for x in _by_length(batch)):
+            cells, own_pivots = pivots[n]
             for at in range(0, whole.num_rows, _STREAMED_ROWS):
                 batch = whole.slice(at, _STREAMED_ROWS)
-                angles, cell = _angles(_matrix(batch["vector"]), pivots), batch["cell"].to_numpy()
+                angles, cell = _angles(_matrix(batch["vector"]), own_pivots), batch["cell"].to_numpy()
                 own = batch["angle"].to_numpy()[:, None]
-                visits = (angles <= radius + reach) & (angles <= own + 2 * reach) & (np.arange(n_pivots) < cell[:, None])
-                visits[np.arange(len(cell)), cell] = True
+                visits = (angles <= radius[cells] + reach) & (angles <= own + 2 * reach) & (np.arange(cells.start, cells.stop) < cell[:, None])
+                visits[np.arange(len(cell)), cell - cells.start] = True
                 row, to = np.nonzero(visits)
+                to += cells.start
                 times = parts[to]
                 part = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
                 row, to = np.repeat(row, times), np.repeat(to, times)
@@ -187,9 +204,10 @@ def vector_components(vectors: DataFrame, least_cosine: float = 0.9, id_col: str
     Two vectors are linked if their cosine, in double precision, is at least
     ``least_cosine``.  ``n_links`` counts the other rows linked with a row,
     ``component_id`` is the smallest id reachable over links, and ``kept`` marks
-    the rows that carry it.  Vectors that are null, empty, zero, of an uncommon
-    length or with null or non-finite components link with nothing.  Null ids
-    are linked but never name a component that has another id; such rows are not kept.
+    the rows that carry it.  Vectors of different lengths are never linked, and
+    those that are null, empty, zero or with null or non-finite components link
+    with nothing.  Null ids are linked but never name a component that has
+    another id; such rows are not kept.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vec_col).alias("vector"))
