@@ -10,6 +10,10 @@ level by level,
   follow, and the share of bad pages among the labelled ones, must lie within
   Hoeffding bounds.
 
+The tree goes down to the last segment of every path.  Where a branch has a
+single path left, or too few pages for any bound to tell them apart, all that
+follows is known to merge, and is named at once.
+
 Each path through the resulting tree is a template.  Pages that a rule judges
 are its labels.  A template is rejected if the share of bad pages among its
 labelled ones, smoothed towards a prior, is high.  So pages without a rule are
@@ -22,6 +26,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +40,6 @@ SHAPES = {"end": r"\A\z", "number": r"\A[0-9]+\z", "numbered": r"\A[0-9]+[^0-9]"
 
 @dataclass(frozen=True)
 class TreeSettings:
-    depth: int = 3  # levels of the tree; what follows them in a path is one wildcard
     least_share: float = 0.05  # of its siblings' pages, for a segment to stay as it is
     least_pages: int = 5
     doubt: float = 0.05  # chance that the bound keeps equal branches apart
@@ -64,7 +68,7 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def _sums(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in ("pages", "labelled", "bad", *SHAPES)))
+    return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in ("paths", "pages", "labelled", "bad", *SHAPES)))
 
 
 def templates(paths: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
@@ -75,16 +79,18 @@ def templates(paths: DataFrame, settings: TreeSettings = TreeSettings()) -> Data
     """
     rows = paths.withColumn("segments", F.split(F.regexp_replace("path", r"\A/", ""), "/")).withColumn("template", F.lit(""))
     bound = math.sqrt(0.5 * math.log(2 / settings.doubt))
+    few = min(settings.least_pages, 4 * bound * bound)  # below it, segments are rare and shares, at most 1 apart, lie within the bounds
+    done: list[DataFrame] = []
 
     def differs(part: str, whole: str, n: str, all_n: str) -> Column:
         gap = F.abs(F.col(part) / F.col(n) - F.col(whole) / F.col(all_n))
         return (F.col(n) > 0) & (F.col(all_n) > 0) & (gap > bound * (1 / F.sqrt(n) + 1 / F.sqrt(all_n)))
 
-    for level in range(settings.depth):
+    for level in count():
         following = F.coalesce(F.get("segments", F.lit(level + 1)), F.lit(""))
         rows = rows.withColumn("segment", F.coalesce(F.get("segments", F.lit(level)), F.lit("")))
         found = _sums(rows.select("host", "template", "segment", "pages", "labelled", "bad", *(
-            F.when(following.rlike(shape), F.col("pages")).otherwise(0).alias(name) for name, shape in SHAPES.items())),
+            F.when(following.rlike(shape), F.col("pages")).otherwise(0).alias(name) for name, shape in SHAPES.items()), F.lit(1).alias("paths")),
             "host", "template", "segment").checkpoint()
         siblings = found.groupBy("host", "template").agg(F.sum("pages").alias("all_pages"))
         common = (F.col("segment") == "") | (F.col("pages") >= F.greatest(F.lit(settings.least_pages), settings.least_share * F.col("all_pages")))
@@ -92,17 +98,23 @@ def templates(paths: DataFrame, settings: TreeSettings = TreeSettings()) -> Data
         named = (found.join(siblings, ["host", "template"])
                  .withColumn("branch", F.when(common, F.col("segment")).otherwise("*")).checkpoint())
         branches = _sums(named, "host", "template", "branch")
-        together = _sums(branches, "host", "template").toDF("host", "template", *(f"all_{c}" for c in ("pages", "labelled", "bad", *SHAPES)))
+        together = _sums(branches, "host", "template").toDF("host", "template", *(f"all_{c}" for c in ("paths", "pages", "labelled", "bad", *SHAPES)))
         apart = reduce(Column.__or__, [differs("bad", "all_bad", "labelled", "all_labelled")]
                        + [differs(s, f"all_{s}", "pages", "all_pages") for s in SHAPES])
         merged = (branches.join(together, ["host", "template"])
-                  .select("host", "template", "branch", F.when(apart | (F.col("branch") == ""), F.col("branch")).otherwise("~").alias("node")))
-        names = named.join(merged, ["host", "template", "branch"]).select("host", "template", "segment", "node")
+                  .select("host", "template", "branch", F.when(apart | (F.col("branch") == ""), F.col("branch")).otherwise("~").alias("node"),
+                          ((F.col("all_pages") < few) | (F.col("all_paths") == 1)).alias("merges")))
+        names = named.join(merged, ["host", "template", "branch"]).select("host", "template", "segment", "node", "merges")
+        rest = F.transform(F.slice("segments", level + 1, F.greatest(F.size("segments") - level, F.lit(0))), lambda x: F.when(x == "", "").otherwise("~"))
+        following = F.when(F.col("merges"), F.array_join(rest, "/")).otherwise(F.col("node"))
         rows = (rows.join(names, ["host", "template", "segment"])
-                .withColumn("template", F.when(F.size("segments") > level, F.concat("template", F.lit("/"), "node")).otherwise(F.col("template")))
-                .drop("node", "segment"))
-    deeper = F.size("segments") > settings.depth
-    return rows.withColumn("template", F.when(deeper, F.concat("template", F.lit("/**"))).otherwise(F.col("template"))).drop("segments")
+                .withColumn("template", F.when(F.size("segments") > level, F.concat("template", F.lit("/"), following)).otherwise(F.col("template")))
+                .withColumn("ended", F.col("merges") | (F.size("segments") <= level))
+                .drop("node", "segment", "merges").checkpoint())
+        done.append(rows.filter("ended"))
+        rows = rows.filter("not ended").drop("ended")
+        if rows.filter(F.size("segments") > level + 1).isEmpty():
+            return reduce(DataFrame.unionByName, done, rows.withColumn("ended", F.lit(True))).drop("ended")
 
 
 def judged(pages: DataFrame, rules: dict[str, str], settings: TreeSettings = TreeSettings(), id_col: str = "page_id",

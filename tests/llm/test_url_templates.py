@@ -43,5 +43,20 @@ def test_templates_spread_the_labels_of_their_host(spark):
     assert not {r.template for r in got if "/en/" in r.path and "mixed" in r.host} & {r.template for r in got if "/shop/" in r.path}
 
 
+def test_branches_far_down_a_path_are_told_apart(spark):
+    # an invented host whose kinds of pages differ only in the fourth or the seventh segment
+    for way in ("a/b", "a/b/c/d/e"):
+        urls = [f"http://deep.net/{x}" for i in range(40) for x in (f"es/{way}/ads/{i}", f"en/{way}/ads/{i}", f"en/{way}/help/{'abcdefgh'[i % 8]}{'ijklm'[i // 8]}")]
+        got = judged(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"), RULES).collect()
+        assert len(got) == 120 and {("help" in r.path, r.verdict) for r in got} == {(False, "block"), (True, "allow")}
+
+
+def test_single_and_few_deep_paths(spark):
+    # invented: a path of 300 segments seen often, and few pages of different depth
+    urls = ["http://long.org/" + "x/" * 299 + "x"] * 9 + ["http://few.org/a/b//c/d", "http://few.org/a/b", "http://few.org/a/"]
+    got = {r.path: r.template for r in judged(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"), RULES).collect()}
+    assert got == {"/" + "x/" * 299 + "x": "/~" * 300, "/a/b//c/d": "/~/~//~/~", "/a/b": "/~/~", "/a/": "/~/"}
+
+
 def test_empty_table(spark):
     assert judged(spark.createDataFrame([], "page_id bigint, url string"), RULES).collect() == []
