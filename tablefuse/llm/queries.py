@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefuse.llm import decontaminate, licenses, mixing, quality_rules, secret_scan, simhash_dedup, toxicity, url_templates, vector_dedup
+from tablefuse.llm import ball_tree, decontaminate, licenses, max_score, mixing, quality_rules, secret_scan, simhash_dedup, toxicity, url_templates, vector_dedup
 
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
@@ -94,3 +94,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = quality_rules.trained(docs, training_labels(spark, data_dir))
     return quality_rules.scored(docs, rules).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ball_tree.ranked_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=10)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty vectors with the highest inner product for every twentieth embedding."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return max_score.top_vectors(vectors.filter("vec_id % 20 = 0"), vectors, k=20, scale=64)

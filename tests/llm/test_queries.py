@@ -28,3 +28,10 @@ def test_whole_table(spark, data_root, name):
 def test_benchmark_passages(spark, data_root):
     found = queries.benchmark_passages(spark, f"{data_root}/sf0.001").collect()
     assert found and all(r.similarity >= 0.8 for r in found)
+
+
+def test_searches_return_full_lists(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    vectors = queries.nearest_vectors(spark, folder).collect()
+    assert len(vectors) == 20 * spark.read.parquet(f"{folder}/embeddings.parquet").filter("vec_id % 20 = 0").count()
+    assert {r["rank"] for r in queries.best_documents(spark, folder).collect()} == set(range(1, 11))
