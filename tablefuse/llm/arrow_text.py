@@ -7,6 +7,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text that a task unpacks into Python objects at once.  A single longer text is a piece of its own.
 PIECE_BYTES = 1 << 21
@@ -15,7 +16,7 @@ PIECE_BYTES = 1 << 21
 def pieces(batch: pa.RecordBatch, column: str, most: int = PIECE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut a batch into runs of rows with at most ``most`` bytes of text; null texts come as b""."""
     texts = batch.column(batch.schema.get_field_index(column)).cast(pa.large_binary())
-    ends = np.cumsum(np.asarray(pa.compute.fill_null(pa.compute.binary_length(texts), 0), dtype=np.int64))
+    ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64))
     start = 0
     while start < batch.num_rows:
         before = ends[start - 1] if start else 0

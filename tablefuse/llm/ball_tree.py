@@ -21,6 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -193,7 +194,7 @@ def _trees(batches: Iterator[pa.RecordBatch], weights: np.ndarray, n_docs: int,
 
     n_rows = n_entries = 0
     for batch in batches:
-        batch = batch.filter(pa.compute.and_(pa.compute.greater(pa.compute.list_value_length(batch["terms"]), 0), batch["id"].is_valid()))
+        batch = batch.filter(pc.and_(pc.greater(pc.list_value_length(batch["terms"]), 0), batch["id"].is_valid()))
         for at in range(0, batch.num_rows, 256):
             part = batch.slice(at, 256)
             waiting.append(part)
