@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablefuse.sources.workspace import ensure_checkpoint_dir
+
 
 def group_sum(df: DataFrame, keys: Sequence[str], value: str, total: str = "total",
               rows: str | None = None) -> DataFrame:
@@ -69,7 +71,10 @@ def rank_within(df: DataFrame, partition: Sequence[str], value: str, out: str) -
     window runs over distinct (partition, value) pairs and the rank is joined
     back.  A partition with a huge number of rows but few distinct values,
     such as a very large file of small counts, then never sits in one task.
+    The rows are read twice, so they are checkpointed rather than computed twice.
     """
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     distinct = df.select(*partition, value).filter(F.col(value).isNotNull()).distinct()
     ranked = distinct.withColumn(
         out, F.dense_rank().over(Window.partitionBy(*partition).orderBy(F.col(value).desc())))

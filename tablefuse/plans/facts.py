@@ -82,12 +82,13 @@ def enrich(rows: DataFrame, brands: DataFrame, how: str = "inner",
 
 
 def enriched_model_totals(rows: DataFrame, brands: DataFrame) -> DataFrame:
-    """Thefts per vehicle text, with each matching brand and its origin attached.
+    """Thefts and rows per vehicle text, with each matching brand and its origin attached.
 
     Enough for totals by brand or origin: many rows share a vehicle text, so
     this tests each text once instead of every row.
     """
-    return enrich(rows.groupBy("make_model").agg(F.sum("thefts").alias("thefts")), brands)
+    totals = rows.groupBy("make_model").agg(F.sum("thefts").alias("thefts"), F.count("*").alias("rows"))
+    return enrich(totals, brands)
 
 
 def enriched_facts(reports: DataFrame, brands: DataFrame) -> DataFrame:

@@ -150,8 +150,8 @@ def rank_within_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current line's dense rank by corrected count within its file, beside the supplied rank."""
     t = _t(spark, data_dir)
     rows = facts.corrected_reports(_current(t), t.theft_updates)
-    ranked = rank_within(rows.withColumn("old_rank", parse_int("rank")), ["source_file"],
-                         "thefts", "new_rank")
+    ranked = rank_within(rows.select("source_file", "line_no", "thefts", parse_int("rank").alias("old_rank")),
+                         ["source_file"], "thefts", "new_rank")
     changed = F.when(F.col("old_rank").isNotNull() & F.col("new_rank").isNotNull(),
                      F.col("old_rank") != F.col("new_rank"))
     return ranked.select("source_file", "line_no", "thefts", "old_rank",
@@ -163,7 +163,7 @@ def rank_within_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_sum_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrected thefts and matched pairs per country of origin."""
-    return reports.group_sum_by_origin(_corrected(_t(spark, data_dir)))
+    return reports.group_sum_by_origin(_corrected_totals(_t(spark, data_dir)))
 
 
 def origin_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,8 +214,7 @@ def correction_impact_by_origin(spark: SparkSession, data_dir: str) -> DataFrame
 def enriched_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the raw, current, enriched and unmatched tables in one row."""
     t = _t(spark, data_dir)
-    return quality.enriched_row_count(t.theft_reports, _current(t), _enriched(t),
-                                      facts.unmatched_facts(t.theft_reports, t.brand_origins))
+    return quality.enriched_row_count(t.theft_reports, _current(t), facts.brand_lookup(t.brand_origins))
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:

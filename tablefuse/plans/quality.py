@@ -9,7 +9,7 @@ once however many problems it has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablefuse.functions import (all_null, lenient_double, parse_count, parse_int,
@@ -44,20 +44,25 @@ def reference_projection(reports: DataFrame) -> DataFrame:
                           F.col("thefts").alias("Thefts"), F.col("state").alias("State"))
 
 
-def enriched_row_count(reports: DataFrame, current: DataFrame, enriched: DataFrame,
-                       unmatched: DataFrame) -> DataFrame:
+def enriched_row_count(reports: DataFrame, current: DataFrame, brands: DataFrame) -> DataFrame:
     """One row with the sizes of the raw, current, enriched and unmatched tables.
 
-    The four inputs are tagged and unioned into one global aggregation, so
-    the counts come from a single job without joining one-row tables.
+    Brands are matched once, with the distinct vehicle texts; a text carries
+    its number of rows.  The parts' counts are added up in one aggregation.
     """
-    tagged = (reports.select(F.lit(0).alias("_t"))
-              .unionAll(current.select(F.lit(1).alias("_t")))
-              .unionAll(enriched.select(F.lit(2).alias("_t")))
-              .unionAll(unmatched.select(F.lit(3).alias("_t"))))
-    names = ["report_rows", "current_rows", "enriched_rows", "unmatched_rows"]
-    return tagged.agg(*[F.count_if(F.col("_t") == i).cast("bigint").alias(n)
-                        for i, n in enumerate(names)])
+    texts = current.groupBy("make_model").agg(F.count("*").alias("rows"))
+    matched = (contains_join(texts, brands, "make_model", "car_brand")
+               .groupBy("make_model", "rows").agg(F.count("*").alias("brands")))
+    none = F.lit(0).cast("bigint")
+
+    def part(source: DataFrame, **counts: Column) -> DataFrame:
+        return source.agg(*(F.coalesce(counts.get(c, none), none).alias(c) for c in ("raw", "current", "pairs", "matched")))
+
+    parts = (part(reports, raw=F.count("*"))
+             .unionAll(part(texts, current=F.sum("rows")))
+             .unionAll(part(matched, pairs=F.sum(F.col("rows") * F.col("brands")), matched=F.sum("rows"))))
+    return parts.agg(F.sum("raw").alias("report_rows"), F.sum("current").alias("current_rows"), F.sum("pairs").alias("enriched_rows"),
+                     (F.sum("current") - F.sum("matched")).alias("unmatched_rows"))
 
 
 def validate_report_rows(current: DataFrame) -> DataFrame:

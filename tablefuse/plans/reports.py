@@ -22,10 +22,10 @@ def _origin(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("country_of_origin", "origin")
 
 
-def group_sum_by_origin(facts: DataFrame) -> DataFrame:
-    """Total thefts and matched pairs per country of origin (NULL origin is a group)."""
-    return _origin(group_sum(facts, ["country_of_origin"], "thefts", "total_thefts",
-                             rows="matched_rows"))
+def group_sum_by_origin(totals: DataFrame) -> DataFrame:
+    """Total thefts and matched pairs per country of origin (NULL origin is a group), from totals per vehicle text."""
+    return _origin(totals.groupBy("country_of_origin").agg(
+        F.sum("thefts").alias("total_thefts"), F.sum("rows").alias("matched_rows")))
 
 
 def origin_totals(facts: DataFrame) -> DataFrame:

@@ -70,3 +70,7 @@ def test_each_model_year_sits_in_one_partition(spark, data):
     spread = placed.groupBy("model_year").agg(F.countDistinct("_p").alias("n")).collect()
     assert spread and all(r.n == 1 for r in spread)
     assert placed.count() == jobs.enriched_facts(spark, data).count()
+
+
+def test_row_counts_match_brands_once(spark, data):
+    assert plan(jobs.enriched_row_count(spark, data)).count("contains(") <= 2  # once in the tree, once in the details
