@@ -9,6 +9,7 @@ from tablefuse.functions.text import (
     parse_count,
     parse_int,
     parse_year,
+    plain_key,
     strip_pad,
     state_key,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "parse_count",
     "parse_int",
     "parse_year",
+    "plain_key",
     "strip_pad",
     "state_key",
 ]

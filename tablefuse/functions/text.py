@@ -84,6 +84,11 @@ def model_key(c: Column | str) -> Column:
     return blank_to_null(k)
 
 
+def plain_key(c: Column | str) -> Column:
+    """Text without outer spaces and no-break spaces, inner runs of them made one space, lower-cased; NULL if empty."""
+    return blank_to_null(F.lower(F.regexp_replace(strip_pad(c), f"[{PAD_CHARS}]+", " ")))
+
+
 def all_null(*cols: str) -> Column:
     """True when every listed column is NULL."""
     return F.coalesce(*[F.col(c) for c in cols]).isNull()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablefuse.functions import parse_int
 from tablefuse.operators.match import contains_join as substring_join
 from tablefuse.operators.rank import rank_within
-from tablefuse.plans import corrections, facts, insights, models, quality, reports
+from tablefuse.plans import agencies, attribution, corrections, facts, insights, models, quality, reports, suggestions, summaries
 from tablefuse.sources.tables import Tables
 
 
@@ -399,3 +399,39 @@ def origin_guess_for_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested origins for unmatched rows, learned from matched rows."""
     t = _t(spark, data_dir)
     return insights.origin_guess(_enriched(t), facts.unmatched_facts(t.theft_reports, t.brand_origins))
+
+
+def brand_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For vehicle texts without a listed brand, the brands that they most likely misspell."""
+    t = _t(spark, data_dir)
+    return suggestions.brand_spelling_suggestions(facts.unmatched_facts(t.theft_reports, t.brand_origins), t.brand_origins)
+
+
+def correction_target_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For corrections that hit no line, the line that they probably mean."""
+    t = _t(spark, data_dir)
+    return suggestions.correction_target_suggestions(_current(t), t.theft_updates)
+
+
+# Attribution over time, agencies, states
+
+
+def brand_attribution_at_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's brand by the model-family lookup as it was on delivery, beside today's."""
+    t = _t(spark, data_dir)
+    return attribution.brand_attribution_at_delivery(_current(t), t.model_patterns)
+
+
+def delivery_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When agencies sent the exports of several months in quick succession."""
+    return agencies.delivery_bursts(_t(spark, data_dir).theft_reports)
+
+
+def agency_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods over which each agency's monthly totals keep to one level."""
+    return agencies.agency_level_shifts(_corrected_rows(_t(spark, data_dir)))
+
+
+def state_model_specialities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more often each model is stolen in a state than in the whole country."""
+    return summaries.state_model_specialities(_corrected_rows(_t(spark, data_dir)))

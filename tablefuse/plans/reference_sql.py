@@ -641,3 +641,156 @@ by_pattern AS (
 )
 SELECT c.source_file, c.line_no, c.make_model, c.thefts, m.car_brand, m.country_of_origin, m.matched_by
 FROM corrected c LEFT JOIN (FROM by_name UNION ALL FROM by_pattern) m ON c.make_model = m.t""")
+
+
+def _plain(c: str) -> str:
+    """Outer spaces and no-break spaces removed, inner runs of them one space, lower case; NULL if empty."""
+    return (f"nullif(lower(regexp_replace(trim({c}, ' ' || chr(160)), '[ ' || chr(160) || ']+', ' ', 'g')), '')")
+
+
+CORRECTION_TARGET_SUGGESTIONS_SQL = _with(f"""
+, given AS (
+  SELECT DISTINCT update_id, agency, report_month, make_model, {_int('model_year')} AS y, trim(rank, ' ') AS r, {_plain('make_model')} AS form
+  FROM theft_updates WHERE {_count('thefts')} IS NOT NULL
+),
+missed AS (
+  SELECT * FROM given g WHERE NOT EXISTS (
+    SELECT 1 FROM parsed p WHERE p.agency = g.agency AND p.report_month = g.report_month AND p.make_model = g.make_model AND p.model_year = g.y)
+)
+SELECT m.update_id, CASE WHEN p.model_year = m.y THEN 'spelling' ELSE 'model_year' END AS mismatch,
+       p.source_file, p.line_no, p.make_model, p.model_year
+FROM missed m JOIN parsed p ON p.agency = m.agency AND p.report_month = m.report_month AND {_plain('p.make_model')} = m.form
+QUALIFY row_number() OVER (PARTITION BY m.update_id ORDER BY coalesce(p.model_year = m.y, false) DESC,
+                           coalesce(trim(p.rank, ' ') = m.r, false) DESC, p.source_file, p.line_no) = 1""")
+
+BRAND_ATTRIBUTION_AT_DELIVERY_SQL = _with("""
+, patterns AS (SELECT *, trim(pattern, ' ' || chr(160)) AS p FROM model_patterns WHERE length(p) > 0),
+pairs AS (
+  SELECT t, pattern_id, length(p) AS n, car_brand, country_of_origin, added_on
+  FROM (SELECT DISTINCT make_model AS t FROM cur) JOIN patterns ON contains(t, p)
+),
+now_best AS (FROM pairs QUALIFY row_number() OVER (PARTITION BY t ORDER BY n DESC, pattern_id) = 1),
+then_best AS (
+  SELECT c.source_file, c.line_no, p.car_brand, p.country_of_origin
+  FROM cur c JOIN pairs p ON p.t = c.make_model AND p.added_on <= c.loaded_at
+  QUALIFY row_number() OVER (PARTITION BY c.source_file, c.line_no ORDER BY n DESC, pattern_id) = 1
+)
+SELECT c.source_file, c.line_no, c.make_model, t.car_brand AS brand_then, t.country_of_origin AS origin_then,
+       n.car_brand AS brand_now, n.country_of_origin AS origin_now,
+       t.car_brand IS DISTINCT FROM n.car_brand OR t.country_of_origin IS DISTINCT FROM n.country_of_origin AS changed
+FROM cur c LEFT JOIN then_best t USING (source_file, line_no) LEFT JOIN now_best n ON n.t = c.make_model""")
+
+DELIVERY_BURSTS_SQL = """
+WITH d AS (SELECT agency, source_file, loaded_at, min(report_month) AS m FROM theft_reports GROUP BY ALL),
+begun AS (
+  SELECT *, coalesce(loaded_at - lag(loaded_at) OVER w < INTERVAL 168 HOURS, false) AS goes_on
+  FROM d WINDOW w AS (PARTITION BY agency ORDER BY loaded_at)
+),
+numbered AS (
+  SELECT *, sum(CASE WHEN goes_on THEN 0 ELSE 1 END) OVER (PARTITION BY agency ORDER BY loaded_at, source_file ROWS UNBOUNDED PRECEDING) AS burst
+  FROM begun
+)
+SELECT agency, min(loaded_at) AS burst_start, max(loaded_at) AS burst_end, count(*) AS deliveries, count(DISTINCT m) AS months,
+       min(m) AS first_month, max(m) AS last_month
+FROM numbered GROUP BY agency, burst HAVING count(DISTINCT m) > 1"""
+
+STATE_MODEL_SPECIALITIES_SQL = _with(f"""
+, k AS (SELECT {_state_key('state')} AS s, {_plain('make_model')} AS m, thefts FROM corrected
+        WHERE thefts IS NOT NULL AND s IS NOT NULL AND m IS NOT NULL)
+SELECT s AS state_key, m AS model_key, CAST(sum(thefts) AS BIGINT) AS total_thefts,
+       sum(thefts) / nullif(sum(sum(thefts)) OVER (PARTITION BY s), 0) AS state_share,
+       sum(sum(thefts)) OVER (PARTITION BY m) / nullif(sum(sum(thefts)) OVER (), 0) AS country_share,
+       state_share / nullif(country_share, 0) AS quotient
+FROM k GROUP BY s, m""")
+
+THEFT_STATISTICS_TABLE_SQL = SINGLE_BRAND_ATTRIBUTION_SQL.replace(
+    "SELECT c.source_file, c.line_no, c.make_model, c.thefts, m.car_brand, m.country_of_origin, m.matched_by", f"""
+, r AS (
+SELECT CAST(date_trunc('month', c.report_month) AS DATE) AS month, CAST(date_trunc('year', c.report_month) AS DATE) AS year,
+       {_state_key('c.state')} AS s, m.country_of_origin AS o, c.thefts, c.agency""") + """
+)
+SELECT CASE WHEN grouping(month) = 0 THEN 'month' WHEN grouping(year) = 0 THEN 'year' ELSE 'all' END AS period,
+       grouping(s) = 0 AS by_state, grouping(o) = 0 AS by_origin, coalesce(month, year) AS period_start, s AS state_key, o AS origin,
+       CAST(sum(thefts) AS BIGINT) AS total_thefts, count(DISTINCT agency) AS agencies
+FROM r GROUP BY GROUPING SETS ((month, s, o), (month, s), (month, o), (month), (year, s, o), (year, s), (year, o), (year), (s, o), (s), (o), ())
+HAVING count(*) > 0"""
+
+# The state of every line at each instant at which something arrives that may change it, then only the changes.
+REPORT_LINE_HISTORY_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT source_file, line_no, loaded_at, agency, report_month, make_model, {_int('model_year')} AS y, {_count('thefts')} AS c
+  FROM theft_reports WHERE coalesce(state, rank, make_model, model_year, thefts) IS NOT NULL
+),
+u AS (
+  SELECT DISTINCT update_id, agency, report_month, make_model, {_int('model_year')} AS y, {_count('thefts')} AS c, submitted_at
+  FROM theft_updates WHERE {_count('thefts')} IS NOT NULL AND {_int('model_year')} IS NOT NULL
+),
+instants AS (
+  SELECT l.source_file, l.line_no, d.loaded_at AS t
+  FROM (SELECT DISTINCT source_file, line_no FROM v) l JOIN (SELECT DISTINCT source_file, loaded_at FROM theft_reports) d USING (source_file)
+  UNION
+  SELECT v.source_file, v.line_no, u.submitted_at
+  FROM v JOIN u ON v.agency = u.agency AND v.report_month = u.report_month AND v.make_model = u.make_model AND v.y = u.y
+),
+delivered AS (
+  SELECT i.*, max(d.loaded_at) AS at
+  FROM instants i JOIN (SELECT DISTINCT source_file, loaded_at FROM theft_reports) d ON d.source_file = i.source_file AND d.loaded_at <= i.t
+  GROUP BY ALL
+),
+winner AS (
+  SELECT d.source_file, d.line_no, d.t, u.c, u.update_id
+  FROM delivered d JOIN v ON v.source_file = d.source_file AND v.line_no = d.line_no AND v.loaded_at = d.at
+  JOIN u ON v.agency = u.agency AND v.report_month = u.report_month AND v.make_model = u.make_model AND v.y = u.y AND u.submitted_at <= d.t
+  QUALIFY row_number() OVER (PARTITION BY d.source_file, d.line_no, d.t ORDER BY u.submitted_at DESC, u.update_id DESC) = 1
+),
+held AS (
+  SELECT d.source_file, d.line_no, d.t, v.agency, v.report_month, v.make_model, v.y,
+         CASE WHEN w.update_id IS NULL THEN v.c ELSE w.c END AS c, v.source_file IS NOT NULL AS present
+  FROM delivered d LEFT JOIN v ON v.source_file = d.source_file AND v.line_no = d.line_no AND v.loaded_at = d.at
+  LEFT JOIN winner w ON w.source_file = d.source_file AND w.line_no = d.line_no AND w.t = d.t
+),
+changes AS (
+  SELECT *, row(present, agency, report_month, make_model, y, c) AS now FROM held
+  WINDOW o AS (PARTITION BY source_file, line_no ORDER BY t)
+  QUALIFY lag(t) OVER o IS NULL OR now IS DISTINCT FROM lag(now) OVER o
+),
+ended AS (SELECT *, lead(t) OVER (PARTITION BY source_file, line_no ORDER BY t) AS valid_to FROM changes)
+SELECT source_file, line_no, t AS valid_from, valid_to, agency, report_month, make_model, y AS model_year, c AS thefts
+FROM ended WHERE present"""
+
+STREAM_CORRECTION_MATCHING_SQL = f"""
+SELECT DISTINCT r.source_file, r.line_no, r.loaded_at, u.update_id, u.submitted_at,
+       {_count('r.thefts')} AS reported_thefts, {_count('u.thefts')} AS corrected_thefts
+FROM theft_reports r JOIN theft_updates u
+  ON r.agency = u.agency AND r.report_month = u.report_month AND r.make_model = u.make_model
+ AND {_int('r.model_year')} = {_int('u.model_year')} AND {_count('u.thefts')} IS NOT NULL
+ AND r.loaded_at BETWEEN u.submitted_at - INTERVAL 2160 HOURS AND u.submitted_at + INTERVAL 2160 HOURS"""
+
+STREAM_SILENT_AGENCY_ALERTS_SQL = """
+WITH a AS (SELECT DISTINCT agency, loaded_at AS t FROM theft_reports)
+SELECT agency, t AS silent_since, t + INTERVAL 2880 HOURS AS alert_due FROM a
+WHERE NOT EXISTS (SELECT 1 FROM a b WHERE b.agency = a.agency AND b.t > a.t AND b.t <= a.t + INTERVAL 2880 HOURS)
+  AND a.t + INTERVAL 2880 HOURS < (SELECT max(loaded_at) FROM theft_reports)"""
+
+# What the history says was known just before each run, totalled, and the totals that differ from the run before.
+REPORT_REVISION_LOG_SQL = f"""
+WITH h AS ({REPORT_LINE_HISTORY_SQL}),
+runs AS (
+  SELECT unnest(generate_series(date_trunc('month', first), date_trunc('month', last) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS run_at
+  FROM (SELECT min(t) AS first, max(t) AS last FROM (SELECT loaded_at AS t FROM theft_reports UNION ALL SELECT submitted_at FROM theft_updates))
+),
+lines AS (
+  SELECT h.*, b.country_of_origin AS origin
+  FROM h JOIN (SELECT DISTINCT car_brand, country_of_origin FROM brand_origins WHERE length(car_brand) > 0) b ON contains(h.make_model, b.car_brand)
+),
+known AS (
+  SELECT r.run_at, l.report_month, l.origin, sum(l.thefts) AS total
+  FROM runs r JOIN lines l ON l.valid_from < r.run_at AND (l.valid_to IS NULL OR l.valid_to >= r.run_at) GROUP BY ALL
+),
+every AS (
+  SELECT r.run_at, g.report_month, g.origin, k.total, lag(k.total) OVER (PARTITION BY g.report_month, g.origin ORDER BY r.run_at) AS old
+  FROM runs r CROSS JOIN (SELECT DISTINCT report_month, origin FROM lines) g
+  LEFT JOIN known k ON k.run_at = r.run_at AND k.report_month = g.report_month AND k.origin IS NOT DISTINCT FROM g.origin
+)
+SELECT run_at, report_month, origin, CAST(old AS BIGINT) AS old_total, CAST(total AS BIGINT) AS new_total
+FROM every WHERE old IS DISTINCT FROM total"""

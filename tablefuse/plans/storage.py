@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablefuse.plans import corrections, facts, quality, reports
+from tablefuse.plans import corrections, facts, history, models, quality, reports, revisions, summaries
 from tablefuse.sources.export_lines import agency_and_month, ingest_lines
 from tablefuse.sources.files import (by_partition, read_csv, register_external_table, write_partitioned,
                                      write_single_csv)
@@ -284,3 +284,39 @@ def theft_report_etl(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return run_theft_report_etl(t.theft_reports, t.brand_origins, t.theft_updates,
                                 out_dir or work_dir(spark, "theft_report_etl", fresh=True))
 
+
+# Statistics, summaries and histories
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to ``path``, replacing what it held, and read them back."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def theft_statistics_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One published table of thefts by state, period and origin with all subtotals, every theft counted once."""
+    t = Tables(spark, data_dir)
+    rows = facts.corrected_reports(facts.current_reports(t.theft_reports), t.theft_updates)
+    attributed = models.with_single_brand(rows, t.brand_origins, t.model_patterns)
+    return _stored(summaries.theft_statistics(attributed), out_dir or work_dir(spark, "theft_statistics_table", fresh=True))
+
+
+def model_variety_by_period(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Estimated number of models stolen in each state over spans of months, from a stored sketch for each state and month."""
+    current = facts.current_reports(Tables(spark, data_dir).theft_reports)
+    sketches = _stored(summaries.monthly_model_sketches(current), out_dir or work_dir(spark, "model_variety_by_period", fresh=True))
+    return summaries.model_variety_by_period(sketches)
+
+
+def report_line_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every value that each report line ever had with the period over which it held, as a stored table."""
+    t = Tables(spark, data_dir)
+    return _stored(history.report_line_history(t.theft_reports, t.theft_updates), out_dir or work_dir(spark, "report_line_history", fresh=True))
+
+
+def report_revision_log(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Every monthly origin total that changed from one monthly run to the next, from a store that is brought up to date."""
+    t, store = Tables(spark, data_dir), store or work_dir(spark, "report_revision_log", fresh=True)
+    revisions.log_revisions(t.theft_reports, t.theft_updates, t.brand_origins, store)
+    return revisions.read_revision_log(spark, store)
