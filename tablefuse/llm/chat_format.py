@@ -51,10 +51,22 @@ def text_parts(text: Column) -> Column:
 
 
 def _visited(parts: Column) -> Column:
-    """Content parts as one text; unknown kinds and null parts add nothing."""
-    pieces = F.transform(parts, lambda p: F.when(p["kind"] == "text", escaped(F.coalesce(p["text"], F.lit(""))))
-                         .when(p["kind"].isin(*TOKENS_PER_UNIT), F.concat(F.lit("<"), p["kind"], F.lit(">"))).otherwise(""))
-    return F.coalesce(F.array_join(pieces, ""), F.lit(""))
+    """Content parts as one text; unknown kinds and null parts add nothing.
+
+    Texts are escaped once a placeholder or the end follows, so that a control
+    string can't come about where two of them meet.
+    """
+
+    def written(so_far: Column) -> Column:
+        return F.concat(so_far["done"], escaped(so_far["open"]))
+
+    def visit(so_far: Column, part: Column) -> Column:
+        placeholder = F.concat(written(so_far), F.lit("<"), part["kind"], F.lit(">"))
+        longer = F.concat(so_far["open"], F.coalesce(part["text"], F.lit("")))
+        return (F.when(part["kind"] == "text", F.struct(so_far["done"].alias("done"), longer.alias("open")))
+                .when(part["kind"].isin(*TOKENS_PER_UNIT), F.struct(placeholder.alias("done"), F.lit("").alias("open"))).otherwise(so_far))
+
+    return F.coalesce(F.aggregate(parts, F.struct(F.lit("").alias("done"), F.lit("").alias("open")), visit, written), F.lit(""))
 
 
 def _attached(parts: Column) -> Column:

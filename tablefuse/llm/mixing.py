@@ -145,10 +145,13 @@ def draw(docs: DataFrame, keep: list[str], mix: Mix = Mix(), id_col: str = "doc_
 def mixed(docs: DataFrame, mix: Mix = Mix(), id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
     """The mixed corpus: the columns of ``docs`` and ``mix_shard``, a row for each time that a document is taken.
 
+    A column ``mix_shard`` that ``docs`` has already, from an earlier mix, is replaced.
+
     Rows of a shard lie together, in random order.  Where the mix takes only
     part of a document (once for each source), its text is the words taken,
     joined by single spaces.
     """
+    docs = docs.drop("mix_shard")
     drawn = draw(docs, docs.columns, mix, id_col, source_col, text_col).select("doc", "size", F.explode("pieces").alias("piece"))
     text = F.when(F.col("piece.words") == F.col("size"), F.col("doc")[text_col]).otherwise(
         F.array_join(F.slice(split_words(F.col("doc")[text_col]), 1, F.col("piece.words").cast("int")), " "))

@@ -39,10 +39,11 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document go into a mix of all sources at weights 3, 1, 2."""
+    """How many words of each document go into a mix of all sources at weights 3, 1, 2, and the shards they are dealt to."""
     drawn = mixing.draw(_table(spark, data_dir, "documents"), ["doc_id"], mixing.Mix(weights=(3, 1, 2), share=1.5, most=2))
     taken = F.aggregate("pieces", F.lit(0).cast("bigint"), lambda n, piece: n + piece["words"])
-    return drawn.select("doc.doc_id", "size", "source_size", "target", taken.alias("taken"))
+    return drawn.select("doc.doc_id", "size", "source_size", "target", taken.alias("taken"),
+                        F.transform("pieces", lambda piece: piece["shard"]).alias("shards"))
 
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:

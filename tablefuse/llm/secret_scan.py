@@ -91,6 +91,11 @@ class Formats:
         return sorted(found + [Span(at, 3, at + len(token), at) for at, token in candidates(text, found) if self.fits(token)])
 
 
+def _decoded(text: bytes) -> str:
+    """A text as Python has it; bytes that aren't UTF-8 become U+FFFD."""
+    return text.decode(errors="replace")
+
+
 def learned_formats(docs: DataFrame, text_col: str = "text", examples: int = EXAMPLES) -> Formats:
     """Formats of the credentials in ``docs``, from up to ``examples`` of each kind among all its texts."""
     texts = docs.select(F.col(text_col).alias("text"))
@@ -99,7 +104,7 @@ def learned_formats(docs: DataFrame, text_col: str = "text", examples: int = EXA
         for batch in batches:
             for _, some in pieces(batch, "text"):
                 found = set()
-                for text in map(bytes.decode, some):
+                for text in map(_decoded, some):
                     spans = pattern_spans(text)
                     found |= {(s.kind, text[s.value:s.end]) for s in spans} | {(3, token) for _, token in candidates(text, spans)}
                 kinds, values = ([x[i] for x in found] for i in (0, 1))
@@ -125,7 +130,7 @@ def found_secrets(docs: DataFrame, formats: Formats, id_col: str = "doc_id", tex
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in pieces(batch, "text"):
-                found = [[(KINDS[s.kind], s.start, s.end, s.value) for s in formats.spans(t.decode())] for t in texts]
+                found = [[(KINDS[s.kind], s.start, s.end, s.value) for s in formats.spans(_decoded(t))] for t in texts]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([[dict(zip(("kind", "start", "end", "value"), s, strict=True)) for s in x] for x in found], span_type)],
                                                  ["id", "spans"])
 
@@ -143,14 +148,14 @@ def redacted_text(text: str, spans: list[Span], mark: str = "[secret]") -> str:
 
 
 def redacted(docs: DataFrame, formats: Formats, text_col: str = "text") -> DataFrame:
-    """``docs`` with the credentials in its texts replaced; null texts stay null."""
+    """``docs`` with the credentials in its texts replaced, and invalid UTF-8 too; null texts stay null."""
     place = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in pieces(batch, text_col):
                 column = part.column(place)
-                new = [None if missing else redacted_text(t := x.decode(), formats.spans(t)) for x, missing in zip(texts, column.is_null().to_pylist(), strict=True)]
+                new = [None if missing else redacted_text(t := _decoded(x), formats.spans(t)) for x, missing in zip(texts, column.is_null().to_pylist(), strict=True)]
                 yield part.set_column(place, part.schema.field(place), pa.array(new, column.type))
 
     return docs.mapInArrow(run, docs.schema)

@@ -197,6 +197,17 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2, subtrie_rows: int =
             .mapInArrow(run, "src bigint, dst bigint"))
 
 
+def _grouped(docs: DataFrame, shingle: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
+    """(``id_col``, simhash, group, component_id): ``group`` tells components apart that have the same smallest id."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    prints = fingerprints(docs, shingle, id_col, text_col).checkpoint()
+    distinct = prints.groupBy("simhash").agg(F.min(id_col).alias("first_id")).checkpoint()
+    groups = connected_components(distinct, fingerprint_links(distinct, max_bits), node="simhash", label="group")
+    named = groups.join(distinct, "simhash")
+    names = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    return prints.join(named.join(names, "group").select("simhash", "group", "component_id"), "simhash", "left")
+
+
 def simhash_components(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """(``id_col``, simhash, component_id) for every row of ``docs``.
@@ -206,32 +217,26 @@ def simhash_components(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_
     with a null id are linked too, but never name a component; it is null if
     all its ids are.  Repeated rows stay repeated.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    prints = fingerprints(docs, shingle, id_col, text_col).checkpoint()
-    distinct = prints.groupBy("simhash").agg(F.min(id_col).alias("first_id")).checkpoint()
-    groups = connected_components(distinct, fingerprint_links(distinct, max_bits), node="simhash", label="group")
-    named = groups.join(distinct, "simhash")
-    names = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    return (prints.join(named.join(names, "group").select("simhash", "component_id"), "simhash", "left")
-            .select(id_col, "simhash", "component_id"))
+    return _grouped(docs, shingle, max_bits, id_col, text_col).select(id_col, "simhash", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """``docs`` with one row left of each component: the one whose id names it.
 
-    Of rows that share that id, one stays.  Rows with a null id are kept, since
+    Of a component's rows that share that id, one stays; unrelated rows with one
+    id all stay.  Rows with a null id are kept, since
     no id tells which copy they are.
     """
-    parts = simhash_components(docs, shingle, max_bits, id_col, text_col).checkpoint()
+    parts = _grouped(docs, shingle, max_bits, id_col, text_col).checkpoint()
     repeated = parts.groupBy(id_col).agg(F.count("*").alias("n")).filter(f"n > 1 and `{id_col}` is not null").select(id_col).checkpoint()
     copies = parts.filter(F.col(id_col) != F.col("component_id")).select(id_col)
     if repeated.isEmpty():
         return docs.join(copies, id_col, "left_anti").select(docs.columns)
     # an id on several rows doesn't tell which of them is the copy; their fingerprints do
     same_id = docs.join(repeated, id_col, "left_semi").select(F.struct(*docs.columns).alias("kept"), F.col(text_col).alias("text"))
-    named = parts.filter(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_id"), F.col("simhash").alias("_simhash")).distinct()
+    named = parts.filter(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_id"), F.col("simhash").alias("_simhash"), F.col("group").alias("_group")).distinct()
     found = _fingerprinted(same_id, shingle)
-    once = (found.join(named, (found["simhash"] == named["_simhash"]) & (found["kept"][id_col] == named["_id"]), "left_semi")
-            .select("kept.*").dropDuplicates([id_col]))
+    once = (found.join(named, (found["simhash"] == named["_simhash"]) & (found["kept"][id_col] == named["_id"]), "inner")
+            .dropDuplicates(["_id", "_group"]).select("kept.*"))
     return docs.join(copies.unionByName(repeated), id_col, "left_anti").select(docs.columns).unionByName(once)

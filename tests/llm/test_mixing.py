@@ -50,6 +50,12 @@ def test_mixed_rows_hold_what_was_drawn(spark):
     assert dict(words) == {r.source: r.n for r in drawn.groupBy("source").agg(F.sum("n").alias("n")).collect() if r.n}
 
 
+def test_an_earlier_mix_can_be_mixed_again(spark):
+    once = mixing.mixed(docs(spark), MIX)
+    again = mixing.mixed(once, MIX)
+    assert again.columns == once.columns and again.count() > 0
+
+
 def test_splitting_tree_keeps_quotas():
     quotas = np.array([100, 7, 0, 45])
     source = np.repeat(np.arange(4), quotas)

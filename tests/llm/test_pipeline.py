@@ -45,4 +45,5 @@ def test_run_returns_the_mix(spark, tmp):
     spark.createDataFrame([(i, f"w{i} x y z", "en", "a", 4) for i in range(6)], "doc_id bigint, text string, lang string, source string, n_chars bigint").write.parquet(f"{tmp}/documents.parquet")
     spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp}/labels.parquet")
     spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{tmp}/benchmark.parquet")
-    assert sum(len(r.text.split()) for r in corpus_pipeline.run(spark, tmp).collect()) == 36
+    rows = corpus_pipeline.run(spark, tmp).collect()
+    assert sum(len(r.text.split()) for r in rows) == 36 and all(r.n_chars == len(r.text) for r in rows)

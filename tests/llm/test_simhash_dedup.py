@@ -23,7 +23,7 @@ def slow_fingerprint(text):
 
 
 def slow_components(rows):
-    """{row number: smallest id reachable}, over all pairs of rows."""
+    """Fingerprints, smallest ids reachable and numbers of the components of all rows, over all pairs."""
     prints = [slow_fingerprint(t) for _, t in rows]
     comp = list(range(len(rows)))
     for i in range(len(rows)):
@@ -32,7 +32,7 @@ def slow_components(rows):
                 old, new = comp[i], comp[j]
                 comp = [new if c == old else c for c in comp]
     return prints, [min((rows[j][0] for j in range(len(rows)) if comp[j] == comp[i] and rows[j][0] is not None), default=None)
-                    for i in range(len(rows))]
+                    for i in range(len(rows))], comp
 
 
 def invented_rows():
@@ -50,7 +50,7 @@ def invented_rows():
 
 def test_components_match_all_pairs(spark):
     rows = invented_rows()
-    prints, comps = slow_components(rows)
+    prints, comps, _ = slow_components(rows)
     df = spark.createDataFrame([(*r, "x") for r in rows], "doc_id bigint, text string, simhash string")
     got = sorted(((r.doc_id, r.simhash % (1 << 64), r.component_id) for r in sd.simhash_components(df).collect()), key=str)
     assert got == sorted(((r[0], p, c) for r, p, c in zip(rows, prints, comps, strict=True)), key=str)
@@ -82,15 +82,21 @@ def test_trie_finds_every_pair():
 
 def test_one_document_of_each_group_stays(spark):
     rows = invented_rows()
-    _, comps = slow_components(rows)
+    _, names, comps = slow_components(rows)
     df = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id bigint, text string, component_id string")
     kept = sd.drop_near_copies(df)
     assert kept.columns == df.columns
     ids = [r.doc_id for r in kept.collect()]
-    assert sorted(i for i in ids if i is not None) == sorted({c for c in comps if c is not None})
+    assert sorted(i for i in ids if i is not None) == sorted(name for name, _ in set(zip(names, comps, strict=True)) if name is not None)
     assert ids.count(None) == 2
 
 
+def test_unrelated_documents_that_share_an_id_all_stay(spark):
+    texts = ["one two three four five", "six seven eight nine ten", "six seven eight nine ten", "a b c d e f"]
+    df = spark.createDataFrame([(5, texts[0]), (5, texts[1]), (5, texts[2]), (9, texts[0]), (9, texts[3])], "doc_id bigint, text string")
+    assert sorted(map(tuple, sd.drop_near_copies(df).collect())) == sorted([(5, texts[0]), (5, texts[1]), (9, texts[3])])
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id bigint, text string")
     assert sd.simhash_components(df).collect() == []
