@@ -16,6 +16,11 @@ from tablefuse.llm.queries import training_labels
 from tablefuse.sources.workspace import work_dir
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    """Documents whose texts may have changed, with their lengths as they are now."""
+    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score below 0.7 for toxicity."""
     return toxicity.without_toxic(docs, toxicity.trained(docs, training_labels(spark, data_dir)), reject_at=0.7)
@@ -33,13 +38,12 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with the credentials in their texts replaced."""
-    clean = secret_scan.redacted(docs, secret_scan.learned_formats(docs))
-    return clean.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+    return _measured(secret_scan.redacted(docs, secret_scan.learned_formats(docs)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The sources mixed at weights 3, 1, 2 to one and a half times the words, dealt into shards."""
-    return mixing.mixed(docs, mixing.Mix(weights=(3, 1, 2), share=1.5, most=2))
+    return _measured(mixing.mixed(docs, mixing.Mix(weights=(3, 1, 2), share=1.5, most=2)))
 
 
 STAGES = [
