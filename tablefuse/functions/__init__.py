@@ -13,6 +13,7 @@ from tablefuse.functions.text import (
     strip_pad,
     state_key,
 )
+from tablefuse.functions.time import utc_day, utc_midnight
 
 __all__ = [
     "PAD_CHARS",
@@ -26,4 +27,6 @@ __all__ = [
     "plain_key",
     "strip_pad",
     "state_key",
+    "utc_day",
+    "utc_midnight",
 ]

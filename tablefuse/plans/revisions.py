@@ -14,23 +14,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablefuse.functions import utc_day, utc_midnight
 from tablefuse.plans.facts import enrich
 from tablefuse.plans.history import line_values
 from tablefuse.sources.workspace import ensure_checkpoint_dir, path_exists
 
 _TOTALS = "report_month date, origin string, total bigint"
 _LOG = "run_at timestamp, report_month date, origin string, old_total bigint, new_total bigint"
-_MICROS_PER_DAY = 86_400_000_000
 
 
 def next_run(at: Column) -> Column:
     """The day (UTC) of the first monthly run after ``at``."""
-    day = F.date_from_unix_date(F.floor(F.unix_micros(at) / _MICROS_PER_DAY).cast("int"))
-    return F.add_months(F.trunc(day, "month"), 1)
-
-
-def _midnight(day: Column) -> Column:
-    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86_400)
+    return F.add_months(F.trunc(utc_day(at), "month"), 1)
 
 
 def _finished(spark: SparkSession, store: str) -> list[str]:
@@ -51,7 +46,7 @@ def read_revision_log(spark: SparkSession, store: str) -> DataFrame:
 def _touched_months(reports: DataFrame, updates: DataFrame, since: dt.date | None) -> DataFrame:
     """Report months for which a file or a correction came after the last run."""
     arrived = reports.select("report_month", F.col("loaded_at").alias("at")).unionByName(updates.select("report_month", F.col("submitted_at").alias("at")))
-    return (arrived if since is None else arrived.filter(F.col("at") >= _midnight(F.lit(since)))).select("report_month").distinct()
+    return (arrived if since is None else arrived.filter(F.col("at") >= utc_midnight(F.lit(since)))).select("report_month").distinct()
 
 
 def _totals_by_run(values: DataFrame, brands: DataFrame, first: dt.date) -> DataFrame:
@@ -88,7 +83,7 @@ def log_revisions(reports: DataFrame, updates: DataFrame, brands: DataFrame, sto
         arrivals = reports.agg(next_run(F.max("loaded_at")).alias("until")).unionByName(updates.agg(next_run(F.max("submitted_at")).alias("until")))
         until = arrivals.agg(F.max("until")).first()[0]
     else:
-        reports, updates = (rows.filter(F.col(at) < _midnight(F.lit(until))) for rows, at in ((reports, "loaded_at"), (updates, "submitted_at")))
+        reports, updates = (rows.filter(F.col(at) < utc_midnight(F.lit(until))) for rows, at in ((reports, "loaded_at"), (updates, "submitted_at")))
     finished = _finished(spark, store)
     since = dt.date.fromisoformat(finished[-1].split("=")[1]) if finished else None
     if until is None or (since and until <= since):
@@ -111,7 +106,7 @@ def log_revisions(reports: DataFrame, updates: DataFrame, brands: DataFrame, sto
     before = F.when(F.row_number().over(group) == 1, F.col("published")).otherwise(F.lag("new_total").over(group))
     log = compared.withColumn("old_total", before).filter(~F.col("old_total").eqNullSafe(F.col("new_total")))
     name = f"until={until.isoformat()}"
-    log.select(_midnight(F.col("run")).alias("run_at"), "report_month", "origin", "old_total", "new_total").write.mode("overwrite").parquet(
+    log.select(utc_midnight(F.col("run")).alias("run_at"), "report_month", "origin", "old_total", "new_total").write.mode("overwrite").parquet(
         os.path.join(store, "log", name))
     latest = totals.groupBy("report_month", "origin").agg(F.max_by("new_total", "run").alias("total"))
     old.join(touched, "report_month", "left_anti").unionByName(latest).write.mode("overwrite").parquet(os.path.join(store, "totals", name))
