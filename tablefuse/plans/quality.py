@@ -22,6 +22,7 @@ from tablefuse.sources.tables import REPORT_FIELDS
 _DIGITS = r"\A[0-9]+\z"
 _WS = "[\\s\u00a0]"
 MICROS_PER_DAY = 86_400_000_000
+_DELIVERED_LINE = ["source_file", "loaded_at", "line_no"]
 
 
 def clean_counts(reports: DataFrame) -> DataFrame:
@@ -112,9 +113,8 @@ def deliveries_of(reports: DataFrame) -> DataFrame:
 
 def report_file_summary(reports: DataFrame) -> DataFrame:
     """Per delivery: lines, empty lines, unparsable counts, parsed total, and whether current."""
-    # Rows equal in (source_file, loaded_at, line_no) are copies, so after
-    # whole-row de-duplication each line of a delivery is one row.
-    rows = reports.dropDuplicates()
+    # Rows equal in (source_file, loaded_at, line_no) are copies.
+    rows = reports.dropDuplicates(_DELIVERED_LINE)
     empty = all_null(*REPORT_FIELDS)
     count = parse_count("thefts")
     per = rows.groupBy("source_file", "loaded_at").agg(
@@ -145,11 +145,9 @@ def redelivery_changes(reports: DataFrame) -> DataFrame:
         F.max(F.when(F.col("_r") == 2, F.col("loaded_at"))).alias("old_loaded_at"),
         F.max(F.when(F.col("_r") == 1, F.col("loaded_at"))).alias("new_loaded_at"),
     ).filter(F.col("old_loaded_at").isNotNull())
-    rows = reports.select("source_file", "loaded_at", "line_no", *REPORT_FIELDS).dropDuplicates()
-
     def side(time_col: str, prefix: str) -> DataFrame:
-        s = rows.join(pairs.select("source_file", F.col(time_col).alias("loaded_at")),
-                      ["source_file", "loaded_at"], "left_semi")
+        s = reports.join(pairs.select("source_file", F.col(time_col).alias("loaded_at")),
+                         ["source_file", "loaded_at"], "left_semi").dropDuplicates(_DELIVERED_LINE)
         return s.select("source_file", "line_no", F.col("loaded_at").alias(prefix + "loaded_at"),
                         *[F.col(f).alias(prefix + f) for f in REPORT_FIELDS])
 
