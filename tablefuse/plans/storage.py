@@ -297,7 +297,9 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
 def theft_statistics_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One published table of thefts by state, period and origin with all subtotals, every theft counted once."""
     t = Tables(spark, data_dir)
-    rows = facts.corrected_reports(facts.current_reports(t.theft_reports), t.theft_updates)
+    ensure_checkpoint_dir(spark)
+    corrected = facts.corrected_reports(facts.current_reports(t.theft_reports), t.theft_updates)
+    rows = corrected.groupBy("report_month", "state", "agency", "make_model").agg(F.sum("thefts").alias("thefts")).checkpoint()
     attributed = models.with_single_brand(rows, t.brand_origins, t.model_patterns)
     return _stored(summaries.theft_statistics(attributed), out_dir or work_dir(spark, "theft_statistics_table", fresh=True))
 
