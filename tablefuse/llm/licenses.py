@@ -27,8 +27,10 @@ from tablefuse.sources.workspace import ensure_checkpoint_dir
 GRAM = 3
 #: Diagonals may lie so far apart to be merged, for license texts of at least LONG_WORDS words.
 SLACK, LONG_WORDS = 2, 12
-#: Words that all license texts together may have; their runs are sent to every task.
-MOST_WORDS = 1_000_000
+#: Runs of words of all license texts together that are copied to every task; more are joined by a shuffle.
+COPIED_RUNS = 1_000_000
+#: Different words that the license texts may have: so many runs of three have a number of their own.
+_WORDS = 2**21 - 2
 
 
 @dataclass(frozen=True)
@@ -88,15 +90,20 @@ def scanned(docs: DataFrame, licenses: tuple[License, ...] = PHRASES + NOTICES,
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     texts = [plain_words(x.text.encode()) for x in licenses]
-    if sum(map(len, texts)) > MOST_WORDS or min(map(len, texts), default=GRAM) < GRAM:
-        raise ValueError(f"license texts have at least {GRAM} words each and {MOST_WORDS} together")
+    if min(map(len, texts), default=GRAM) < GRAM:
+        raise ValueError(f"license texts have at least {GRAM} words each")
     vocabulary = {w: n for n, w in enumerate(dict.fromkeys(w for words in texts for w in words), 1)}
+    if len(vocabulary) > _WORDS:
+        raise ValueError(f"license texts have at most {_WORDS} different words")
     base = len(vocabulary) + 1
     grams = [(int(g), n, at, x.label, x.exact, 1.0 if x.exact else float(x.least_share), len(words) - GRAM + 1, SLACK if len(words) >= LONG_WORDS and not x.exact else 0)
              for n, (x, words) in enumerate(zip(licenses, texts, strict=True))
              for at, g in enumerate(_gram_numbers(np.array([vocabulary[w] for w in words]), np.arange(len(words) - GRAM + 1), base))]
     wanted = spark.createDataFrame(grams, "gram bigint, license int, place int, label string, exact boolean, least double, grams int, slack int")
 
+    if len(grams) <= COPIED_RUNS:
+        wanted = F.broadcast(wanted)
+
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +122,7 @@ def scanned(docs: DataFrame, licenses: tuple[License, ...] = PHRASES + NOTICES,
     runs = T.ArrayType(T.StructType([T.StructField("at", T.LongType()), T.StructField("gram", T.LongType())]))
     texts_runs = (rows.mapInArrow(run, T.StructType([rows.schema["id"], T.StructField("n_words", T.LongType()), T.StructField("runs", runs)]))
                   .withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    hits = texts_runs.select("row", F.inline("runs")).join(F.broadcast(wanted), "gram").withColumn("diagonal", F.col("at") - F.col("place"))
+    hits = texts_runs.select("row", F.inline("runs")).join(wanted, "gram").withColumn("diagonal", F.col("at") - F.col("place"))
     about = ["label", "exact", "least", "grams", "slack"]
     diagonals = hits.groupBy("row", "license", "diagonal").agg(
         F.collect_list("place").alias("places"), F.min("at").alias("first"), F.max("at").alias("last"), *(F.first(c).alias(c) for c in about))

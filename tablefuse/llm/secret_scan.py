@@ -10,11 +10,13 @@ credential that stands alone.
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,23 +98,38 @@ def _decoded(text: bytes) -> str:
     return text.decode(errors="replace")
 
 
+def _order(example: tuple[int, str]) -> tuple[int, str]:
+    """Puts examples in an order that has nothing to do with what they are."""
+    return xxhash.xxh64_intdigest(example[1].encode()) >> 1, example[1]
+
+
 def learned_formats(docs: DataFrame, text_col: str = "text", examples: int = EXAMPLES) -> Formats:
-    """Formats of the credentials in ``docs``, from up to ``examples`` of each kind among all its texts."""
+    """Formats of the credentials in ``docs``, from up to ``examples`` of each kind among all its texts.
+
+    The examples are those with the smallest hashes, so each task passes on no more than these.
+    """
     texts = docs.select(F.col(text_col).alias("text"))
+    most = [examples, examples, examples, 5 * examples]
+
+    def first(found: set[tuple[int, str]]) -> set[tuple[int, str]]:
+        kinds = [[x for x in found if x[0] == kind] for kind in range(len(most))]
+        return {x for own, n in zip(kinds, most, strict=True) for x in (heapq.nsmallest(n, own, key=_order) if len(own) > n else own)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: set[tuple[int, str]] = set()
         for batch in batches:
             for _, some in pieces(batch, "text"):
-                found = set()
                 for text in map(_decoded, some):
                     spans = pattern_spans(text)
                     found |= {(s.kind, text[s.value:s.end]) for s in spans} | {(3, token) for _, token in candidates(text, spans)}
-                kinds, values = ([x[i] for x in found] for i in (0, 1))
-                yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(values, pa.string())], ["kind", "value"])
-
-    found = texts.mapInArrow(run, "kind int, value string").distinct().checkpoint()
-    drawn = {kind: [r["value"] for r in found.filter(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(n).collect()]
-             for kind, n in enumerate((examples, examples, examples, 5 * examples))}
+                if len(found) > 4 * sum(most):
+                    found = first(found)
+        rows = [(kind, *_order((kind, value))) for kind, value in first(found)]
+        yield pa.RecordBatch.from_pylist([dict(zip(("kind", "hash", "value"), r, strict=True)) for r in rows],
+                                         pa.schema([("kind", pa.int32()), ("hash", pa.int64()), ("value", pa.string())]))
+
+    found = texts.mapInArrow(run, "kind int, hash bigint, value string").distinct().checkpoint()
+    drawn = {kind: [r["value"] for r in found.filter(F.col("kind") == kind).orderBy("hash", "value").limit(n).collect()] for kind, n in enumerate(most)}
     return Formats({k: v for k, v in drawn.items() if k < 3}, drawn[3])
 
 

@@ -3,6 +3,9 @@
 import random
 import re
 
+import pytest
+
+from tablefuse.llm import licenses
 from tablefuse.llm.licenses import NOTICES, PHRASES, License, scanned
 
 WORD = r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+"
@@ -26,7 +29,9 @@ def test_exact_phrases_match_a_search(spark):
     assert got == sorted((i, n, found, ",".join(sorted({x for _, x in found}))) for i, n, found in want)
 
 
-def test_changed_notices_are_found(spark):
+@pytest.mark.parametrize("copied", [licenses.COPIED_RUNS, 0])
+def test_changed_notices_are_found(spark, monkeypatch, copied):
+    monkeypatch.setattr(licenses, "COPIED_RUNS", copied)
     notice = NOTICES[0].text.split()
     changed = notice[:20] + ["really"] + notice[20:50] + notice[51:]
     rows = [(1, "intro " * 30 + " ".join(changed) + " end"), (2, " ".join(notice[:25])), (3, " ".join(reversed(notice))), (4, "Licensed under the GNU General Public License, version 3.")]
