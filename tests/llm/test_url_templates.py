@@ -60,3 +60,15 @@ def test_single_and_few_deep_paths(spark):
 
 def test_empty_table(spark):
     assert judged(spark.createDataFrame([], "page_id bigint, url string"), RULES).collect() == []
+
+
+def test_shared_segments_take_one_step(spark):
+    # an invented host whose kinds of pages part only below 300 segments that all of them share
+    way = "/".join(f"x{i}" for i in range(150)) + "//" + "y/" * 149
+    urls = [f"http://trap.net/{x}/{way}{kind}/{i}" for i in range(40) for x, kind in (("es", "ads"), ("en", "ads"), ("en", "help"))]
+    urls = [u.replace("help/", "help/page") for u in urls]
+    before = spark.sparkContext.statusTracker().getJobIdsForGroup(None)
+    got = judged(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"), RULES).collect()
+    assert len(got) == 120 and all(r.template.count("/") == r.path.count("/") and r.template.count("//") == 1 for r in got)
+    assert {("help" in r.path, r.verdict) for r in got} == {(False, "block"), (True, "allow")}
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - len(before) < 300
