@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tablefuse.llm import decontaminate as dc
@@ -51,7 +52,8 @@ def invented():
 
 @pytest.mark.parametrize("portion", [10_000, 20])
 def test_passages_match_all_windows(spark, monkeypatch, portion):
-    monkeypatch.setattr(dc, "PORTION_ITEMS", portion)
+    monkeypatch.setattr(dc, "PORTION_ITEMS", portion)  # 20: the items stay in Spark
+    monkeypatch.setattr(dc, "GROUP_CHARS", 20_000)
     docs, items = invented()
     df = spark.createDataFrame([(*d, "x") for d in docs], "doc_id bigint, text string, item_id string")
     bench = spark.createDataFrame(items, "item_id bigint, text string")
@@ -64,7 +66,9 @@ def test_passages_match_all_windows(spark, monkeypatch, portion):
     assert sorted(((r.doc_id, r.text or "") for r in clean.collect()), key=str) == sorted(((d, t or "") for row, (d, t) in enumerate(docs) if row not in held), key=str)
 
 
-def test_items_shorter_than_a_shingle_are_found_inside_longer_texts(spark):
+@pytest.mark.parametrize("portion", [10_000, 2])
+def test_items_shorter_than_a_shingle_are_found_inside_longer_texts(spark, monkeypatch, portion):
+    monkeypatch.setattr(dc, "PORTION_ITEMS", portion)
     items = [(1, "two words"), (2, "Two, words"), (3, "lone"), (4, "one two three four"), (5, "a longer item of seven words here")]
     docs = [(1, "here are two words inside a text, and two words again"), (2, "it ends with two"), (3, "words begin this one text"), (4, "two other words are apart here"),
             (5, "so one two three four it is"), (6, "one two three is not enough of it"), (7, "lone"), (8, "the last of these words is lone")]
@@ -80,3 +84,19 @@ def test_empty_tables(spark):
     bench = spark.createDataFrame([], "item_id bigint, text string")
     assert dc.passages(docs, bench).collect() == [] and dc.without_passages(docs, bench).count() == 1
     assert dc.passages(docs.limit(0), bench).collect() == []
+
+
+def test_blocks_lose_no_near_fingerprint_and_rule_out_most_others():
+    rng = np.random.default_rng(5)
+    prints = rng.integers(0, 1 << 63, 2000, np.uint64) * np.uint64(2) + rng.integers(0, 2, 2000, np.uint64)
+    near = prints.copy()
+    for i, value in enumerate(near):
+        for bit in rng.permutation(64)[:dc.RADIUS]:
+            value ^= np.uint64(1) << np.uint64(bit)
+        near[i] = value
+
+    def candidates(a, b):
+        return np.logical_or(*(np.bitwise_count(x ^ y) <= most for x, y, most in zip(dc._blocks(a), dc._blocks(b), dc.BLOCK_BITS)))
+
+    assert (np.bitwise_count(prints ^ near) == dc.RADIUS).all() and candidates(prints, near).all()
+    assert candidates(prints[:, None], prints[None]).mean() < 0.05
