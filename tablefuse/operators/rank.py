@@ -72,10 +72,13 @@ def rank_within(df: DataFrame, partition: Sequence[str], value: str, out: str) -
     back.  A partition with a huge number of rows but few distinct values,
     such as a very large file of small counts, then never sits in one task.
     The rows are read twice, so they are checkpointed rather than computed twice.
+    The distinct values may be nearly as many as the rows, and far larger than
+    the compressed files from which Spark estimates their size, so the join
+    shuffles them instead of gathering them for a broadcast.
     """
     ensure_checkpoint_dir(df.sparkSession)
     df = df.checkpoint()
     distinct = df.select(*partition, value).filter(F.col(value).isNotNull()).distinct()
     ranked = distinct.withColumn(
         out, F.dense_rank().over(Window.partitionBy(*partition).orderBy(F.col(value).desc())))
-    return df.join(ranked, [*partition, value], "left").select(*df.columns, out)
+    return df.join(ranked.hint("merge"), [*partition, value], "left").select(*df.columns, out)
