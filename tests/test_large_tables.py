@@ -43,3 +43,11 @@ def test_supplied_ranks_are_checked_without_gathering_all_counts(spark, tmp):
     checked = jobs.rank_consistency_check(spark, write_tables(spark, tmp, rows))
     assert "BroadcastHashJoin" not in plan(checked)
     assert [tuple(r) for r in checked.collect()] == [("f", 2, 7, 3, 2)]
+
+
+def test_files_are_ranked_anew_without_gathering_all_counts(spark, tmp):
+    rows = [report("f", 1, "1", thefts="9"), report("f", 2, "2", "Orla", thefts="7"), report("f", 3, "3", thefts="n/a", model="Tri")]
+    correction = (1, "A1", MONTH, None, None, "Orla", "2001", "12", T0)
+    ranked = jobs.rank_within_group(spark, write_tables(spark, tmp, rows, [correction]))
+    assert "BroadcastHashJoin" not in plan(ranked)
+    assert sorted(tuple(r) for r in ranked.collect()) == [("f", 1, 9, 1, 2, True), ("f", 2, 12, 2, 1, True), ("f", 3, None, 3, None, None)]
