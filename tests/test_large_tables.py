@@ -51,3 +51,18 @@ def test_files_are_ranked_anew_without_gathering_all_counts(spark, tmp):
     ranked = jobs.rank_within_group(spark, write_tables(spark, tmp, rows, [correction]))
     assert "BroadcastHashJoin" not in plan(ranked)
     assert sorted(tuple(r) for r in ranked.collect()) == [("f", 1, 9, 1, 2, True), ("f", 2, 12, 2, 1, True), ("f", 3, None, 3, None, None)]
+
+
+def test_matched_text_may_have_any_column_name(spark):
+    texts = spark.createDataFrame([("Kumo Swift",), ("Orla",)], "_text string")
+    lookup = spark.createDataFrame([("Swift",)], "pattern string")
+    for strategy in ("broadcast", "ngram", "distinct"):
+        found = contains_join(texts, lookup, "_text", "pattern", strategy=strategy)
+        assert [r.asDict() for r in found.collect()] == [{"_text": "Kumo Swift", "pattern": "Swift"}]
+
+
+def test_lines_get_one_brand_from_a_large_lookup(spark, tmp):
+    folder = write_tables(spark, tmp, [report("f", 1), report("f", 2, model="Orla"), report("f", 3, model="Tri")],
+                          brands=[("Orla", "Noumark")], patterns=many_patterns(spark))
+    got = sorted(tuple(r)[1:] for r in jobs.single_brand_attribution(spark, folder).collect())
+    assert got == [(1, "Kumo Swift", 5, "Zedo", "Upland", "pattern"), (2, "Orla", 5, "Orla", "Noumark", "brand"), (3, "Tri", 5, None, None, None)]
