@@ -66,3 +66,11 @@ def test_lines_get_one_brand_from_a_large_lookup(spark, tmp):
                           brands=[("Orla", "Noumark")], patterns=many_patterns(spark))
     got = sorted(tuple(r)[1:] for r in jobs.single_brand_attribution(spark, folder).collect())
     assert got == [(1, "Kumo Swift", 5, "Zedo", "Upland", "pattern"), (2, "Orla", 5, "Orla", "Noumark", "brand"), (3, "Tri", 5, None, None, None)]
+
+
+def test_statistics_count_every_theft_once_with_a_large_lookup(spark, tmp):
+    folder = write_tables(spark, tmp, [report("f", 1), report("f", 2, model="Orla")], brands=[("Orla", "Noumark")], patterns=many_patterns(spark))
+    table = storage.theft_statistics_table(spark, folder, os.path.join(tmp, "out"))
+    by_origin = table.filter("period = 'all' and by_origin and not by_state").select("origin", "total_thefts", "agencies")
+    assert sorted(tuple(r) for r in by_origin.collect()) == [("Noumark", 5, 1), ("Upland", 5, 1)]
+    assert table.count() == 18
