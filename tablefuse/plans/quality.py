@@ -113,10 +113,11 @@ def deliveries_of(reports: DataFrame) -> DataFrame:
 
 def report_file_summary(reports: DataFrame) -> DataFrame:
     """Per delivery: lines, empty lines, unparsable counts, parsed total, and whether current."""
-    # Rows equal in (source_file, loaded_at, line_no) are copies.
-    rows = reports.dropDuplicates(_DELIVERED_LINE)
-    empty = all_null(*REPORT_FIELDS)
-    count = parse_count("thefts")
+    # Rows equal in (source_file, loaded_at, line_no) are copies.  What the
+    # texts tell is found before the shuffle, which then moves no texts.
+    rows = reports.select(*_DELIVERED_LINE, "agency", "report_month", all_null(*REPORT_FIELDS).alias("empty"),
+                          parse_count("thefts").alias("count")).dropDuplicates(_DELIVERED_LINE)
+    empty, count = F.col("empty"), F.col("count")
     per = rows.groupBy("source_file", "loaded_at").agg(
         F.min("agency").alias("agency"), F.min("report_month").alias("report_month"),
         F.count(F.lit(1)).alias("lines"),

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from tablefuse.operators.match import contains_join
-from tablefuse.plans import jobs, storage
+from tablefuse.plans import jobs, quality, storage
 from tablefuse.sources.tables import SCHEMAS
 
 T0 = dt.datetime(2020, 3, 5, tzinfo=dt.timezone.utc)
@@ -74,3 +74,10 @@ def test_statistics_count_every_theft_once_with_a_large_lookup(spark, tmp):
     by_origin = table.filter("period = 'all' and by_origin and not by_state").select("origin", "total_thefts", "agencies")
     assert sorted(tuple(r) for r in by_origin.collect()) == [("Noumark", 5, 1), ("Upland", 5, 1)]
     assert table.count() == 18
+
+
+def test_file_summary_moves_no_texts(spark):
+    rows = [report("f", 1), report("f", 1), report("f", 2, thefts="n/a"), ("f", 3, "A1", MONTH, T0, *[None] * 5)]
+    summary = quality.report_file_summary(spark.createDataFrame(rows, SCHEMAS["theft_reports"]))
+    assert "first(make_model" not in plan(summary)
+    assert [tuple(r)[4:] for r in summary.collect()] == [(3, 1, 1, 5, True)]
