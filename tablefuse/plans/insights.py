@@ -7,7 +7,7 @@ distinct texts, so their cost grows with the number of origins, months,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablefuse.functions import model_key, parse_count
@@ -66,33 +66,34 @@ def theft_count_forecast(monthly: DataFrame, window_months: int = 24) -> DataFra
         error(of_last("forecast")).alias("backtest_ape_pct"), error(of_last("last")).alias("naive_backtest_ape_pct"))
 
 
-def count_anomaly_flags(current: DataFrame, min_history: int = 6,
-                        accuracy: int = 1_000) -> DataFrame:
+def _with_median(rows: DataFrame, pair: WindowSpec, value: str, out: str) -> DataFrame:
+    """Add the (lower) median of ``value`` over ``pair``, whose rows number ``history_lines``."""
+    middle = F.col("_place") == F.ceil(F.col("history_lines") / 2)
+    return (rows.withColumn("_place", F.row_number().over(pair.orderBy(value)))
+            .withColumn(out, F.max(F.when(middle, F.col(value))).over(pair)).drop("_place"))
+
+
+def count_anomaly_flags(current: DataFrame, min_history: int = 6) -> DataFrame:
     """Report lines whose count is far from the history of the same agency and model.
 
     History is every current line of the (agency, normalised model) pair.
     Counts of a top-N list are heavily right-skewed, so the test runs on
     log(1 + count): the modified z-score 0.6745 * (x - median) / MAD, flagged
     above 3.5 when the pair has at least ``min_history`` counted lines.  A
-    zero MAD falls back to the scaled mean absolute deviation.  Medians come
-    from ``percentile_approx`` sketches, so a pair with a very long history
-    is summarised map-side rather than gathered (a sketch is exact up to
-    ``accuracy`` values and within rank error n / ``accuracy`` beyond).
+    zero MAD falls back to the scaled mean absolute deviation.  There are
+    very many pairs with a few lines a month each, so the lines are shuffled
+    once by pair and all statistics are exact windows over it; a pair too
+    long for memory spills to disk.
     """
+    pair = Window.partitionBy("agency", "model_key")
     rows = current.select("source_file", "line_no", "agency", "report_month",
                           model_key("make_model").alias("model_key"),
-                          parse_count("thefts").alias("count")).filter(
-        F.col("count").isNotNull() & F.col("model_key").isNotNull()).withColumn(
-        "_x", F.log1p(F.col("count").cast("double")))
-    keys = ["agency", "model_key"]
-    med = rows.groupBy(*keys).agg(
-        F.percentile_approx("count", 0.5, accuracy).alias("median_count"),
-        F.percentile_approx("_x", 0.5, accuracy).alias("_med_x"),
-        F.count(F.lit(1)).alias("history_lines"))
-    dev = rows.join(med, keys).withColumn("_dev", F.abs(F.col("_x") - F.col("_med_x")))
-    mad = dev.groupBy(*keys).agg(F.percentile_approx("_dev", 0.5, accuracy).alias("mad_log"),
-                                 F.avg("_dev").alias("_mean_dev"))
-    scored = dev.join(mad, keys)
+                          parse_count("thefts").alias("count")).dropna(subset=["agency", "model_key", "count"])
+    known = _with_median(rows.withColumn("history_lines", F.count(F.lit(1)).over(pair)), pair, "count", "median_count")
+    known = (known.withColumn("_x", F.log1p(F.col("count").cast("double")))
+             .withColumn("_med_x", F.log1p(F.col("median_count").cast("double")))
+             .withColumn("_dev", F.abs(F.col("_x") - F.col("_med_x"))))
+    scored = _with_median(known, pair, "_dev", "mad_log").withColumn("_mean_dev", F.avg("_dev").over(pair))
     spread = F.when(F.col("mad_log") > 0, F.col("mad_log")).otherwise(
         F.col("_mean_dev") * 1.2533 * MAD_SCALE)
     z = F.when(spread > 0, MAD_SCALE * (F.col("_x") - F.col("_med_x")) / spread)

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from tablefuse.operators.match import contains_join
-from tablefuse.plans import jobs, quality, storage
+from tablefuse.plans import insights, jobs, quality, storage
 from tablefuse.sources.tables import SCHEMAS
 
 T0 = dt.datetime(2020, 3, 5, tzinfo=dt.timezone.utc)
@@ -81,3 +81,10 @@ def test_file_summary_moves_no_texts(spark):
     summary = quality.report_file_summary(spark.createDataFrame(rows, SCHEMAS["theft_reports"]))
     assert "first(make_model" not in plan(summary)
     assert [tuple(r)[4:] for r in summary.collect()] == [(3, 1, 1, 5, True)]
+
+
+def test_anomalies_need_no_join(spark):
+    rows = [report(f"f{i}", 1, thefts=n) for i, n in enumerate(["10", "11", "12", "13", "14", "15", "900"])]
+    flags = insights.count_anomaly_flags(spark.createDataFrame(rows, SCHEMAS["theft_reports"]))
+    assert "Join" not in plan(flags)
+    assert [(r.source_file, r.history_lines, r.median_count, r.direction) for r in flags.collect()] == [("f6", 7, 13, "high")]
