@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from tablefuse.operators.match import contains_join
 from tablefuse.plans import insights, jobs, quality, storage
 from tablefuse.sources.tables import SCHEMAS
+from tablefuse.streaming import jobs as stream_jobs
 
 T0 = dt.datetime(2020, 3, 5, tzinfo=dt.timezone.utc)
 MONTH = dt.date(2020, 2, 1)
@@ -88,3 +90,13 @@ def test_anomalies_need_no_join(spark):
     flags = insights.count_anomaly_flags(spark.createDataFrame(rows, SCHEMAS["theft_reports"]))
     assert "Join" not in plan(flags)
     assert [(r.source_file, r.history_lines, r.median_count, r.direction) for r in flags.collect()] == [("f6", 7, 13, "high")]
+
+
+def test_first_seen_rows_are_shuffled_once_and_in_order(spark, tmp):
+    later = T0 + dt.timedelta(days=1)
+    rows = spark.createDataFrame([report("g", 1, at=later), report("f", 1), report("f", 1), report("f", 2)], SCHEMAS["theft_reports"])
+    new = stream_jobs.first_seen(rows, os.path.join(tmp, "seen"), 0, stream_jobs.LINE_KEY)
+    assert len(re.findall(r"Exchange \w+partitioning", plan(new))) == 1
+    assert [(r.source_file, r.line_no) for r in new.sort("loaded_at", "line_no").collect()] == [("f", 1), ("f", 2), ("g", 1)]
+    new.write.parquet(os.path.join(tmp, "seen", "batch_id=0"))
+    assert stream_jobs.first_seen(rows, os.path.join(tmp, "seen"), 1, stream_jobs.LINE_KEY).isEmpty()
