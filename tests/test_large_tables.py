@@ -6,9 +6,10 @@ import re
 
 from pyspark.sql import functions as F
 
+from tablefuse.operators.deliveries import current_rows
 from tablefuse.operators.match import contains_join
 from tablefuse.plans import insights, jobs, quality, storage
-from tablefuse.sources.tables import SCHEMAS
+from tablefuse.sources.tables import REPORT_FIELDS, SCHEMAS
 from tablefuse.streaming import jobs as stream_jobs
 
 T0 = dt.datetime(2020, 3, 5, tzinfo=dt.timezone.utc)
@@ -100,3 +101,11 @@ def test_first_seen_rows_are_shuffled_once_and_in_order(spark, tmp):
     assert [(r.source_file, r.line_no) for r in new.sort("loaded_at", "line_no").collect()] == [("f", 1), ("f", 2), ("g", 1)]
     new.write.parquet(os.path.join(tmp, "seen", "batch_id=0"))
     assert stream_jobs.first_seen(rows, os.path.join(tmp, "seen"), 1, stream_jobs.LINE_KEY).isEmpty()
+
+
+def test_current_rows_are_sorted_once(spark):
+    later = T0 + dt.timedelta(days=1)
+    rows = spark.createDataFrame([report("f", 1), report("f", 2), report("f", 1, thefts="7", at=later), report("f", 1, thefts="7", at=later)], SCHEMAS["theft_reports"])
+    current = current_rows(rows, REPORT_FIELDS)
+    assert "SortMergeJoin" not in plan(current)
+    assert [(r.line_no, r.thefts) for r in current.collect()] == [(1, "7")]
