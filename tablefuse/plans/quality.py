@@ -18,6 +18,7 @@ from tablefuse.operators.match import contains_join
 from tablefuse.operators.rank import rank_within
 from tablefuse.sources.export_lines import agency_and_month
 from tablefuse.sources.tables import REPORT_FIELDS
+from tablefuse.sources.workspace import ensure_checkpoint_dir
 
 _DIGITS = r"\A[0-9]+\z"
 _WS = "[\\s\u00a0]"
@@ -189,20 +190,18 @@ def agency_reporting_coverage(current: DataFrame) -> DataFrame:
 
     An agency's state is the most frequent normalised state among its rows
     (ties to the smallest), computed on (agency, state) counts, so the window
-    sees one row per spelling, never the raw rows.
+    sees one row per spelling, never the raw rows.  Rows are first counted per
+    file and state, which leaves a handful of rows per file; these are kept,
+    since both the states and the report are made from them.
     """
-    keyed = current.withColumn("_sk", state_key("state", empty_as_null=False))
-    votes = keyed.filter(F.col("_sk").isNotNull()).groupBy("agency", "_sk").agg(
-        F.count(F.lit(1)).alias("_n"))
+    ensure_checkpoint_dir(current.sparkSession)
+    per_file = current.groupBy("agency", "report_month", "source_file", state_key("state", empty_as_null=False).alias("_sk")).agg(
+        F.count(F.lit(1)).alias("_lines")).checkpoint()
+    votes = per_file.filter(F.col("_sk").isNotNull()).groupBy("agency", "_sk").agg(F.sum("_lines").alias("_n"))
     w = Window.partitionBy("agency").orderBy(F.col("_n").desc(), F.col("_sk").asc())
     home = (votes.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
             .select("agency", F.col("_sk").alias("state_key")))
-    # Two levels instead of several distinct counts over raw rows: lines are
-    # first counted per (agency, month, file), which is a handful of rows per
-    # file, and only those rows meet the distinct counts.
-    per_file = current.groupBy("agency", "report_month", "source_file").agg(
-        F.count(F.lit(1)).alias("_lines"))
-    placed = per_file.join(home, "agency", "left")
+    placed = per_file.drop("_sk").join(home, "agency", "left")
     return placed.groupBy("state_key", "report_month").agg(
         F.countDistinct("agency").alias("agencies"),
         F.countDistinct("source_file").alias("files"),

@@ -109,3 +109,10 @@ def test_current_rows_are_sorted_once(spark):
     current = current_rows(rows, REPORT_FIELDS)
     assert "SortMergeJoin" not in plan(current)
     assert [(r.line_no, r.thefts) for r in current.collect()] == [(1, "7")]
+
+
+def test_coverage_resolves_deliveries_once(spark):
+    rows = [report("f", 1), report("f", 2), report("f", 3, state="Sundale"), report("g", 1, agency="A2", state=None)]
+    coverage = quality.agency_reporting_coverage(current_rows(spark.createDataFrame(rows, SCHEMAS["theft_reports"]), REPORT_FIELDS))
+    assert "loaded_at" not in plan(coverage)
+    assert {tuple(r) for r in coverage.collect()} == {("arden", MONTH, 1, 1, 3), (None, MONTH, 1, 1, 1)}
