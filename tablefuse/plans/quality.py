@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablefuse.functions import (all_null, lenient_double, parse_count, parse_int,
                                  state_key, strip_pad)
-from tablefuse.operators.match import contains_join
+from tablefuse.operators.match import contains_join, lookup_fits_broadcast
 from tablefuse.operators.rank import rank_within
 from tablefuse.sources.export_lines import agency_and_month
 from tablefuse.sources.tables import REPORT_FIELDS
@@ -24,6 +24,8 @@ _DIGITS = r"\A[0-9]+\z"
 _WS = "[\\s\u00a0]"
 MICROS_PER_DAY = 86_400_000_000
 _DELIVERED_LINE = ["source_file", "loaded_at", "line_no"]
+# Names of files delivered again that are sent to every task, at most.
+MOST_SENT_FILES, MOST_SENT_CHARS = 100_000, 10_000_000
 
 
 def clean_counts(reports: DataFrame) -> DataFrame:
@@ -136,19 +138,25 @@ def redelivery_changes(reports: DataFrame) -> DataFrame:
 
     Deliveries are ranked per file on the small distinct-delivery table; only
     rows of the two compared deliveries are read into the full outer join on
-    (source_file, line_no).  Fields compare NULL-safely; a line on one side
+    (source_file, line_no).  Most files are delivered once: if the others are
+    few, their names go to every task, and all other rows stay out of the
+    shuffles.  Fields compare NULL-safely; a line on one side
     only is reported with the other side's values, its delivery time
     included, NULL.
     """
+    ensure_checkpoint_dir(reports.sparkSession)
     deliveries = reports.select("source_file", "loaded_at").distinct()
     w = Window.partitionBy("source_file").orderBy(F.col("loaded_at").desc())
     ranked = deliveries.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= 2)
     pairs = ranked.groupBy("source_file").agg(
         F.max(F.when(F.col("_r") == 2, F.col("loaded_at"))).alias("old_loaded_at"),
         F.max(F.when(F.col("_r") == 1, F.col("loaded_at"))).alias("new_loaded_at"),
-    ).filter(F.col("old_loaded_at").isNotNull())
+    ).filter(F.col("old_loaded_at").isNotNull()).checkpoint()
+    few = lookup_fits_broadcast(pairs, MOST_SENT_FILES, MOST_SENT_CHARS)
+
     def side(time_col: str, prefix: str) -> DataFrame:
-        s = reports.join(pairs.select("source_file", F.col(time_col).alias("loaded_at")),
+        wanted = pairs.select("source_file", F.col(time_col).alias("loaded_at"))
+        s = reports.join(F.broadcast(wanted) if few else wanted,
                          ["source_file", "loaded_at"], "left_semi").dropDuplicates(_DELIVERED_LINE)
         return s.select("source_file", "line_no", F.col("loaded_at").alias(prefix + "loaded_at"),
                         *[F.col(f).alias(prefix + f) for f in REPORT_FIELDS])

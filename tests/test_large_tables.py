@@ -116,3 +116,11 @@ def test_coverage_resolves_deliveries_once(spark):
     coverage = quality.agency_reporting_coverage(current_rows(spark.createDataFrame(rows, SCHEMAS["theft_reports"]), REPORT_FIELDS))
     assert "loaded_at" not in plan(coverage)
     assert {tuple(r) for r in coverage.collect()} == {("arden", MONTH, 1, 1, 3), (None, MONTH, 1, 1, 1)}
+
+
+def test_only_files_delivered_again_are_shuffled(spark):
+    later = T0 + dt.timedelta(days=1)
+    rows = [report("f", 1), report("f", 2), report("f", 1, at=later), report("f", 2, thefts="7", at=later), report("g", 1)]
+    changes = quality.redelivery_changes(spark.createDataFrame(rows, SCHEMAS["theft_reports"]))
+    assert "BroadcastHashJoin" in plan(changes)
+    assert [tuple(r) for r in changes.collect()] == [("f", 2, T0.replace(tzinfo=None), later.replace(tzinfo=None), "5", "7")]
