@@ -137,7 +137,7 @@ def test_corrections_meet_their_lines_whichever_runs_ahead(spark, tmp, ahead):
 
     def run():
         reports, given = (matching.read_stream(spark, f"{tmp}/{k}/*", t, files_per_batch=1) for k, t in (("reports", "theft_reports"), ("updates", "theft_updates")))
-        return matching.run_to_files(matching.matched_corrections(reports, given), f"{tmp}/out", f"{tmp}/checkpoint").collect()
+        return matching.run_matched_corrections(reports, given, f"{tmp}/out", f"{tmp}/checkpoint").collect()
 
     arrive("reports", 0), arrive("updates", 0), run()
     for n in range(1, 4):

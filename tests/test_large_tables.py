@@ -11,6 +11,7 @@ from tablefuse.operators.match import contains_join
 from tablefuse.plans import insights, jobs, quality, storage
 from tablefuse.sources.tables import REPORT_FIELDS, SCHEMAS
 from tablefuse.streaming import jobs as stream_jobs
+from tablefuse.streaming import matching
 
 T0 = dt.datetime(2020, 3, 5, tzinfo=dt.timezone.utc)
 MONTH = dt.date(2020, 2, 1)
@@ -124,3 +125,14 @@ def test_only_files_delivered_again_are_shuffled(spark):
     changes = quality.redelivery_changes(spark.createDataFrame(rows, SCHEMAS["theft_reports"]))
     assert "BroadcastHashJoin" in plan(changes)
     assert [tuple(r) for r in changes.collect()] == [("f", 2, T0.replace(tzinfo=None), later.replace(tzinfo=None), "5", "7")]
+
+
+def test_lines_that_no_correction_can_meet_are_not_kept(spark, tmp):
+    late = T0 + dt.timedelta(days=200)
+    folder = write_tables(spark, tmp, [report("f", 1), report("f", 1), report("g", 1, at=late)], [(1, "A1", MONTH, None, None, "Kumo Swift", "2001", "12", at) for at in (T0, late)])
+    reports, updates = (matching.read_stream(spark, matching.table_stream_path(folder, t), t) for t in ("theft_reports", "theft_updates"))
+    out = os.path.join(tmp, "out")
+    found = matching.run_matched_corrections(reports, updates, out, os.path.join(tmp, "checkpoint"))
+    assert sorted(r.source_file for r in found.collect()) == ["f", "g"]
+    assert [r.source_file for r in spark.read.parquet(os.path.join(out, "open", "batch_id=0", "line")).collect()] == ["g"]
+    assert not os.path.exists(os.path.join(tmp, "checkpoint", "state"))
