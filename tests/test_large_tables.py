@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablefuse.operators.deliveries import current_rows
 from tablefuse.operators.match import contains_join
-from tablefuse.plans import insights, jobs, quality, storage
+from tablefuse.plans import history, insights, jobs, quality, storage
 from tablefuse.sources.tables import REPORT_FIELDS, SCHEMAS
 from tablefuse.streaming import jobs as stream_jobs
 from tablefuse.streaming import matching
@@ -136,3 +136,13 @@ def test_lines_that_no_correction_can_meet_are_not_kept(spark, tmp):
     assert sorted(r.source_file for r in found.collect()) == ["f", "g"]
     assert [r.source_file for r in spark.read.parquet(os.path.join(out, "open", "batch_id=0", "line")).collect()] == ["g"]
     assert not os.path.exists(os.path.join(tmp, "checkpoint", "state"))
+
+
+def test_lines_meet_their_corrections_in_one_join(spark):
+    second = T0 + dt.timedelta(days=1)
+    reports = spark.createDataFrame([report("f", 1), report("f", 1), report("f", 2, model="Orla")], SCHEMAS["theft_reports"])
+    updates = spark.createDataFrame([(1, "A1", MONTH, None, None, "Orla", "2001", "12", second)], SCHEMAS["theft_updates"])
+    values = history.line_values(reports, updates)
+    assert len(re.findall(r"HashJoin|SortMergeJoin", plan(values))) == 2  # with the deliveries and with the corrections
+    first, second = T0.replace(tzinfo=None), second.replace(tzinfo=None)
+    assert sorted((r.line_no, r.thefts, r.since, r.until) for r in values.collect()) == [(1, 5, first, None), (2, 5, first, second), (2, 12, second, None)]
