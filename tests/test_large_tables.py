@@ -146,3 +146,11 @@ def test_lines_meet_their_corrections_in_one_join(spark):
     assert len(re.findall(r"HashJoin|SortMergeJoin", plan(values))) == 2  # with the deliveries and with the corrections
     first, second = T0.replace(tzinfo=None), second.replace(tzinfo=None)
     assert sorted((r.line_no, r.thefts, r.since, r.until) for r in values.collect()) == [(1, 5, first, None), (2, 5, first, second), (2, 12, second, None)]
+
+
+def test_delivered_lines_are_shuffled_once(spark):
+    lines = history.delivered_lines(spark.createDataFrame([report("f", 1), report("f", 1), report("f", 2)], SCHEMAS["theft_reports"]))
+    # the lines once; the deliveries to find them and to put them in order
+    assert len(re.findall(r"Exchange hashpartitioning", plan(lines))) <= 4
+    assert len(re.findall(r"Exchange hashpartitioning\(source_file#\d+, loaded_at#\d+\S*, line_no", plan(lines))) == 0
+    assert sorted(r.line_no for r in lines.collect()) == [1, 2]
