@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablefuse.operators.deliveries import current_rows
 from tablefuse.operators.match import contains_join
 from tablefuse.plans import history, insights, jobs, quality, storage
-from tablefuse.sources.tables import REPORT_FIELDS, SCHEMAS
+from tablefuse.sources.tables import REPORT_FIELDS, SCHEMAS, Tables
 from tablefuse.streaming import jobs as stream_jobs
 from tablefuse.streaming import matching
 
@@ -104,6 +104,17 @@ def test_first_seen_rows_are_shuffled_once_and_in_order(spark, tmp):
     assert stream_jobs.first_seen(rows, os.path.join(tmp, "seen"), 1, stream_jobs.LINE_KEY).isEmpty()
 
 
+def test_origin_totals_store_each_line_once(spark, tmp):
+    folder = write_tables(spark, tmp, [report("f", 1), report("f", 1), report("f", 2, thefts=" 1,000 "), report("g", 1, model=None)], brands=[("Kumo", "Eastland")])
+    checkpoints = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before, table = os.listdir(checkpoints), os.path.join(tmp, "table")
+    source = stream_jobs.read_stream(spark, stream_jobs.table_stream_path(folder, "theft_reports"), "theft_reports")
+    stream_jobs.run_origin_totals(source, Tables(spark, folder).brand_origins, table, os.path.join(tmp, "checkpoint"))
+    assert os.listdir(checkpoints) == before
+    assert sorted(r.line_no for r in spark.read.parquet(os.path.join(table, "seen")).collect()) == [1, 1, 2]
+    assert [tuple(r) for r in stream_jobs.read_origin_totals(spark, table).collect()] == [("Eastland", 1005)]
+
+
 def test_current_rows_are_sorted_once(spark):
     later = T0 + dt.timedelta(days=1)
     rows = spark.createDataFrame([report("f", 1), report("f", 2), report("f", 1, thefts="7", at=later), report("f", 1, thefts="7", at=later)], SCHEMAS["theft_reports"])
