@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablefuse.operators.deliveries import current_rows
 from tablefuse.operators.match import contains_join
-from tablefuse.plans import history, insights, jobs, quality, storage
+from tablefuse.plans import corrections, history, insights, jobs, quality, storage
 from tablefuse.sources.tables import REPORT_FIELDS, SCHEMAS, Tables
 from tablefuse.streaming import jobs as stream_jobs
 from tablefuse.streaming import matching
@@ -115,6 +115,15 @@ def test_origin_totals_store_each_line_once(spark, tmp):
     assert [tuple(r) for r in stream_jobs.read_origin_totals(spark, table).collect()] == [("Eastland", 1005)]
 
 
+def test_completeness_shuffles_no_texts_of_lines_without_corrections(spark):
+    second = T0 + dt.timedelta(days=40)
+    reports = spark.createDataFrame([report("f", 1), report("f", 1), report("f", 2_000_000, model="Orla")], SCHEMAS["theft_reports"])
+    updates = spark.createDataFrame([(1, "A1", MONTH, None, None, "Orla", "2001", "12", second)] * 2, SCHEMAS["theft_updates"])
+    points = corrections.report_month_completeness(reports, updates)
+    assert not re.search(r"keys?=\[source_file[^]]*\], functions=\[[^]]*first\(make_model", plan(points))
+    assert [tuple(r)[1:5] for r in points.sort("months_after").limit(3).collect()] == [(1, 10, 1, 17), (2, 17, 1, 17), (3, 17, 1, 17)]
+
+
 def test_current_rows_are_sorted_once(spark):
     later = T0 + dt.timedelta(days=1)
     rows = spark.createDataFrame([report("f", 1), report("f", 2), report("f", 1, thefts="7", at=later), report("f", 1, thefts="7", at=later)], SCHEMAS["theft_reports"])
