@@ -9,6 +9,8 @@ once however many problems it has.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,8 +71,11 @@ def enriched_row_count(reports: DataFrame, current: DataFrame, brands: DataFrame
                      (F.sum("current") - F.sum("matched")).alias("unmatched_rows"))
 
 
-def validate_report_rows(current: DataFrame) -> DataFrame:
-    """One row per current row and problem found; rows without problems are left out."""
+def validate_report_rows(current: DataFrame, only: Sequence[str] = ()) -> DataFrame:
+    """One row per current row and problem found; rows without problems are left out.
+
+    ``only`` names the problems to look for, all if it is empty.
+    """
     def problem(name: str, bad, field: str):
         return F.when(bad, F.struct(F.lit(name).alias("problem"), F.col(field).alias("raw_value")))
 
@@ -79,13 +84,14 @@ def validate_report_rows(current: DataFrame) -> DataFrame:
     rank_txt = strip_pad("rank")
     bad_rank = F.coalesce(~(rank_txt.rlike(_DIGITS) & (rank_txt.try_cast("decimal(38,0)") > 0)),
                           F.lit(True))
-    problems = F.array(
-        problem("missing_state", missing("state"), "state"),
-        problem("missing_model", missing("make_model"), "make_model"),
-        problem("bad_year", not_digits(strip_pad("model_year")), "model_year"),
-        problem("bad_count", not_digits(F.regexp_replace(strip_pad("thefts"), ",", "")), "thefts"),
-        problem("bad_rank", bad_rank, "rank"),
-    )
+    checks = {
+        "missing_state": (missing("state"), "state"),
+        "missing_model": (missing("make_model"), "make_model"),
+        "bad_year": (not_digits(strip_pad("model_year")), "model_year"),
+        "bad_count": (not_digits(F.regexp_replace(strip_pad("thefts"), ",", "")), "thefts"),
+        "bad_rank": (bad_rank, "rank"),
+    }
+    problems = F.array(*(problem(name, *check) for name, check in checks.items() if not only or name in only))
     return (current.select("source_file", "line_no",
                            F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("p"))
             .select("source_file", "line_no", "p.problem", "p.raw_value"))

@@ -124,6 +124,19 @@ def test_completeness_shuffles_no_texts_of_lines_without_corrections(spark):
     assert [tuple(r)[1:5] for r in points.sort("months_after").limit(3).collect()] == [(1, 10, 1, 17), (2, 17, 1, 17), (3, 17, 1, 17)]
 
 
+def test_nightly_job_matches_brands_once_with_each_text(spark, tmp):
+    folder = write_tables(spark, tmp, [report("f", 1), report("f", 2), report("f", 3, model="Orla"), report("f", 4, model=None)],
+                          [(1, "A1", MONTH, None, None, "Kumo Swift", " 2001", "12", T0), (2, "A1", MONTH, None, None, "Orla", "2001", "3", T0)],
+                          [("Kumo", "Eastland"), ("Kumo", "Eastland"), ("Swift", None)])
+    out = os.path.join(tmp, "out")
+    found = storage.theft_report_etl(spark, folder, out)
+    assert sorted((r.line_no, r.thefts, r.car_brand) for r in found.collect()) == [(1, 12, "Kumo"), (1, 12, "Swift"), (2, 12, "Kumo"), (2, 12, "Swift")]
+    stored = {name: spark.read.parquet(os.path.join(out, name)).collect() for name in ("text_brands", "unmatched", "update_audit")}
+    assert sorted((r.make_model, r.car_brand) for r in stored["text_brands"]) == [("Kumo Swift", "Kumo"), ("Kumo Swift", "Swift")]
+    assert sorted(r.line_no for r in stored["unmatched"]) == [3, 4]
+    assert sorted(tuple(r) for r in stored["update_audit"]) == [(1, "changed"), (2, "no_target")]
+
+
 def test_current_rows_are_sorted_once(spark):
     later = T0 + dt.timedelta(days=1)
     rows = spark.createDataFrame([report("f", 1), report("f", 2), report("f", 1, thefts="7", at=later), report("f", 1, thefts="7", at=later)], SCHEMAS["theft_reports"])
