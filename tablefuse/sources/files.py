@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,18 +84,41 @@ EXPORT_COLUMNS = {"State": "state", "Rank": "rank", "Make/Model": "make_model",
                   "Model Year": "model_year", "Thefts": "thefts"}
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+def write_combined_exports(lines: DataFrame, path: str, files: int) -> None:
+    """Replace ``path`` with at most ``files`` text files that hold many exports each, for ``read_export_files``.
+
+    ``lines`` has ``source_file``, ``line_no`` and ``line``.  An export's lines
+    stay together and in order.  Each is written as it is, after the export's
+    name and the line's number there as two more fields.  Blank lines, which
+    CSV readers skip, are left out and not counted.
+    """
+    broken = lines.select("source_file", "line_no", F.posexplode(F.split("line", "\r\n?|\n")).alias("part", "text"))
+    order = Window.partitionBy("source_file").orderBy("line_no", "part")
+    numbered = (broken.filter(F.col("text").rlike(r"[^\x00-\x20]")).repartition(files, "source_file")
+                .withColumn("number", F.row_number().over(order)))
+    padding = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    (numbered.select(F.concat_ws(",", F.to_csv(F.struct("source_file", "number"), padding), "text").alias("value"))
+     .write.mode("overwrite").text(path))
+
+
+def read_export_files(spark: SparkSession, path: str, combined: bool = False) -> DataFrame:
     """Read a folder of headed CSV export files as raw report rows.
 
     Every field is a nullable string exactly as Spark's CSV reader returns it
-    (padding and quoted commas kept; an empty field is NULL).  Each file's
+    (padding and quoted commas kept; an empty field is NULL).  Each export's
     own first line is its header.  Files are expected under
     ``source_file=<name>/`` folders, so the export name comes back as a
     partition value without a per-row file-name lookup.
+
+    With a file for each small export, most of the time goes into listing and
+    opening files.  ``combined`` reads those of ``write_combined_exports``
+    instead, whose number does not follow that of the exports.
     """
-    schema = T.StructType([T.StructField(h, T.StringType()) for h in EXPORT_COLUMNS])
-    raw = (spark.read.option("header", True).option("sep", ",")
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("recursiveFileLookup", False)
-           .schema(schema.add("source_file", T.StringType())).csv(path))
+    fields = [T.StructField(h, T.StringType()) for h in EXPORT_COLUMNS]
+    name = T.StructField("source_file", T.StringType())
+    if combined:
+        schema = T.StructType([name, T.StructField("number", T.IntegerType()), *fields])
+        raw = read_csv(spark, path, schema, header=False).filter("number > 1")
+    else:
+        raw = read_csv(spark, path, T.StructType([*fields, name]))
     return raw.select("source_file", *[F.col(f"`{h}`").alias(c) for h, c in EXPORT_COLUMNS.items()])
